@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some queries return, for cross-checking."""
+
+from __future__ import annotations
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to SQL over views named like the input tables."""
+    return {}
