@@ -16,6 +16,21 @@ WS = r"\p{IsWhite_Space}"
 MISSING_TEXT = ("nan", "none")
 
 
+def sql_literal(value) -> str:
+    """A Spark SQL literal for a Python string, number or None.
+
+    Dictionary lookups are compiled to SQL text and parsed once by Spark, which
+    is much cheaper than building thousands of column objects one by one.
+    """
+    if value is None:
+        return "NULL"
+    if isinstance(value, bool):
+        return "TRUE" if value else "FALSE"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def try_cast(col: Column, dtype: str) -> Column:
     """Cast that gives null instead of failing when the value does not convert."""
     return col.try_cast(dtype)

@@ -153,24 +153,24 @@ def split_location(spark: SparkSession, base: str) -> DataFrame:
 def tag_hard_skills(spark: SparkSession, base: str) -> DataFrame:
     """Hard skills of every record: supplied ones, else catalog skills found in the description."""
     skills = TG.skill_list(read_table(spark, base, "skill_catalog"), "hard")
-    r = _records(spark, base, "ai_key_skills", *DESC_COLS)
+    r = _records(spark, base, "ai_key_skills", *DESC_COLS).withColumn("__text", F.lower(_desc()))
     supplied = X.join_or_null(F.col("ai_key_skills"), " | ")
-    return r.select("record_id", TG.hard_skills(supplied, F.lower(_desc()), skills).alias("habilidades_hard"))
+    return r.select("record_id", TG.hard_skills(supplied, "__text", skills).alias("habilidades_hard"))
 
 
 def tag_soft_skills(spark: SparkSession, base: str) -> DataFrame:
     """Soft skills from the catalog found in every record's description."""
     skills = TG.skill_list(read_table(spark, base, "skill_catalog"), "soft")
-    r = _records(spark, base, *DESC_COLS)
-    return r.select("record_id", TG.tag_skills(F.lower(_desc()), skills).alias("habilidades_soft"))
+    r = _records(spark, base, *DESC_COLS).withColumn("__text", F.lower(_desc()))
+    return r.select("record_id", TG.tag_skills("__text", skills).alias("habilidades_soft"))
 
 
 def match_careers(spark: SparkSession, base: str) -> DataFrame:
     """Related degree programmes of every record."""
     careers = TG.career_taxonomy(read_table(spark, base, "career_terms"))
     r = _records(spark, base, "title", "carrera_origen", *DESC_COLS)
-    text = TG.career_text(F.col("title"), _desc())
-    return r.select("record_id", TG.match_careers(text, F.col("carrera_origen"), careers).alias("carreras_afines"))
+    r = r.withColumn("__text", TG.career_text(F.col("title"), _desc()))
+    return r.select("record_id", TG.match_careers("__text", F.col("carrera_origen"), careers).alias("carreras_afines"))
 
 
 def _gazetteer(spark, base) -> DataFrame:
@@ -209,8 +209,8 @@ def location_contains(spark: SparkSession, base: str) -> DataFrame:
     r, place = _places(spark, base)
     if not gaz.inline:
         raise ValueError("gazetteer too large for the inline lookup; use resolve_location")
-    co = gaz.contains(G.normalize_place(place))
-    out = r.select("record_id", co.alias("m")).where(F.col("m").isNotNull())
+    normed = r.withColumn("__norm", G.normalize_place(place))
+    out = normed.select("record_id", gaz.contains("__norm").alias("m")).where(F.col("m").isNotNull())
     return out.select("record_id", "m.ciudad", "m.provincia", "m.g_ord")
 
 

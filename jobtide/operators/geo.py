@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobtide.functions.text import WS, first_or_null, title_case
+from jobtide.functions.text import WS, first_or_null, sql_literal, title_case
 
 MAX_INLINE_GAZETTEER = 5_000
 
@@ -99,16 +99,19 @@ def _collect_gazetteer(gaz: DataFrame, limit: int):
     return sorted(rows, key=lambda r: r.g_ord)
 
 
-def _entry(r) -> Column:
-    return F.struct(
-        F.lit(r.canton).cast("string").alias("ciudad"),
-        F.lit(r.provincia).cast("string").alias("provincia"),
-        F.lit(r.g_ord).cast("int").alias("g_ord"),
+def _entry_sql(r) -> str:
+    return (
+        f"named_struct('ciudad', {sql_literal(r.canton)}, 'provincia', {sql_literal(r.provincia)}, "
+        f"'g_ord', CAST({int(r.g_ord)} AS INT))"
     )
 
 
 class Gazetteer:
-    """A gazetteer compiled for lookups; inline when small, joined otherwise."""
+    """A gazetteer compiled for lookups; inline when small, joined otherwise.
+
+    Inline lookups are emitted as SQL text (one map literal and one ordered
+    ``CASE``), parsed once by Spark and evaluated inside generated code.
+    """
 
     def __init__(self, gaz: DataFrame, max_inline: int = MAX_INLINE_GAZETTEER):
         self.frame = gaz
@@ -118,17 +121,19 @@ class Gazetteer:
     def inline(self) -> bool:
         return self.rows is not None
 
+    def _map_sql(self) -> str:
+        if not self.rows:
+            return "CAST(map() AS map<string, struct<ciudad:string,provincia:string,g_ord:int>>)"
+        return "map(" + ", ".join(f"{sql_literal(r.clave)}, {_entry_sql(r)}" for r in self.rows) + ")"
+
     def exact(self, norm: Column) -> Column:
         """``struct(ciudad, provincia, g_ord, part_pos)`` of the leftmost part equal to a key, else null."""
-        keys = F.array(*[F.lit(r.clave) for r in self.rows]) if self.rows else F.array().cast("array<string>")
-        vals = F.array(*[_entry(r) for r in self.rows]) if self.rows else F.array().cast(
-            "array<struct<ciudad:string,provincia:string,g_ord:int>>"
-        )
-        lookup = F.map_from_arrays(keys, vals)
         hits = F.filter(
             F.transform(
                 place_parts(norm),
-                lambda p, i: F.struct(F.try_element_at(lookup, p).alias("e"), (i + 1).cast("int").alias("part_pos")),
+                lambda p, i: F.struct(
+                    F.try_element_at(F.expr(self._map_sql()), p).alias("e"), (i + 1).cast("int").alias("part_pos")
+                ),
             ),
             lambda x: x["e"].isNotNull(),
         )
@@ -143,12 +148,13 @@ class Gazetteer:
             ),
         )
 
-    def contains(self, norm: Column) -> Column:
-        """``struct(ciudad, provincia, g_ord)`` of the earliest key contained in the text, else null."""
-        out = F.when(F.lit(False), F.lit(None).cast("struct<ciudad:string,provincia:string,g_ord:int>"))
-        for r in self.rows:
-            out = out.when(F.instr(norm, F.lit(r.clave)) > 0, _entry(r))
-        return out
+    def contains(self, norm_col: str) -> Column:
+        """``struct(ciudad, provincia, g_ord)`` of the earliest key contained in column ``norm_col``, else null."""
+        if not self.rows:
+            return F.lit(None).cast("struct<ciudad:string,provincia:string,g_ord:int>")
+        ref = f"`{norm_col}`"
+        arms = " ".join(f"WHEN instr({ref}, {sql_literal(r.clave)}) > 0 THEN {_entry_sql(r)}" for r in self.rows)
+        return F.expr(f"CASE {arms} END")
 
 
 def _fallback(norm: Column) -> Column:
@@ -160,12 +166,16 @@ def _fallback(norm: Column) -> Column:
 
 
 def resolve_inline(df: DataFrame, place: Column, gaz: Gazetteer, prefix: str = "") -> DataFrame:
-    """Add ``ciudad``, ``provincia`` and ``match_kind`` using an inline gazetteer."""
-    norm = normalize_place(place)
-    ex = gaz.exact(norm)
-    co = gaz.contains(norm)
-    fb = _fallback(norm)
-    missing = place.isNull() | (place == "")
+    """Add ``ciudad``, ``provincia`` and ``match_kind`` using an inline gazetteer.
+
+    The normalised place and the two lookups are projected once as helper
+    columns and then referenced, so each dictionary lookup runs once per row.
+    """
+    tmp = df.withColumn("__norm", normalize_place(place)).withColumn("__missing", place.isNull() | (place == ""))
+    tmp = tmp.withColumn("__ex", gaz.exact(F.col("__norm")))
+    tmp = tmp.withColumn("__co", F.when(F.col("__ex").isNull() & ~F.col("__missing"), gaz.contains("__norm")))
+    fb = _fallback(F.col("__norm"))
+    missing, ex, co = F.col("__missing"), F.col("__ex"), F.col("__co")
     kind = (
         F.when(missing, F.lit("missing"))
         .when(ex.isNotNull(), F.lit("exact"))
@@ -184,7 +194,8 @@ def resolve_inline(df: DataFrame, place: Column, gaz: Gazetteer, prefix: str = "
         .when(co.isNotNull(), co["provincia"])
         .otherwise(fb["provincia"])
     )
-    return df.withColumns({prefix + "ciudad": city, prefix + "provincia": prov, prefix + "match_kind": kind})
+    out = tmp.withColumns({prefix + "ciudad": city, prefix + "provincia": prov, prefix + "match_kind": kind})
+    return out.drop("__norm", "__missing", "__ex", "__co")
 
 
 def resolve_joined(df: DataFrame, place: Column, gaz_frame: DataFrame, prefix: str = "") -> DataFrame:

@@ -4,16 +4,16 @@ Each portal names its fields differently. The mapping below states, per
 portal, how every unified column is computed. ``union_sources`` applies all
 of them in a single projection over the raw records (one ``CASE`` per column
 keyed on the portal), so the record table is scanned once rather than once
-per portal.
+per portal. The mapping is written as SQL expressions, parsed once by Spark.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.parse import salary_number
-from jobtide.functions.text import first_or_null, join_or_null, nan_to_null
+from jobtide.functions.parse import PLAIN_NUMBER
+from jobtide.functions.text import sql_literal
 
 UNIFIED_COLUMNS = (
     ("fuente", "string"),
@@ -48,125 +48,127 @@ PORTAL_LABELS = {
 }
 
 
-def _c(name: str) -> Column:
-    return F.col(name)
+def _common() -> dict[str, str]:
+    return {
+        "titulo_puesto": "title",
+        "empresa": "organization",
+        "fecha_publicacion_raw": "date_posted",
+        "url_oferta": "url",
+        "carrera_origen": "carrera_origen",
+        "termino_busqueda": "termino_busqueda",
+        "archivo_origen": "batch_file",
+    }
 
 
-def _remote_flag() -> Column:
-    return F.when(_c("is_remote"), F.lit("Remoto"))
+REMOTE_FLAG = "CASE WHEN is_remote THEN 'Remoto' END"
 
 
-def _common() -> dict[str, Column]:
-    return {
-        "titulo_puesto": _c("title"),
-        "empresa": _c("organization"),
-        "fecha_publicacion_raw": _c("date_posted"),
-        "url_oferta": _c("url"),
-        "carrera_origen": _c("carrera_origen"),
-        "termino_busqueda": _c("termino_busqueda"),
-        "archivo_origen": _c("batch_file"),
-    }
+def _no_nan(c: str) -> str:
+    return f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+
+def _plain_number(c: str) -> str:
+    return f"CASE WHEN trim({c}) RLIKE {sql_literal(PLAIN_NUMBER)} THEN try_cast(trim({c}) AS DOUBLE) END"
+
+
+def _joined(c: str, sep: str) -> str:
+    return f"CASE WHEN size({c}) > 0 THEN array_join({c}, {sql_literal(sep)}) END"
 
 
-def _jobspy_mapping() -> dict[str, Column]:
+def _jobspy_mapping() -> dict[str, str]:
     return {
         **_common(),
-        "fuente": F.concat(F.lit("JobSpy ("), F.coalesce(_c("source"), F.lit("indeed")), F.lit(")")),
-        "ubicacion_raw": _c("location"),
-        "descripcion_raw": _c("description_snippet"),
-        "salario_min": nan_to_null(_c("salary_min")),
-        "salario_max": nan_to_null(_c("salary_max")),
-        "modalidad_raw": _remote_flag(),
-        "tipo_empleo": _c("job_type"),
+        "fuente": "concat('JobSpy (', coalesce(source, 'indeed'), ')')",
+        "ubicacion_raw": "location",
+        "descripcion_raw": "description_snippet",
+        "salario_min": _no_nan("salary_min"),
+        "salario_max": _no_nan("salary_max"),
+        "modalidad_raw": REMOTE_FLAG,
+        "tipo_empleo": "job_type",
     }
 
 
-def portal_mappings() -> dict[str, dict[str, Column]]:
-    """Per routed portal, the expression of each unified column; absent columns are null."""
+def portal_mappings() -> dict[str, dict[str, str]]:
+    """Per routed portal, the SQL expression of each unified column; absent columns are null."""
     return {
         "linkedin": {
             **_common(),
-            "fuente": F.lit("LinkedIn"),
-            "ubicacion_raw": first_or_null(_c("locations_derived")),
-            "descripcion_raw": F.concat(
-                F.coalesce(_c("ai_core_responsibilities"), F.lit("")),
-                F.lit(" "),
-                F.coalesce(_c("ai_requirements_summary"), F.lit("")),
-            ),
-            "salario_min": _c("ai_salary_min_value"),
-            "salario_max": _c("ai_salary_max_value"),
-            "modalidad_raw": _c("ai_work_arrangement"),
-            "experiencia_raw": _c("ai_experience_level"),
-            "habilidades_ia": join_or_null(_c("ai_key_skills"), " | "),
-            "tipo_empleo": join_or_null(_c("employment_type"), ", "),
-            "lat": first_or_null(_c("lats_derived")),
-            "lng": first_or_null(_c("lngs_derived")),
-            "id_fuente": _c("id"),
+            "fuente": "'LinkedIn'",
+            "ubicacion_raw": "get(locations_derived, 0)",
+            "descripcion_raw": "concat(coalesce(ai_core_responsibilities, ''), ' ', coalesce(ai_requirements_summary, ''))",
+            "salario_min": "ai_salary_min_value",
+            "salario_max": "ai_salary_max_value",
+            "modalidad_raw": "ai_work_arrangement",
+            "experiencia_raw": "ai_experience_level",
+            "habilidades_ia": _joined("ai_key_skills", " | "),
+            "tipo_empleo": _joined("employment_type", ", "),
+            "lat": "get(lats_derived, 0)",
+            "lng": "get(lngs_derived, 0)",
+            "id_fuente": "id",
         },
         "jobspy": _jobspy_mapping(),
         "jobspy_linkedin": _jobspy_mapping(),
         "computrabajo": {
             **_common(),
-            "fuente": F.lit("CompuTrabajo"),
-            "ubicacion_raw": _c("location"),
-            "descripcion_raw": _c("description_snippet"),
+            "fuente": "'CompuTrabajo'",
+            "ubicacion_raw": "location",
+            "descripcion_raw": "description_snippet",
         },
         "multitrabajos": {
             **_common(),
-            "fuente": F.lit("Multitrabajos"),
-            "ubicacion_raw": _c("location"),
-            "descripcion_raw": _c("description_snippet"),
-            "modalidad_raw": _c("modalidad"),
-            "tipo_empleo": _c("job_type"),
-            "id_fuente": _c("id"),
+            "fuente": "'Multitrabajos'",
+            "ubicacion_raw": "location",
+            "descripcion_raw": "description_snippet",
+            "modalidad_raw": "modalidad",
+            "tipo_empleo": "job_type",
+            "id_fuente": "id",
         },
         "jooble": {
             **_common(),
-            "fuente": F.lit("Jooble"),
-            "ubicacion_raw": _c("location"),
-            "descripcion_raw": _c("description_snippet"),
-            "modalidad_raw": _remote_flag(),
-            "tipo_empleo": _c("job_type"),
-            "id_fuente": _c("id"),
+            "fuente": "'Jooble'",
+            "ubicacion_raw": "location",
+            "descripcion_raw": "description_snippet",
+            "modalidad_raw": REMOTE_FLAG,
+            "tipo_empleo": "job_type",
+            "id_fuente": "id",
         },
         "encuentra_empleo": {
             **_common(),
-            "fuente": F.lit("EncuentraEmpleo"),
-            "ubicacion_raw": _c("location"),
-            "salario_min": salary_number(_c("salary")),
-            "salario_max": salary_number(_c("salary")),
-            "modalidad_raw": F.lit("Presencial"),
-            "tipo_empleo": F.lit("Contrato público"),
-            "id_fuente": _c("codigo_puesto"),
+            "fuente": "'EncuentraEmpleo'",
+            "ubicacion_raw": "location",
+            "salario_min": _plain_number("salary"),
+            "salario_max": _plain_number("salary"),
+            "modalidad_raw": "'Presencial'",
+            "tipo_empleo": "'Contrato público'",
+            "id_fuente": "codigo_puesto",
         },
         "coresignal": {
             **_common(),
-            "fuente": F.lit("Coresignal"),
-            "ubicacion_raw": _c("location"),
-            "descripcion_raw": _c("description_snippet"),
-            "tipo_empleo": _c("job_type"),
-            "id_fuente": _c("id"),
+            "fuente": "'Coresignal'",
+            "ubicacion_raw": "location",
+            "descripcion_raw": "description_snippet",
+            "tipo_empleo": "job_type",
+            "id_fuente": "id",
         },
     }
 
 
-def _unified_select(portals) -> list[Column]:
+def _unified_select(portals) -> list[str]:
     maps = portal_mappings()
-    cols = [F.col("record_id"), F.col("portal").alias("source_key"), F.col("row_ord")]
+    cols = ["record_id", "portal AS source_key", "row_ord"]
     for name, dtype in UNIFIED_COLUMNS:
-        expr = F.when(F.lit(False), F.lit(None).cast(dtype))
-        for p in portals:
-            mapped = maps[p].get(name)
-            if mapped is not None:
-                expr = expr.when(F.col("portal") == p, mapped.cast(dtype))
-        cols.append(expr.alias(name))
+        arms = [
+            f"WHEN {sql_literal(p)} THEN CAST({maps[p][name]} AS {dtype.upper()})" for p in portals if name in maps[p]
+        ]
+        expr = f"CASE portal {' '.join(arms)} END" if arms else "NULL"
+        cols.append(f"CAST({expr} AS {dtype.upper()}) AS {name}")
     return cols
 
 
 def standardize(latest: DataFrame, portals) -> DataFrame:
     """Map records of the given routed portals (a ``portal`` column) to the unified schema."""
     portals = tuple(portals)
-    return latest.where(F.col("portal").isin(*portals)).select(*_unified_select(portals))
+    return latest.where(F.col("portal").isin(*portals)).selectExpr(*_unified_select(portals))
 
 
 def union_sources(latest: DataFrame) -> DataFrame:

@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.functions.text import sql_literal
+
 # Dictionaries larger than this are refused rather than compiled into one huge expression.
 MAX_DICTIONARY_ENTRIES = 20_000
 WORD_CHAR = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
@@ -56,6 +58,16 @@ def skill_list(skills: DataFrame, kind: str) -> list[str]:
     return [r.s for r in sorted(rows, key=lambda r: r.ord) if r.s]
 
 
+def skill_lists(skills: DataFrame) -> dict[str, list[str]]:
+    """All catalog skills by kind, lower-cased and trimmed, in catalog order (one small collect)."""
+    rows = _bounded_collect(skills.select("kind", F.lower(F.trim("skill")).alias("s"), "ord"), "skill catalog")
+    out: dict[str, list[str]] = {}
+    for r in sorted(rows, key=lambda r: (r.kind, r.ord)):
+        if r.s:
+            out.setdefault(r.kind, []).append(r.s)
+    return out
+
+
 def whole_word_pattern(term: str) -> str:
     """A Java regex for ``term`` bounded like ``\\b`` on both ends, with Unicode word characters."""
     def is_word(ch: str) -> bool:
@@ -66,29 +78,29 @@ def whole_word_pattern(term: str) -> str:
     return start + r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E" + end
 
 
-def tag_skills(text_lower: Column, skills: list[str], whole_word: bool = False) -> Column:
-    """Catalog skills occurring in the (lower-cased) text, joined by ``' | '``; null when none.
+def tag_skills(text_col: str, skills: list[str], whole_word: bool = False) -> Column:
+    """Catalog skills occurring in the lower-cased text column ``text_col``, joined by ``' | '``; null when none.
 
     By default a skill counts when it is a plain substring, so ``r`` matches
-    almost any text; ``whole_word`` requires word boundaries instead.
+    almost any text; ``whole_word`` requires word boundaries instead. The
+    test is emitted as SQL text and parsed once.
     """
     if not skills:
         return F.lit(None).cast("string")
-    hits = []
-    for s in skills:
-        cond = F.instr(text_lower, F.lit(s)) > 0
+    ref = f"`{text_col}`"
+    arms = []
+    for sk in skills:
+        cond = f"instr({ref}, {sql_literal(sk)}) > 0"
         if whole_word:
-            cond = cond & text_lower.rlike(whole_word_pattern(s))
-        hits.append(F.when(cond, F.lit(s)))
-    found = F.array_compact(F.array(*hits))
-    return F.when(F.size(found) > 0, F.array_join(found, " | "))
+            cond += f" AND {ref} RLIKE {sql_literal(whole_word_pattern(sk))}"
+        arms.append(f"CASE WHEN {cond} THEN {sql_literal(sk)} END")
+    found = f"array_compact(array({', '.join(arms)}))"
+    return F.expr(f"CASE WHEN size({found}) > 0 THEN array_join({found}, ' | ') END")
 
 
-def hard_skills(supplied: Column, text_lower: Column, skills: list[str], whole_word: bool = False) -> Column:
+def hard_skills(supplied: Column, text_col: str, skills: list[str], whole_word: bool = False) -> Column:
     """Supplied skills (already joined) when not empty, else the catalog hard skills found in the text."""
-    return F.when(supplied.isNotNull() & (supplied != ""), supplied).otherwise(
-        tag_skills(text_lower, skills, whole_word)
-    )
+    return F.when(supplied.isNotNull() & (supplied != ""), supplied).otherwise(tag_skills(text_col, skills, whole_word))
 
 
 @dataclass(frozen=True)
@@ -112,24 +124,29 @@ def career_taxonomy(terms: DataFrame) -> list[Career]:
     ]
 
 
-def term_hit(text_lower: Column, term: str) -> Column:
-    """1 when the term occurs in the text with word boundaries at both ends, else 0."""
-    cond = (F.instr(text_lower, F.lit(term)) > 0) & text_lower.rlike(whole_word_pattern(term))
-    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+def _term_hit_sql(ref: str, term: str) -> str:
+    return (
+        f"CASE WHEN instr({ref}, {sql_literal(term)}) > 0 AND {ref} RLIKE {sql_literal(whole_word_pattern(term))} "
+        "THEN 1 ELSE 0 END"
+    )
 
 
-def match_careers(text_lower: Column, searched: Column, careers: list[Career], min_hits: int = 2) -> Column:
+def match_careers(text_col: str, searched: Column, careers: list[Career], min_hits: int = 2) -> Column:
     """Related careers: the searched career first, then every career with ``min_hits`` distinct term hits.
 
+    ``text_col`` names a column holding the lower-cased title and description.
     Careers follow catalog order, repeats are removed, and the list is joined
-    with ``' | '``; an empty result is null.
+    with ``' | '``; an empty result is null. Each term test is a substring
+    check that guards a whole-word regex, emitted as SQL text.
     """
-    matched = []
+    ref = f"`{text_col}`"
+    arms = []
     for c in careers:
-        hits = sum((term_hit(text_lower, t) for t in c.terms), F.lit(0))
-        matched.append(F.when(hits >= min_hits, F.lit(c.name)))
+        hits = " + ".join(_term_hit_sql(ref, t) for t in c.terms) or "0"
+        arms.append(f"CASE WHEN ({hits}) >= {int(min_hits)} THEN {sql_literal(c.name)} END")
+    matched = F.expr(f"array({', '.join(arms)})") if arms else F.array().cast("array<string>")
     origin = F.when(searched.isNotNull() & (searched != ""), searched)
-    allc = F.array_distinct(F.array_compact(F.array(origin, *matched)))
+    allc = F.array_distinct(F.array_compact(F.concat(F.array(origin), matched)))
     return F.when(F.size(allc) > 0, F.array_join(allc, " | "))
 
 

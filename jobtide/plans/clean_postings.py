@@ -29,7 +29,7 @@ from jobtide.operators.tagging import (
     career_text,
     hard_skills,
     match_careers,
-    skill_list,
+    skill_lists,
     tag_skills,
 )
 
@@ -97,28 +97,28 @@ def deduplicate(keyed: DataFrame, opts: CleanOptions = CleanOptions()) -> tuple[
 
 def enrich(rows: DataFrame, gazetteer: DataFrame, skills: DataFrame, terms: DataFrame, opts: CleanOptions) -> DataFrame:
     """Place, work mode, skills, experience, degree flag and careers for unified rows."""
-    hard = skill_list(skills, "hard")
-    soft = skill_list(skills, "soft")
+    lists = skill_lists(skills)
+    hard, soft = lists.get("hard", []), lists.get("soft", [])
     careers = career_taxonomy(terms)
-    desc_low = F.lower(F.col("descripcion_raw"))
     out = resolve_location(rows, F.col("ubicacion_raw"), gazetteer, prefix="__loc_")
+    out = out.withColumns(
+        {
+            "__desc_low": F.lower(F.col("descripcion_raw")),
+            "__career_text": career_text(F.col("titulo_puesto"), F.col("descripcion_raw")),
+        }
+    )
     return out.withColumns(
         {
             "ubicacion_ciudad": F.col("__loc_ciudad"),
             "provincia": F.col("__loc_provincia"),
             "modalidad": work_mode(F.col("modalidad_raw")),
-            "habilidades_hard": hard_skills(F.col("habilidades_ia"), desc_low, hard, opts.whole_word_skills),
-            "habilidades_soft": tag_skills(desc_low, soft, opts.whole_word_skills),
+            "habilidades_hard": hard_skills(F.col("habilidades_ia"), "__desc_low", hard, opts.whole_word_skills),
+            "habilidades_soft": tag_skills("__desc_low", soft, opts.whole_word_skills),
             "experiencia_min": experience_years(
                 F.col("experiencia_raw"), F.col("descripcion_raw"), opts.require_context
             ),
             "requiere_maestria": requires_postgraduate(F.col("descripcion_raw"), opts.whole_word_degree),
-            "carreras_afines": match_careers(
-                career_text(F.col("titulo_puesto"), F.col("descripcion_raw")),
-                F.col("carrera_origen"),
-                careers,
-                opts.min_career_hits,
-            ),
+            "carreras_afines": match_careers("__career_text", F.col("carrera_origen"), careers, opts.min_career_hits),
             "fecha_extraccion": F.lit(opts.as_of).cast("date"),
             "moneda": F.lit("USD"),
         }

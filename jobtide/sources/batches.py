@@ -83,7 +83,9 @@ def latest_batch_by_name(files: DataFrame, portals=PORTALS) -> DataFrame:
     )
 
 
-def records_of_files(records: DataFrame, chosen: DataFrame, max_pushed: int = MAX_PUSHED_FILES) -> DataFrame:
+def records_of_files(
+    records: DataFrame, chosen: DataFrame, max_pushed: int = MAX_PUSHED_FILES, require_files: bool = False
+) -> DataFrame:
     """Records whose ``batch_file`` is among the ``chosen`` files, stamped with the file's portal.
 
     The chosen list is a manifest of a few files per portal. When it is small
@@ -94,6 +96,8 @@ def records_of_files(records: DataFrame, chosen: DataFrame, max_pushed: int = MA
     head = pairs.limit(max_pushed + 1).collect()
     if len(head) <= max_pushed:
         if not head:
+            if require_files:
+                raise ValueError("no batch file matches a known portal prefix")
             return records.where(F.lit(False)).withColumn("portal", F.lit(None).cast("string"))
         mapping = F.create_map(*[x for r in head for x in (F.lit(r.file_name), F.lit(r.portal))])
         return records.where(F.col("batch_file").isin([r.file_name for r in head])).withColumn(
@@ -108,11 +112,8 @@ def read_latest_records(records: DataFrame, files: DataFrame) -> DataFrame:
     Fails when no listed file belongs to a known portal at all, since the run
     would otherwise silently produce an empty table.
     """
-    routed = route_batch_files(files)
-    if routed.isEmpty():
-        raise ValueError("no batch file matches a known portal prefix")
-    chosen = latest_batch_by_mtime(routed)
-    out = records_of_files(records, chosen)
+    chosen = latest_batch_by_mtime(route_batch_files(files))
+    out = records_of_files(records, chosen, require_files=True)
     rest = [c for c in records.columns if c not in ("record_id", "portal", "batch_file", "row_ord")]
     return out.select("record_id", "portal", "batch_file", "row_ord", *rest)
 
