@@ -219,3 +219,179 @@ def resolve_location(spark: SparkSession, base: str) -> DataFrame:
     r, place = _places(spark, base)
     out = G.resolve_location(r, place, _gazetteer(spark, base))
     return out.select("record_id", "ciudad", "provincia", "match_kind")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the jobs above return, over views named like
+# the input tables, used by the tests to cross-check the Spark plans.
+
+UNICODE_SPACE_RE2 = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+NORMALIZED_DATES_SQL = r"""
+WITH r AS (
+  SELECT record_id, date_posted, trim(date_posted) AS t, lower(trim(date_posted)) AS low,
+         try_cast(nullif(regexp_extract(lower(trim(date_posted)), '([0-9]+)', 1), '') AS INTEGER) AS n
+  FROM raw_postings
+)
+SELECT record_id, date_posted,
+  CASE
+    WHEN date_posted IS NULL OR t = '' THEN NULL
+    WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?')
+      THEN CAST(try_strptime(substr(t, 1, 19), '%Y-%m-%dT%H:%M:%S') AS DATE)
+    WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}') AND try_strptime(t, '%Y-%m-%d') IS NOT NULL
+      THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE)
+    WHEN regexp_full_match(t, '\d{2}-\d{2}-\d{4}') AND try_strptime(t, '%d-%m-%Y') IS NOT NULL
+      THEN CAST(try_strptime(t, '%d-%m-%Y') AS DATE)
+    WHEN regexp_matches(low, 'hace|atr[aá]s|horas?|d[ií]as?') AND n IS NOT NULL AND n <= 100000
+         AND (contains(low, 'hora') OR contains(low, 'día') OR contains(low, 'dia') OR contains(low, 'mes'))
+      THEN CASE
+        WHEN contains(low, 'hora') THEN DATE '2026-08-01'
+        WHEN contains(low, 'día') OR contains(low, 'dia') THEN DATE '2026-08-01' - n
+        ELSE DATE '2026-08-01' - 30 * n
+      END
+    WHEN contains(low, 'más de 30') OR contains(low, 'mas de 30') OR contains(low, 'hace un mes')
+      THEN DATE '2026-08-01' - 30
+  END AS fecha_publicacion
+FROM r
+"""
+
+POSTING_IDS_SQL = (
+    "WITH d AS (" + NORMALIZED_DATES_SQL + r"""),
+r AS (SELECT p.record_id, p.title, p.organization, d.fecha_publicacion FROM raw_postings p JOIN d USING (record_id))
+SELECT record_id,
+  md5(coalesce(lower(trim(title, ' ' || chr(9) || chr(10) || chr(13))), 'NA') || '|' ||
+      coalesce(lower(trim(organization, ' ' || chr(9) || chr(10) || chr(13))), 'NA') || '|' ||
+      coalesce(strftime(fecha_publicacion, '%Y-%m-%d'), 'NA')) AS id_unico
+FROM r
+"""
+)
+
+MATCH_KEYS_SQL = (
+    r"""
+WITH r AS (
+  SELECT record_id,
+    regexp_replace(lower(coalesce(title, '')), '[^a-záéíóúñ0-9\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]', '', 'g') AS t,
+    regexp_replace(lower(coalesce(organization, '')), '[^a-záéíóúñ0-9\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]', '', 'g') AS o
+  FROM raw_postings
+)
+SELECT record_id, trim(regexp_replace(t || ' ' || o, '"""
+    + UNICODE_SPACE_RE2
+    + r"""+', ' ', 'g')) AS match_key FROM r
+"""
+)
+
+WORK_MODES_SQL = r"""
+WITH r AS (
+  SELECT record_id, coalesce(ai_work_arrangement, modalidad, CASE WHEN is_remote THEN 'Remoto' END) AS mode_raw
+  FROM raw_postings
+)
+SELECT record_id, mode_raw,
+  CASE
+    WHEN regexp_matches(lower(mode_raw), 'remoto|remote|teletrabajo') THEN 'Remoto'
+    WHEN regexp_matches(lower(mode_raw), 'h[ií]brido|hybrid') THEN 'Híbrido'
+    WHEN regexp_matches(lower(mode_raw), 'presencial|on.?site|oficina') THEN 'Presencial'
+  END AS modalidad
+FROM r
+"""
+
+DESCRIPTION_SQL = """coalesce(description_snippet, CASE WHEN ai_core_responsibilities IS NOT NULL OR ai_requirements_summary IS NOT NULL
+  THEN coalesce(ai_core_responsibilities, '') || ' ' || coalesce(ai_requirements_summary, '') END)"""
+
+EXPERIENCE_SQL = (
+    "WITH r AS (SELECT record_id, ai_experience_level AS lvl, "
+    + DESCRIPTION_SQL
+    + r""" AS descr FROM raw_postings)
+SELECT record_id,
+  CASE WHEN regexp_matches(lvl, '[0-9]')
+    THEN try_cast(nullif(regexp_extract(lvl, '^([0-9]+)', 1), '') AS DOUBLE)
+    ELSE try_cast(nullif(regexp_extract(lower(descr), '([0-9]+)"""
+    + UNICODE_SPACE_RE2
+    + r"""*(?:a[ñn]os?|years?)', 1), '') AS DOUBLE)
+  END AS experiencia_min
+FROM r
+"""
+)
+
+POSTGRADUATE_SQL = (
+    "WITH r AS (SELECT record_id, "
+    + DESCRIPTION_SQL
+    + r""" AS descr FROM raw_postings)
+SELECT record_id, coalesce(regexp_matches(lower(descr),
+  'maestr[ií]a|m[aá]ster|m\.?b\.?a\.?|phd|ph\.?\s?d\.?|doctorado|posgrado|postgrado|cuarto nivel'), false) AS requiere_maestria
+FROM r
+"""
+)
+
+SALARY_NUMBERS_SQL = r"""
+SELECT record_id, salary,
+  CASE WHEN regexp_full_match(trim(salary), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(salary) AS DOUBLE) END AS salary_num
+FROM raw_postings WHERE salary IS NOT NULL
+"""
+
+PORTAL_CASE_SQL = """CASE
+  WHEN starts_with(lower({c}), 'jobspy_linkedin') THEN 'jobspy_linkedin'
+  WHEN starts_with(lower({c}), 'linkedin') THEN 'linkedin'
+  WHEN starts_with(lower({c}), 'jobspy') THEN 'jobspy'
+  WHEN starts_with(lower({c}), 'computrabajo') THEN 'computrabajo'
+  WHEN starts_with(lower({c}), 'multitrabajos') THEN 'multitrabajos'
+  WHEN starts_with(lower({c}), 'jooble') THEN 'jooble'
+  WHEN starts_with(lower({c}), 'encuentra_empleo') THEN 'encuentra_empleo'
+  WHEN starts_with(lower({c}), 'coresignal') THEN 'coresignal'
+END"""
+
+JUNK_SALARIES_SQL = (
+    """
+SELECT record_id,
+  CASE WHEN lower(trim(salary)) IN ('postulado vista', 'postulado', 'vista', 'a convenir') THEN '' ELSE salary END AS salary_clean
+FROM raw_postings WHERE """
+    + PORTAL_CASE_SQL.format(c="batch_file")
+    + " = 'computrabajo'"
+)
+
+SQUISHED_TEXT_SQL = (
+    "SELECT record_id, coalesce(trim(regexp_replace(title, '"
+    + UNICODE_SPACE_RE2
+    + "+', ' ', 'g')), '') AS title_squished, coalesce(trim(regexp_replace(description_snippet, '"
+    + UNICODE_SPACE_RE2
+    + "+', ' ', 'g')), '') AS desc_squished FROM raw_postings"
+)
+
+STRIPPED_HTML_SQL = (
+    "SELECT record_id, trim(regexp_replace(replace(replace(regexp_replace(description_snippet, '<[^>]+>', '', 'g'), "
+    "'&nbsp', ' '), '&amp;', '&'), '"
+    + UNICODE_SPACE_RE2
+    + "+', ' ', 'g')) AS clean FROM raw_postings WHERE description_snippet IS NOT NULL"
+)
+
+NORMALIZED_MISSING_SQL = r"""
+SELECT record_id,
+  CASE WHEN lower(trim(title)) IN ('nan', 'none') THEN '' ELSE title END AS title,
+  CASE WHEN lower(trim(city)) IN ('nan', 'none') THEN '' ELSE city END AS city,
+  CASE WHEN lower(trim(description_snippet)) IN ('nan', 'none') THEN '' ELSE description_snippet END AS description_snippet,
+  CASE WHEN isnan(salary_min) THEN NULL ELSE salary_min END AS salary_min,
+  coalesce(is_remote, false) AS is_remote
+FROM raw_postings
+"""
+
+SOFT_SKILLS_SQL = (
+    "WITH r AS (SELECT record_id, lower("
+    + DESCRIPTION_SQL
+    + r""") AS t FROM raw_postings),
+s AS (SELECT lower(trim(skill)) AS s, ord FROM skill_catalog WHERE kind = 'soft' AND trim(skill) <> ''),
+h AS (SELECT record_id, string_agg(s.s, ' | ' ORDER BY s.ord) AS found FROM r JOIN s ON contains(r.t, s.s) GROUP BY record_id)
+SELECT r.record_id, h.found AS habilidades_soft FROM r LEFT JOIN h USING (record_id)
+"""
+)
+
+HARD_SKILLS_SQL = (
+    "WITH r AS (SELECT record_id, ai_key_skills, lower("
+    + DESCRIPTION_SQL
+    + r""") AS t FROM raw_postings),
+s AS (SELECT lower(trim(skill)) AS s, ord FROM skill_catalog WHERE kind = 'hard' AND trim(skill) <> ''),
+h AS (SELECT record_id, string_agg(s.s, ' | ' ORDER BY s.ord) AS found FROM r JOIN s ON contains(r.t, s.s) GROUP BY record_id)
+SELECT r.record_id,
+  CASE WHEN len(list_filter(r.ai_key_skills, lambda x: x IS NOT NULL)) > 0
+    THEN array_to_string(list_filter(r.ai_key_skills, lambda x: x IS NOT NULL), ' | ') ELSE h.found END AS habilidades_hard
+FROM r LEFT JOIN h USING (record_id)
+"""
+)
