@@ -9,6 +9,7 @@ only runs on texts that can match.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -69,13 +70,17 @@ def skill_lists(skills: DataFrame) -> dict[str, list[str]]:
 
 
 def whole_word_pattern(term: str) -> str:
-    """A Java regex for ``term`` bounded like ``\\b`` on both ends, with Unicode word characters."""
-    def is_word(ch: str) -> bool:
-        return ch.isalnum() or ch == "_"
+    """A Java regex for ``term`` bounded like ``\\b`` on both ends, with Unicode word characters.
 
-    start = f"(?<!{WORD_CHAR})" if is_word(term[0]) else f"(?<={WORD_CHAR})"
-    end = f"(?!{WORD_CHAR})" if is_word(term[-1]) else f"(?={WORD_CHAR})"
-    return start + r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E" + end
+    The literal comes first and the check on the character before it is a
+    look-behind over the literal, so the regex engine can scan for the
+    literal with its fast substring search instead of trying every position.
+    """
+    is_word = is_word_char
+    lit = r"\Q" + term.replace(r"\E", r"\E\\E\Q") + r"\E"
+    before = f"(?<!{WORD_CHAR}{lit})" if is_word(term[0]) else f"(?<={WORD_CHAR}{lit})"
+    after = f"(?!{WORD_CHAR})" if is_word(term[-1]) else f"(?={WORD_CHAR})"
+    return lit + before + after
 
 
 def tag_skills(text_col: str, skills: list[str], whole_word: bool = False) -> Column:
@@ -94,8 +99,7 @@ def tag_skills(text_col: str, skills: list[str], whole_word: bool = False) -> Co
         if whole_word:
             cond += f" AND {ref} RLIKE {sql_literal(whole_word_pattern(sk))}"
         arms.append(f"CASE WHEN {cond} THEN {sql_literal(sk)} END")
-    found = f"array_compact(array({', '.join(arms)}))"
-    return F.expr(f"CASE WHEN size({found}) > 0 THEN array_join({found}, ' | ') END")
+    return F.expr(f"nullif(array_join(array({', '.join(arms)}), ' | '), '')")
 
 
 def hard_skills(supplied: Column, text_col: str, skills: list[str], whole_word: bool = False) -> Column:
@@ -124,10 +128,41 @@ def career_taxonomy(terms: DataFrame) -> list[Career]:
     ]
 
 
+WORD_RUN = r"[\p{L}\p{M}\p{Nd}\p{Pc}]+"
+NON_WORD_RUN = r"[^\p{L}\p{M}\p{Nd}\p{Pc}]+"
+
+
+def is_word_char(ch: str) -> bool:
+    """Letters, marks, decimal digits and connector punctuation, as in the token split."""
+    cat = unicodedata.category(ch)
+    return cat[0] in "LM" or cat in ("Nd", "Pc")
+
+
+def _first_word_run(term: str) -> str | None:
+    run = []
+    for ch in term:
+        if is_word_char(ch):
+            run.append(ch)
+        elif run:
+            break
+    return "".join(run) or None
+
+
 def _term_hit_sql(ref: str, term: str) -> str:
+    """1/0 for a whole-word occurrence of ``term``, guarded by a token-set lookup.
+
+    ``hs`` is the set of the text's word tokens that are also first words of
+    some term. A term made of one word hits exactly when it is in that set; a
+    longer term can only hit when its first word is there, and only then is
+    the substring test and the bounded regex run.
+    """
+    first = _first_word_run(term)
+    guard = f"array_contains(hs, {sql_literal(first)})" if first else "TRUE"
+    if first == term:
+        return f"CASE WHEN {guard} THEN 1 ELSE 0 END"
     return (
-        f"CASE WHEN instr({ref}, {sql_literal(term)}) > 0 AND {ref} RLIKE {sql_literal(whole_word_pattern(term))} "
-        "THEN 1 ELSE 0 END"
+        f"CASE WHEN {guard} AND instr({ref}, {sql_literal(term)}) > 0 "
+        f"AND {ref} RLIKE {sql_literal(whole_word_pattern(term))} THEN 1 ELSE 0 END"
     )
 
 
@@ -136,15 +171,25 @@ def match_careers(text_col: str, searched: Column, careers: list[Career], min_hi
 
     ``text_col`` names a column holding the lower-cased title and description.
     Careers follow catalog order, repeats are removed, and the list is joined
-    with ``' | '``; an empty result is null. Each term test is a substring
-    check that guards a whole-word regex, emitted as SQL text.
+    with ``' | '``; an empty result is null.
+
+    The text is split into word tokens once and intersected (a hash lookup)
+    with the terms' first words, so a text is scanned a fixed number of times
+    whatever the size of the taxonomy; only multi-word terms whose first word
+    is present fall back to a substring test and a bounded regex.
     """
     ref = f"`{text_col}`"
+    firsts = sorted({f for c in careers for t in c.terms if (f := _first_word_run(t))})
     arms = []
     for c in careers:
         hits = " + ".join(_term_hit_sql(ref, t) for t in c.terms) or "0"
         arms.append(f"CASE WHEN ({hits}) >= {int(min_hits)} THEN {sql_literal(c.name)} END")
-    matched = F.expr(f"array({', '.join(arms)})") if arms else F.array().cast("array<string>")
+    if arms:
+        words = "array(" + ", ".join(sql_literal(w) for w in firsts) + ")" if firsts else "CAST(array() AS array<string>)"
+        hs = f"array_intersect(split({ref}, {sql_literal(NON_WORD_RUN)}), {words})"
+        matched = F.expr(f"element_at(transform(array({hs}), hs -> array({', '.join(arms)})), 1)")
+    else:
+        matched = F.array().cast("array<string>")
     origin = F.when(searched.isNotNull() & (searched != ""), searched)
     allc = F.array_distinct(F.array_compact(F.concat(F.array(origin), matched)))
     return F.when(F.size(allc) > 0, F.array_join(allc, " | "))
