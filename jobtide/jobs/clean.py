@@ -228,3 +228,105 @@ def stream_first_seen_postings(spark: SparkSession, base: str) -> DataFrame:
     out = run_first_seen_stream(spark, base, schema, f"{root}/table", f"{root}/checkpoint", glob="raw_postings.parquet")
     return out.select("portal", "posting_key", "record_id", "fetched_at")
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the dedup and career reports return, over views
+# named like the input tables, used by the tests to cross-check the Spark plans.
+
+from jobtide.jobs.enrich import MATCH_KEYS_SQL, POSTING_IDS_SQL  # noqa: E402
+from jobtide.jobs.ingest import NEWEST_FILES_BY_MTIME_SQL  # noqa: E402
+
+_WORD_RE2 = r"[\pL\pM\p{Nd}\p{Pc}]"
+
+KEYED_UNION_SQL = (
+    "WITH n AS (" + NEWEST_FILES_BY_MTIME_SQL + "), ids AS (" + POSTING_IDS_SQL + "), keys AS (" + MATCH_KEYS_SQL + r"""),
+latest AS (SELECT p.*, n.portal FROM raw_postings p JOIN n ON p.batch_file = n.file_name)
+SELECT l.record_id, l.portal AS source_key, l.row_ord, l.batch_file AS archivo_origen,
+  l.title AS titulo_puesto, l.organization AS empresa, l.carrera_origen,
+  CASE WHEN l.portal = 'linkedin'
+    THEN coalesce(l.ai_core_responsibilities, '') || ' ' || coalesce(l.ai_requirements_summary, '')
+    WHEN l.portal = 'encuentra_empleo' THEN NULL ELSE l.description_snippet END AS descripcion_raw,
+  CASE l.portal
+    WHEN 'linkedin' THEN 'LinkedIn'
+    WHEN 'jobspy' THEN 'JobSpy (' || coalesce(l.source, 'indeed') || ')'
+    WHEN 'jobspy_linkedin' THEN 'JobSpy (' || coalesce(l.source, 'indeed') || ')'
+    WHEN 'computrabajo' THEN 'CompuTrabajo'
+    WHEN 'multitrabajos' THEN 'Multitrabajos'
+    WHEN 'jooble' THEN 'Jooble'
+    WHEN 'encuentra_empleo' THEN 'EncuentraEmpleo'
+    WHEN 'coresignal' THEN 'Coresignal'
+  END AS fuente,
+  ids.id_unico, keys.match_key
+FROM latest l JOIN ids USING (record_id) JOIN keys USING (record_id)"""
+)
+
+EXACT_SURVIVORS_SQL = (
+    "WITH k AS (" + KEYED_UNION_SQL + """)
+SELECT * FROM k QUALIFY row_number() OVER (PARTITION BY id_unico ORDER BY source_key, archivo_origen, row_ord, record_id) = 1"""
+)
+
+FINAL_SURVIVORS_SQL = (
+    "WITH e AS (" + EXACT_SURVIVORS_SQL + """),
+p AS (SELECT *, CASE fuente WHEN 'LinkedIn' THEN 1 WHEN 'Multitrabajos' THEN 2 WHEN 'Jooble' THEN 3
+  WHEN 'CompuTrabajo' THEN 4 WHEN 'EncuentraEmpleo' THEN 5 WHEN 'JobSpy (indeed)' THEN 6
+  WHEN 'JobSpy (google)' THEN 7 ELSE 8 END AS prio FROM e)
+SELECT * EXCLUDE (prio) FROM p WHERE match_key = ''
+UNION ALL
+SELECT * EXCLUDE (prio) FROM p WHERE match_key <> ''
+QUALIFY row_number() OVER (PARTITION BY match_key ORDER BY prio, source_key, archivo_origen, row_ord, record_id) = 1"""
+)
+
+DEDUP_EXACT_SQL = "SELECT id_unico, record_id, source_key FROM (" + EXACT_SURVIVORS_SQL + ")"
+
+DEDUP_CROSS_SQL = "SELECT record_id, match_key, fuente FROM (" + FINAL_SURVIVORS_SQL + ")"
+
+DEDUP_FUNNEL_SQL = (
+    "WITH a AS (SELECT count(*) AS n FROM (" + KEYED_UNION_SQL + ")), b AS (SELECT count(*) AS n FROM ("
+    + EXACT_SURVIVORS_SQL + ")), c AS (SELECT count(*) AS n FROM (" + FINAL_SURVIVORS_SQL + """))
+SELECT CAST(a.n AS BIGINT) AS n_in, CAST(b.n AS BIGINT) AS n_exact, CAST(c.n AS BIGINT) AS n_final,
+  CAST(a.n - b.n AS BIGINT) AS removed_exact, CAST(b.n - c.n AS BIGINT) AS removed_cross FROM a, b, c"""
+)
+
+CAREERS_OF_SURVIVORS_SQL = (
+    "WITH f AS (" + FINAL_SURVIVORS_SQL + r"""),
+t AS (SELECT DISTINCT career, career_ord, lower(term) AS term FROM career_terms WHERE trim(term) <> ''),
+pat AS (SELECT career, career_ord, term,
+  CASE WHEN regexp_matches(left(term, 1), '""" + _WORD_RE2 + r"""') THEN '(^|[^\pL\pM\p{Nd}\p{Pc}])'
+       ELSE '""" + _WORD_RE2 + r"""' END
+  || regexp_escape(term) ||
+  CASE WHEN regexp_matches(right(term, 1), '""" + _WORD_RE2 + r"""') THEN '($|[^\pL\pM\p{Nd}\p{Pc}])'
+       ELSE '""" + _WORD_RE2 + r"""' END AS re FROM t),
+x AS (SELECT record_id, lower(coalesce(titulo_puesto, '') || ' ' || coalesce(descripcion_raw, '')) AS text, carrera_origen FROM f),
+hits AS (SELECT x.record_id, pat.career, pat.career_ord, count(*) AS h FROM x JOIN pat ON CASE WHEN contains(x.text, pat.term) THEN regexp_matches(x.text, pat.re) ELSE false END
+  GROUP BY ALL HAVING count(*) >= 2),
+m AS (SELECT record_id, list(career ORDER BY career_ord) AS matched FROM hits GROUP BY record_id),
+lists AS (
+  SELECT x.record_id,
+    list_distinct(
+      CASE WHEN x.carrera_origen IS NOT NULL AND x.carrera_origen <> '' THEN [x.carrera_origen] ELSE [] END
+      || coalesce(m.matched, [])
+    ) AS careers
+  FROM x LEFT JOIN m USING (record_id))
+SELECT record_id, CASE WHEN len(careers) > 0 THEN array_to_string(careers, ' | ') END AS carreras_afines FROM lists"""
+)
+
+TOP_CAREERS_SQL = (
+    "WITH c AS (" + CAREERS_OF_SURVIVORS_SQL + r"""),
+e AS (SELECT DISTINCT record_id, unnest(regexp_split_to_array(carreras_afines, '\s*\|\s*')) AS career FROM c WHERE carreras_afines IS NOT NULL),
+n AS (SELECT career, count(*) AS n FROM e GROUP BY career)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, career) AS INTEGER) AS rank, career, CAST(n AS BIGINT) AS n
+FROM n ORDER BY n DESC, career LIMIT 15"""
+)
+
+CAREER_COVERAGE_SQL = (
+    "WITH c AS (" + CAREERS_OF_SURVIVORS_SQL + """)
+SELECT CAST(count(carreras_afines) AS BIGINT) AS n_with, CAST(count(*) AS BIGINT) AS n_total,
+  CASE WHEN count(*) > 0 THEN CAST(round_even(100.0 * count(carreras_afines) / count(*), 0) AS BIGINT) END AS pct FROM c"""
+)
+
+MULTI_CAREER_SHARE_SQL = (
+    "WITH c AS (" + CAREERS_OF_SURVIVORS_SQL + """)
+SELECT CAST(count(*) FILTER (WHERE contains(carreras_afines, '|')) AS BIGINT) AS n_multi, CAST(count(*) AS BIGINT) AS n_total,
+  CASE WHEN count(*) > 0 THEN CAST(round_even(100.0 * count(*) FILTER (WHERE contains(carreras_afines, '|')) / count(*), 0) AS BIGINT) END AS pct FROM c"""
+)
