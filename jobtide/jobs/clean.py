@@ -14,7 +14,7 @@ from jobtide.operators.standardize import standardize, union_sources as _union_s
 from jobtide.plans import clean_postings as C
 from jobtide.plans.monthly_merge import merge_by_month
 from jobtide.sources.batches import read_latest_records
-from jobtide.sources.tables import read_table, scratch_path
+from jobtide.sources.tables import read_records, read_table, scratch_path
 from jobtide.streaming.first_seen import run_first_seen_stream
 
 log = logging.getLogger(__name__)
@@ -23,7 +23,7 @@ AS_OF = "2026-08-01"
 
 
 def _latest(spark, base) -> DataFrame:
-    return read_latest_records(read_table(spark, base, "raw_postings"), read_table(spark, base, "batch_files"))
+    return read_latest_records(read_records(spark, base, "raw_postings"), read_table(spark, base, "batch_files"))
 
 
 def _std(spark, base, portals, cols) -> DataFrame:

@@ -16,13 +16,13 @@ from jobtide.operators import geo as G
 from jobtide.operators import tagging as TG
 from jobtide.operators.extract_json import split_location as _split_location
 from jobtide.sources.batches import portal_of
-from jobtide.sources.tables import read_table
+from jobtide.sources.tables import read_records, read_table
 
 AS_OF = "2026-08-01"
 
 
 def _records(spark, base, *cols) -> DataFrame:
-    df = read_table(spark, base, "raw_postings")
+    df = read_records(spark, base, "raw_postings")
     return df.select("record_id", *cols) if cols else df
 
 

@@ -11,13 +11,13 @@ from jobtide.operators import extract_html as H
 from jobtide.operators import extract_json as J
 from jobtide.plans.sequence import global_sequence
 from jobtide.sources.batches import portal_of, read_raw_batch
-from jobtide.sources.tables import read_table, scratch_path
+from jobtide.sources.tables import read_records, read_table, scratch_path
 
 log = logging.getLogger(__name__)
 
 
 def _payloads(spark, base) -> DataFrame:
-    return read_table(spark, base, "payloads")
+    return read_records(spark, base, "payloads")
 
 
 def _run_stamp(payloads: DataFrame, source: str) -> str:

@@ -3,7 +3,7 @@
 The gazetteer is a fixed dictionary (tens to a few thousand entries). When
 it is below :data:`MAX_INLINE_GAZETTEER` it is collected once and compiled
 into native expressions (a map lookup for exact parts and an ordered
-``CASE`` chain for substrings), so resolving places costs no join and no
+``CASE`` of substring tests), so resolving places costs no join and no
 shuffle. A larger gazetteer is resolved with equi-joins over the distinct
 place strings instead: parts join on the key, and substrings of the lengths
 that keys have join on the key as well.
@@ -109,8 +109,11 @@ def _entry_sql(r) -> str:
 class Gazetteer:
     """A gazetteer compiled for lookups; inline when small, joined otherwise.
 
-    Inline lookups are emitted as SQL text (one map literal and one ordered
-    ``CASE``), parsed once by Spark and evaluated inside generated code.
+    Inline lookups are emitted as SQL text, parsed once by Spark: a map
+    literal for exact parts, and for substrings an ordered ``CASE`` of
+    substring tests that yields the smallest matching ``g_ord``, whose entry
+    is then looked up in a second map literal. Keeping the ``CASE`` arms to
+    a test and an integer keeps the generated code small.
     """
 
     def __init__(self, gaz: DataFrame, max_inline: int = MAX_INLINE_GAZETTEER):
@@ -153,8 +156,9 @@ class Gazetteer:
         if not self.rows:
             return F.lit(None).cast("struct<ciudad:string,provincia:string,g_ord:int>")
         ref = f"`{norm_col}`"
-        arms = " ".join(f"WHEN instr({ref}, {sql_literal(r.clave)}) > 0 THEN {_entry_sql(r)}" for r in self.rows)
-        return F.expr(f"CASE {arms} END")
+        first = " ".join(f"WHEN contains({ref}, {sql_literal(r.clave)}) THEN {int(r.g_ord)}" for r in self.rows)
+        by_ord = ", ".join(f"{int(r.g_ord)}, {_entry_sql(r)}" for r in self.rows)
+        return F.expr(f"try_element_at(map({by_ord}), CASE {first} END)")
 
 
 def _fallback(norm: Column) -> Column:

@@ -95,7 +95,7 @@ def tag_skills(text_col: str, skills: list[str], whole_word: bool = False) -> Co
     ref = f"`{text_col}`"
     arms = []
     for sk in skills:
-        cond = f"instr({ref}, {sql_literal(sk)}) > 0"
+        cond = f"contains({ref}, {sql_literal(sk)})"
         if whole_word:
             cond += f" AND {ref} RLIKE {sql_literal(whole_word_pattern(sk))}"
         arms.append(f"CASE WHEN {cond} THEN {sql_literal(sk)} END")
@@ -161,7 +161,7 @@ def _term_hit_sql(ref: str, term: str) -> str:
     if first == term:
         return f"CASE WHEN {guard} THEN 1 ELSE 0 END"
     return (
-        f"CASE WHEN {guard} AND instr({ref}, {sql_literal(term)}) > 0 "
+        f"CASE WHEN {guard} AND contains({ref}, {sql_literal(term)}) "
         f"AND {ref} RLIKE {sql_literal(whole_word_pattern(term))} THEN 1 ELSE 0 END"
     )
 

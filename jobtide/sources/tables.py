@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +25,32 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
 
 
+def read_records(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A stored record table (raw records, stored responses), spread over the task slots.
+
+    Per-record work on these tables is text-heavy. A large input arrives in
+    many file splits and is returned as it is; an input smaller than one
+    split per task slot (a single row group) would otherwise be parsed by one
+    task, so its rows are spread round-robin first.
+    """
+    return spread(read_table(spark, base_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` unchanged when it already has a split per task slot, else round-robin over the slots."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test session), a private folder is
-    created and registered so that checkpoints and written tables still work.
+    The session's checkpoint folder is used when it has one. Otherwise the
+    ``spark.checkpoint.dir`` setting is registered, and when that is unset as
+    well, a folder inside the session's warehouse (``spark.sql.warehouse.dir``,
+    shared storage on a cluster) is used.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -38,7 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
-        conf = tempfile.mkdtemp(prefix="jobtide-checkpoints-")
+        conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_jobtide_checkpoints"
     sc.setCheckpointDir(conf)
     return (sc.getCheckpointDir() or conf).rstrip("/")
 
