@@ -234,10 +234,9 @@ def stream_first_seen_postings(spark: SparkSession, base: str) -> DataFrame:
 # Independent statements of what the dedup and career reports return, over views
 # named like the input tables, used by the tests to cross-check the Spark plans.
 
-from jobtide.jobs.enrich import MATCH_KEYS_SQL, POSTING_IDS_SQL  # noqa: E402
+from jobtide.jobs.enrich import MATCH_KEYS_SQL, POSTING_IDS_SQL, careers_sql  # noqa: E402
 from jobtide.jobs.ingest import NEWEST_FILES_BY_MTIME_SQL  # noqa: E402
 
-_WORD_RE2 = r"[\pL\pM\p{Nd}\p{Pc}]"
 
 KEYED_UNION_SQL = (
     "WITH n AS (" + NEWEST_FILES_BY_MTIME_SQL + "), ids AS (" + POSTING_IDS_SQL + "), keys AS (" + MATCH_KEYS_SQL + r"""),
@@ -288,27 +287,9 @@ SELECT CAST(a.n AS BIGINT) AS n_in, CAST(b.n AS BIGINT) AS n_exact, CAST(c.n AS
   CAST(a.n - b.n AS BIGINT) AS removed_exact, CAST(b.n - c.n AS BIGINT) AS removed_cross FROM a, b, c"""
 )
 
-CAREERS_OF_SURVIVORS_SQL = (
-    "WITH f AS (" + FINAL_SURVIVORS_SQL + r"""),
-t AS (SELECT DISTINCT career, career_ord, lower(term) AS term FROM career_terms WHERE trim(term) <> ''),
-pat AS (SELECT career, career_ord, term,
-  CASE WHEN regexp_matches(left(term, 1), '""" + _WORD_RE2 + r"""') THEN '(^|[^\pL\pM\p{Nd}\p{Pc}])'
-       ELSE '""" + _WORD_RE2 + r"""' END
-  || regexp_escape(term) ||
-  CASE WHEN regexp_matches(right(term, 1), '""" + _WORD_RE2 + r"""') THEN '($|[^\pL\pM\p{Nd}\p{Pc}])'
-       ELSE '""" + _WORD_RE2 + r"""' END AS re FROM t),
-x AS (SELECT record_id, lower(coalesce(titulo_puesto, '') || ' ' || coalesce(descripcion_raw, '')) AS text, carrera_origen FROM f),
-hits AS (SELECT x.record_id, pat.career, pat.career_ord, count(*) AS h FROM x JOIN pat ON CASE WHEN contains(x.text, pat.term) THEN regexp_matches(x.text, pat.re) ELSE false END
-  GROUP BY ALL HAVING count(*) >= 2),
-m AS (SELECT record_id, list(career ORDER BY career_ord) AS matched FROM hits GROUP BY record_id),
-lists AS (
-  SELECT x.record_id,
-    list_distinct(
-      CASE WHEN x.carrera_origen IS NOT NULL AND x.carrera_origen <> '' THEN [x.carrera_origen] ELSE [] END
-      || coalesce(m.matched, [])
-    ) AS careers
-  FROM x LEFT JOIN m USING (record_id))
-SELECT record_id, CASE WHEN len(careers) > 0 THEN array_to_string(careers, ' | ') END AS carreras_afines FROM lists"""
+CAREERS_OF_SURVIVORS_SQL = careers_sql(
+    "WITH f AS (" + FINAL_SURVIVORS_SQL + """)
+SELECT record_id, lower(coalesce(titulo_puesto, '') || ' ' || coalesce(descripcion_raw, '')) AS text, carrera_origen FROM f"""
 )
 
 TOP_CAREERS_SQL = (
@@ -330,3 +311,58 @@ MULTI_CAREER_SHARE_SQL = (
 SELECT CAST(count(*) FILTER (WHERE contains(carreras_afines, '|')) AS BIGINT) AS n_multi, CAST(count(*) AS BIGINT) AS n_total,
   CASE WHEN count(*) > 0 THEN CAST(round_even(100.0 * count(*) FILTER (WHERE contains(carreras_afines, '|')) / count(*), 0) AS BIGINT) END AS pct FROM c"""
 )
+
+UNION_SOURCES_SQL = (
+    "WITH n AS (" + NEWEST_FILES_BY_MTIME_SQL + r"""),
+l AS (SELECT p.*, n.portal FROM raw_postings p JOIN n ON p.batch_file = n.file_name)
+SELECT record_id, portal AS source_key, row_ord,
+  CASE portal WHEN 'linkedin' THEN 'LinkedIn' WHEN 'computrabajo' THEN 'CompuTrabajo' WHEN 'multitrabajos' THEN 'Multitrabajos'
+    WHEN 'jooble' THEN 'Jooble' WHEN 'encuentra_empleo' THEN 'EncuentraEmpleo' WHEN 'coresignal' THEN 'Coresignal'
+    ELSE 'JobSpy (' || coalesce(source, 'indeed') || ')' END AS fuente,
+  title AS titulo_puesto, organization AS empresa,
+  CASE WHEN portal = 'linkedin' THEN locations_derived[1] ELSE location END AS ubicacion_raw,
+  date_posted AS fecha_publicacion_raw, url AS url_oferta,
+  CASE WHEN portal = 'linkedin' THEN coalesce(ai_core_responsibilities, '') || ' ' || coalesce(ai_requirements_summary, '')
+       WHEN portal = 'encuentra_empleo' THEN NULL ELSE description_snippet END AS descripcion_raw,
+  CASE WHEN portal = 'linkedin' THEN ai_salary_min_value
+       WHEN portal IN ('jobspy', 'jobspy_linkedin') AND NOT isnan(salary_min) THEN salary_min
+       WHEN portal = 'encuentra_empleo' AND regexp_full_match(trim(salary), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(salary) AS DOUBLE)
+  END AS salario_min,
+  CASE WHEN portal = 'linkedin' THEN ai_salary_max_value
+       WHEN portal IN ('jobspy', 'jobspy_linkedin') AND NOT isnan(salary_max) THEN salary_max
+       WHEN portal = 'encuentra_empleo' AND regexp_full_match(trim(salary), '[+-]?[0-9]+(\.[0-9]+)?') THEN CAST(trim(salary) AS DOUBLE)
+  END AS salario_max,
+  CASE WHEN portal = 'linkedin' THEN ai_work_arrangement
+       WHEN portal IN ('jobspy', 'jobspy_linkedin', 'jooble') AND is_remote THEN 'Remoto'
+       WHEN portal = 'multitrabajos' THEN modalidad WHEN portal = 'encuentra_empleo' THEN 'Presencial' END AS modalidad_raw,
+  CASE WHEN portal = 'linkedin' THEN ai_experience_level END AS experiencia_raw,
+  CASE WHEN portal = 'linkedin' AND len(ai_key_skills) > 0 THEN array_to_string(ai_key_skills, ' | ') END AS habilidades_ia,
+  CASE WHEN portal = 'linkedin' THEN CASE WHEN len(employment_type) > 0 THEN array_to_string(employment_type, ', ') END
+       WHEN portal = 'encuentra_empleo' THEN 'Contrato público'
+       WHEN portal <> 'computrabajo' THEN job_type END AS tipo_empleo,
+  CASE WHEN portal = 'linkedin' THEN lats_derived[1] END AS lat,
+  CASE WHEN portal = 'linkedin' THEN lngs_derived[1] END AS lng,
+  carrera_origen, termino_busqueda,
+  CASE WHEN portal IN ('linkedin', 'multitrabajos', 'jooble', 'coresignal') THEN id
+       WHEN portal = 'encuentra_empleo' THEN codigo_puesto END AS id_fuente,
+  batch_file AS archivo_origen
+FROM l"""
+)
+
+SOURCE_OVERLAP_SQL = (
+    "WITH e AS (" + EXACT_SURVIVORS_SQL + """),
+k AS (SELECT DISTINCT fuente, match_key FROM e WHERE match_key <> ''),
+c AS (SELECT fuente, count(*) AS n FROM k GROUP BY fuente),
+s AS (SELECT a.fuente AS fuente_a, b.fuente AS fuente_b, count(*) AS n_shared
+  FROM k a JOIN k b ON a.match_key = b.match_key AND a.fuente < b.fuente GROUP BY ALL)
+SELECT s.fuente_a, s.fuente_b, CAST(s.n_shared AS BIGINT) AS n_shared, CAST(ca.n AS BIGINT) AS n_a, CAST(cb.n AS BIGINT) AS n_b
+FROM s JOIN c ca ON ca.fuente = s.fuente_a JOIN c cb ON cb.fuente = s.fuente_b"""
+)
+
+PRIORITY_ORDER_SQL = (
+    "WITH f AS (" + FINAL_SURVIVORS_SQL + """),
+p AS (SELECT id_unico, fuente, archivo_origen, CAST(CASE fuente WHEN 'LinkedIn' THEN 1 WHEN 'Multitrabajos' THEN 2
+  WHEN 'Jooble' THEN 3 WHEN 'CompuTrabajo' THEN 4 WHEN 'EncuentraEmpleo' THEN 5 WHEN 'JobSpy (indeed)' THEN 6
+  WHEN 'JobSpy (google)' THEN 7 END AS INTEGER) AS pos FROM f)
+SELECT CAST(row_number() OVER (ORDER BY pos NULLS LAST, archivo_origen, id_unico) AS BIGINT) AS seq, id_unico, fuente, pos FROM p"""
+)

@@ -395,3 +395,128 @@ SELECT r.record_id,
 FROM r LEFT JOIN h USING (record_id)
 """
 )
+
+
+def _utrim_sql(e: str) -> str:
+    """DuckDB text of ``e`` with Unicode white space trimmed at both ends."""
+    return f"regexp_replace({e}, '^{UNICODE_SPACE_RE2}+|{UNICODE_SPACE_RE2}+$', '', 'g')"
+
+
+def _title_sql(e: str) -> str:
+    """DuckDB text of ``e`` in title case, words split at spaces, hyphens and parentheses."""
+    return f"array_to_string(list_transform(regexp_extract_all(lower({e}), '[ ()-]|[^ ()-]+'), lambda w: upper(w[1]) || w[2:]), '')"
+
+
+_PLACE_TRIM_SQL = "' ' || chr(9) || chr(13) || chr(10)"
+
+PROVINCE_DEFAULT_CITY_SQL = (
+    "SELECT " + _title_sql("province") + " AS provincia, " + _title_sql("arg_min(canton, ord)")
+    + " AS canton FROM cantons GROUP BY province"
+)
+
+GAZETTEER_SQL = (
+    "WITH pdc AS (" + PROVINCE_DEFAULT_CITY_SQL + """),
+cands AS (
+  SELECT lower(canton) AS clave, """ + _title_sql("canton") + " AS canton, " + _title_sql("province")
+    + """ AS provincia, 1 AS tier, CAST(ord AS BIGINT) AS k FROM cantons
+  UNION ALL
+  SELECT lower(provincia), canton, provincia, 2, row_number() OVER (ORDER BY provincia) FROM pdc
+  UNION ALL
+  SELECT clave, canton, provincia, 3, CAST(alias_id AS BIGINT) FROM place_aliases),
+firsts AS (SELECT * FROM cands QUALIFY row_number() OVER (PARTITION BY clave ORDER BY tier, k) = 1)
+SELECT clave, canton, provincia, CAST(tier AS INTEGER) AS tier,
+  CAST(row_number() OVER (ORDER BY tier, k) AS INTEGER) AS g_ord FROM firsts"""
+)
+
+# Normalised place text and its comma parts of every raw record.
+_PLACES_SQL = (
+    """WITH p AS (SELECT record_id, coalesce(location, locations_derived[1]) AS place FROM raw_postings),
+n AS (SELECT record_id, place, trim(regexp_replace(regexp_replace(trim(lower(place), """ + _PLACE_TRIM_SQL + "), ',?"
+    + UNICODE_SPACE_RE2 + "*(ecuador|ec|ecu)$', ''), ',?" + UNICODE_SPACE_RE2 + "*(ec)$', ''), " + _PLACE_TRIM_SQL
+    + """) AS norm FROM p),
+np AS (SELECT *, list_transform(string_split(norm, ','), lambda x: trim(x, """ + _PLACE_TRIM_SQL + """)) AS parts FROM n),
+g AS (""" + GAZETTEER_SQL + """),
+ex AS (SELECT record_id, arg_min(g.canton, e.pos) AS ciudad, arg_min(g.provincia, e.pos) AS provincia,
+  CAST(min(e.pos) AS INTEGER) AS part_pos
+  FROM (SELECT record_id, unnest(parts) AS part, generate_subscripts(parts, 1) AS pos FROM np) e
+  JOIN g ON e.part = g.clave GROUP BY record_id),
+co AS (SELECT np.record_id, arg_min(g.canton, g.g_ord) AS ciudad, arg_min(g.provincia, g.g_ord) AS provincia,
+  CAST(min(g.g_ord) AS INTEGER) AS g_ord FROM np JOIN g ON contains(np.norm, g.clave) GROUP BY np.record_id)
+"""
+)
+
+LOCATION_EXACT_SQL = _PLACES_SQL + "SELECT record_id, ciudad, provincia, part_pos FROM ex"
+
+LOCATION_CONTAINS_SQL = _PLACES_SQL + "SELECT record_id, ciudad, provincia, g_ord FROM co"
+
+RESOLVED_LOCATION_SQL = (
+    _PLACES_SQL
+    + """SELECT np.record_id,
+  CASE WHEN np.place IS NULL OR np.place = '' THEN NULL WHEN ex.record_id IS NOT NULL THEN ex.ciudad
+       WHEN co.record_id IS NOT NULL THEN co.ciudad ELSE """ + _title_sql("np.parts[1]") + """ END AS ciudad,
+  CASE WHEN np.place IS NULL OR np.place = '' THEN NULL WHEN ex.record_id IS NOT NULL THEN ex.provincia
+       WHEN co.record_id IS NOT NULL THEN co.provincia ELSE """ + _title_sql("np.parts[2]") + """ END AS provincia,
+  CASE WHEN np.place IS NULL OR np.place = '' THEN 'missing' WHEN ex.record_id IS NOT NULL THEN 'exact'
+       WHEN co.record_id IS NOT NULL THEN 'contains' ELSE 'fallback' END AS match_kind
+FROM np LEFT JOIN ex USING (record_id) LEFT JOIN co USING (record_id)"""
+)
+
+_WORD_RE2 = r"[\pL\pM\p{Nd}\p{Pc}]"
+
+
+def careers_sql(rows_sql: str) -> str:
+    """DuckDB text of the related careers of ``rows_sql`` (columns record_id, text, carrera_origen).
+
+    A term hits when it occurs in the lower-cased text with a Unicode word
+    boundary at both ends; a career needs two distinct hitting terms.
+    """
+    return (
+        "WITH x AS (" + rows_sql + r"""),
+t AS (SELECT DISTINCT career, career_ord, lower(term) AS term FROM career_terms WHERE trim(term) <> ''),
+pat AS (SELECT career, career_ord, term,
+  CASE WHEN regexp_matches(left(term, 1), '""" + _WORD_RE2 + r"""') THEN '(^|[^\pL\pM\p{Nd}\p{Pc}])'
+       ELSE '""" + _WORD_RE2 + r"""' END
+  || regexp_escape(term) ||
+  CASE WHEN regexp_matches(right(term, 1), '""" + _WORD_RE2 + r"""') THEN '($|[^\pL\pM\p{Nd}\p{Pc}])'
+       ELSE '""" + _WORD_RE2 + r"""' END AS re FROM t),
+hits AS (SELECT x.record_id, pat.career, pat.career_ord, count(*) AS h FROM x JOIN pat
+  ON CASE WHEN contains(x.text, pat.term) THEN regexp_matches(x.text, pat.re) ELSE false END
+  GROUP BY ALL HAVING count(*) >= 2),
+m AS (SELECT record_id, list(career ORDER BY career_ord) AS matched FROM hits GROUP BY record_id),
+lists AS (
+  SELECT x.record_id,
+    CASE WHEN x.carrera_origen IS NOT NULL AND x.carrera_origen <> '' THEN [x.carrera_origen] ELSE [] END
+      || coalesce(m.matched, []) AS allc
+  FROM x LEFT JOIN m USING (record_id)),
+firsts AS (SELECT record_id, list_filter(allc, lambda c, i: list_position(allc, c) = i) AS careers FROM lists)
+SELECT record_id, CASE WHEN len(careers) > 0 THEN array_to_string(careers, ' | ') END AS carreras_afines FROM firsts"""
+    )
+
+
+MATCH_CAREERS_SQL = careers_sql(
+    "SELECT record_id, lower(coalesce(title, '') || ' ' || coalesce(" + DESCRIPTION_SQL
+    + ", '')) AS text, carrera_origen FROM raw_postings"
+)
+
+
+def _blank_missing_sql(e: str) -> str:
+    return f"CASE WHEN {e} IS NULL OR lower({_utrim_sql(e)}) IN ('', 'nan', 'none') THEN '' ELSE {e} END"
+
+
+SPLIT_LOCATION_SQL = (
+    "WITH r AS (SELECT record_id, location, " + _blank_missing_sql("city") + " AS c0, " + _blank_missing_sql("state")
+    + " AS s0, " + _blank_missing_sql("country") + " AS k0, (location IS NULL OR lower(" + _utrim_sql("location")
+    + ") IN ('', 'nan', 'none')) AS no_loc, list_filter(list_transform(string_split(location, ','), lambda x: "
+    + _utrim_sql("x") + "), lambda x: x <> '') AS parts FROM raw_postings WHERE " + PORTAL_CASE_SQL.format(c="batch_file")
+    + """ IN ('jobspy', 'jobspy_linkedin')),
+f AS (SELECT record_id, no_loc OR (c0 <> '' AND k0 <> '') AS early, c0, s0, k0, parts, len(parts) AS n,
+  len(parts) = 1 AND k0 = '' AND lower(parts[1]) IN ('ec', 'ecuador') AS one_is_country FROM r),
+o AS (SELECT record_id, early, c0, s0, k0,
+  CASE WHEN n >= 2 OR (n = 1 AND NOT one_is_country) THEN CASE WHEN c0 = '' THEN parts[1] ELSE c0 END ELSE c0 END AS c1,
+  CASE WHEN n >= 3 THEN CASE WHEN s0 = '' THEN parts[2] ELSE s0 END ELSE s0 END AS s1,
+  CASE WHEN n >= 3 THEN CASE WHEN k0 = '' THEN parts[3] ELSE k0 END
+       WHEN n = 2 THEN CASE WHEN k0 = '' THEN parts[2] ELSE k0 END
+       WHEN one_is_country THEN parts[1] ELSE k0 END AS k1 FROM f)
+SELECT record_id, CASE WHEN early THEN c0 ELSE c1 END AS city, CASE WHEN early THEN s0 ELSE s1 END AS state,
+  CASE WHEN early THEN k0 WHEN upper(k1) = 'EC' THEN 'Ecuador' ELSE k1 END AS country FROM o"""
+)
