@@ -234,7 +234,8 @@ def stream_first_seen_postings(spark: SparkSession, base: str) -> DataFrame:
 # Independent statements of what the dedup and career reports return, over views
 # named like the input tables, used by the tests to cross-check the Spark plans.
 
-from jobtide.jobs.enrich import MATCH_KEYS_SQL, POSTING_IDS_SQL, careers_sql  # noqa: E402
+from jobtide.jobs.enrich import MATCH_KEYS_SQL, NORMALIZED_DATES_SQL, POSTING_IDS_SQL, careers_sql, places_sql  # noqa: E402
+from jobtide.jobs.enrich import UNICODE_SPACE_RE2  # noqa: E402
 from jobtide.jobs.ingest import NEWEST_FILES_BY_MTIME_SQL  # noqa: E402
 
 
@@ -366,3 +367,74 @@ p AS (SELECT id_unico, fuente, archivo_origen, CAST(CASE fuente WHEN 'LinkedIn'
   WHEN 'JobSpy (google)' THEN 7 END AS INTEGER) AS pos FROM f)
 SELECT CAST(row_number() OVER (ORDER BY pos NULLS LAST, archivo_origen, id_unico) AS BIGINT) AS seq, id_unico, fuente, pos FROM p"""
 )
+
+# The clean rows with the columns the reports read: survivors of both dedup
+# levels joined to their unified columns, with place, skills, mode and careers.
+CLEAN_ROWS_SQL = (
+    "WITH f AS (" + FINAL_SURVIVORS_SQL + "), u AS (" + UNION_SOURCES_SQL + "), d AS (" + NORMALIZED_DATES_SQL + r"""),
+r AS (SELECT f.record_id, f.id_unico, f.fuente, f.archivo_origen, u.ubicacion_raw, u.salario_min, u.modalidad_raw,
+  u.habilidades_ia, u.descripcion_raw, u.lat, u.lng, d.fecha_publicacion
+  FROM f JOIN u USING (record_id) JOIN d USING (record_id)),
+loc AS (""" + places_sql("SELECT record_id, ubicacion_raw AS place FROM r") + """SELECT * FROM resolved),
+s AS (SELECT lower(trim(skill)) AS s, ord FROM skill_catalog WHERE kind = 'hard' AND trim(skill) <> ''),
+sk AS (SELECT r.record_id, string_agg(s.s, ' | ' ORDER BY s.ord) AS found FROM r JOIN s ON contains(lower(r.descripcion_raw), s.s)
+  GROUP BY r.record_id),
+car AS (""" + CAREERS_OF_SURVIVORS_SQL + r""")
+SELECT r.record_id, r.id_unico, r.fuente, r.archivo_origen, loc.ciudad AS ubicacion_ciudad, loc.provincia,
+  CASE
+    WHEN regexp_matches(lower(r.modalidad_raw), 'remoto|remote|teletrabajo') THEN 'Remoto'
+    WHEN regexp_matches(lower(r.modalidad_raw), 'h[ií]brido|hybrid') THEN 'Híbrido'
+    WHEN regexp_matches(lower(r.modalidad_raw), 'presencial|on.?site|oficina') THEN 'Presencial'
+  END AS modalidad,
+  CASE WHEN r.habilidades_ia IS NOT NULL AND r.habilidades_ia <> '' THEN r.habilidades_ia ELSE sk.found END AS habilidades_hard,
+  r.salario_min, r.lat, r.lng, r.fecha_publicacion, car.carreras_afines
+FROM r JOIN loc USING (record_id) LEFT JOIN sk USING (record_id) JOIN car USING (record_id)"""
+)
+
+SOURCE_COVERAGE_SQL = (
+    "WITH c AS (" + CLEAN_ROWS_SQL + """)
+SELECT fuente, CAST(count(*) AS BIGINT) AS n,
+  CAST(count(*) FILTER (WHERE salario_min IS NOT NULL AND NOT isnan(salario_min) AND salario_min > 0) AS BIGINT) AS con_salario,
+  CAST(count(habilidades_hard) AS BIGINT) AS con_habilidad, CAST(count(ubicacion_ciudad) AS BIGINT) AS con_ciudad,
+  CAST(count(modalidad) AS BIGINT) AS con_modalidad
+FROM c GROUP BY fuente"""
+)
+
+DEMAND_BY_CITY_SQL = (
+    "WITH c AS (" + CLEAN_ROWS_SQL + """),
+g AS (SELECT provincia, ubicacion_ciudad, count(*) AS n FROM c GROUP BY ALL)
+SELECT provincia, ubicacion_ciudad, CAST(n AS BIGINT) AS n, CAST(n AS DOUBLE) / (SELECT count(*) FROM c) AS share,
+  CAST(dense_rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank FROM g"""
+)
+
+DEMAND_BY_SKILL_SQL = (
+    "WITH c AS (" + CLEAN_ROWS_SQL + r"""),
+p AS (SELECT DISTINCT record_id, fuente, unnest(string_split(habilidades_hard, ' | ')) AS skill FROM c
+  WHERE habilidades_hard IS NOT NULL),
+g AS (SELECT skill, count(*) AS n, count(DISTINCT fuente) AS n_fuentes FROM p GROUP BY skill)
+SELECT skill, CAST(n AS BIGINT) AS n, CAST(n_fuentes AS BIGINT) AS n_fuentes,
+  CAST(dense_rank() OVER (ORDER BY n DESC) AS INTEGER) AS rank FROM g"""
+)
+
+_CAREER_ROWS_SQL = r"""SELECT DISTINCT record_id, provincia, fecha_publicacion,
+  unnest(regexp_split_to_array(carreras_afines, '""" + UNICODE_SPACE_RE2 + r"""*\|""" + UNICODE_SPACE_RE2 + r"""*')) AS career
+  FROM c WHERE carreras_afines IS NOT NULL"""
+
+DEMAND_BY_CAREER_PROVINCE_SQL = (
+    "WITH c AS (" + CLEAN_ROWS_SQL + "), e AS (" + _CAREER_ROWS_SQL + """),
+g AS (SELECT career, provincia, count(*) AS n FROM e GROUP BY ALL),
+t AS (SELECT career, count(*) AS career_n FROM e GROUP BY career)
+SELECT g.career, g.provincia, CAST(g.n AS BIGINT) AS n, 100.0 * g.n / t.career_n AS pct_of_career FROM g JOIN t USING (career)"""
+)
+
+MONTHLY_DEMAND_SQL = (
+    "WITH c AS (" + CLEAN_ROWS_SQL + "), e AS (" + _CAREER_ROWS_SQL + """)
+SELECT career, CAST(date_trunc('month', fecha_publicacion) AS DATE) AS month, CAST(count(*) AS BIGINT) AS n
+FROM e WHERE fecha_publicacion IS NOT NULL GROUP BY ALL"""
+)
+
+HEATMAP_CELLS_SQL = (
+    "WITH c AS (" + CLEAN_ROWS_SQL + """)
+SELECT CAST(floor(lat / 0.1) AS BIGINT) AS lat_cell, CAST(floor(lng / 0.1) AS BIGINT) AS lng_cell, CAST(count(*) AS BIGINT) AS n
+FROM c WHERE lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng) GROUP BY ALL"""
+)

@@ -428,12 +428,18 @@ SELECT clave, canton, provincia, CAST(tier AS INTEGER) AS tier,
   CAST(row_number() OVER (ORDER BY tier, k) AS INTEGER) AS g_ord FROM firsts"""
 )
 
-# Normalised place text and its comma parts of every raw record.
-_PLACES_SQL = (
-    """WITH p AS (SELECT record_id, coalesce(location, locations_derived[1]) AS place FROM raw_postings),
+def places_sql(rows_sql: str) -> str:
+    """DuckDB text resolving the places of ``rows_sql`` (columns record_id, place).
+
+    Yields record_id, ciudad, provincia and match_kind, as ``resolve_location``
+    does; the CTEs ``ex`` (exact part) and ``co`` (substring) are the two
+    lookups it combines.
+    """
+    return (
+        "WITH p AS (" + rows_sql + """),
 n AS (SELECT record_id, place, trim(regexp_replace(regexp_replace(trim(lower(place), """ + _PLACE_TRIM_SQL + "), ',?"
-    + UNICODE_SPACE_RE2 + "*(ecuador|ec|ecu)$', ''), ',?" + UNICODE_SPACE_RE2 + "*(ec)$', ''), " + _PLACE_TRIM_SQL
-    + """) AS norm FROM p),
+        + UNICODE_SPACE_RE2 + "*(ecuador|ec|ecu)$', ''), ',?" + UNICODE_SPACE_RE2 + "*(ec)$', ''), " + _PLACE_TRIM_SQL
+        + """) AS norm FROM p),
 np AS (SELECT *, list_transform(string_split(norm, ','), lambda x: trim(x, """ + _PLACE_TRIM_SQL + """)) AS parts FROM n),
 g AS (""" + GAZETTEER_SQL + """),
 ex AS (SELECT record_id, arg_min(g.canton, e.pos) AS ciudad, arg_min(g.provincia, e.pos) AS provincia,
@@ -441,25 +447,26 @@ ex AS (SELECT record_id, arg_min(g.canton, e.pos) AS ciudad, arg_min(g.provincia
   FROM (SELECT record_id, unnest(parts) AS part, generate_subscripts(parts, 1) AS pos FROM np) e
   JOIN g ON e.part = g.clave GROUP BY record_id),
 co AS (SELECT np.record_id, arg_min(g.canton, g.g_ord) AS ciudad, arg_min(g.provincia, g.g_ord) AS provincia,
-  CAST(min(g.g_ord) AS INTEGER) AS g_ord FROM np JOIN g ON contains(np.norm, g.clave) GROUP BY np.record_id)
-"""
-)
-
-LOCATION_EXACT_SQL = _PLACES_SQL + "SELECT record_id, ciudad, provincia, part_pos FROM ex"
-
-LOCATION_CONTAINS_SQL = _PLACES_SQL + "SELECT record_id, ciudad, provincia, g_ord FROM co"
-
-RESOLVED_LOCATION_SQL = (
-    _PLACES_SQL
-    + """SELECT np.record_id,
+  CAST(min(g.g_ord) AS INTEGER) AS g_ord FROM np JOIN g ON contains(np.norm, g.clave) GROUP BY np.record_id),
+resolved AS (SELECT np.record_id,
   CASE WHEN np.place IS NULL OR np.place = '' THEN NULL WHEN ex.record_id IS NOT NULL THEN ex.ciudad
        WHEN co.record_id IS NOT NULL THEN co.ciudad ELSE """ + _title_sql("np.parts[1]") + """ END AS ciudad,
   CASE WHEN np.place IS NULL OR np.place = '' THEN NULL WHEN ex.record_id IS NOT NULL THEN ex.provincia
        WHEN co.record_id IS NOT NULL THEN co.provincia ELSE """ + _title_sql("np.parts[2]") + """ END AS provincia,
   CASE WHEN np.place IS NULL OR np.place = '' THEN 'missing' WHEN ex.record_id IS NOT NULL THEN 'exact'
        WHEN co.record_id IS NOT NULL THEN 'contains' ELSE 'fallback' END AS match_kind
-FROM np LEFT JOIN ex USING (record_id) LEFT JOIN co USING (record_id)"""
-)
+FROM np LEFT JOIN ex USING (record_id) LEFT JOIN co USING (record_id))
+"""
+    )
+
+
+_RAW_PLACES = "SELECT record_id, coalesce(location, locations_derived[1]) AS place FROM raw_postings"
+
+LOCATION_EXACT_SQL = places_sql(_RAW_PLACES) + "SELECT record_id, ciudad, provincia, part_pos FROM ex"
+
+LOCATION_CONTAINS_SQL = places_sql(_RAW_PLACES) + "SELECT record_id, ciudad, provincia, g_ord FROM co"
+
+RESOLVED_LOCATION_SQL = places_sql(_RAW_PLACES) + "SELECT record_id, ciudad, provincia, match_kind FROM resolved"
 
 _WORD_RE2 = r"[\pL\pM\p{Nd}\p{Pc}]"
 
