@@ -438,3 +438,39 @@ HEATMAP_CELLS_SQL = (
 SELECT CAST(floor(lat / 0.1) AS BIGINT) AS lat_cell, CAST(floor(lng / 0.1) AS BIGINT) AS lng_cell, CAST(count(*) AS BIGINT) AS n
 FROM c WHERE lat IS NOT NULL AND lng IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lng) GROUP BY ALL"""
 )
+
+
+def _standardized_sql(portals: tuple[str, ...], cols: str) -> str:
+    where = ", ".join(f"'{p}'" for p in portals)
+    return f"SELECT {cols} FROM ({UNION_SOURCES_SQL}) WHERE source_key IN ({where})"
+
+
+STANDARDIZED_LINKEDIN_SQL = _standardized_sql(
+    ("linkedin",),
+    "record_id, titulo_puesto, empresa, ubicacion_raw, fecha_publicacion_raw, fuente, url_oferta, descripcion_raw, "
+    "salario_min, salario_max, modalidad_raw, experiencia_raw, habilidades_ia, tipo_empleo, lat, lng, carrera_origen, "
+    "termino_busqueda, id_fuente, archivo_origen",
+)
+STANDARDIZED_JOBSPY_SQL = _standardized_sql(
+    ("jobspy", "jobspy_linkedin"),
+    "record_id, titulo_puesto, empresa, ubicacion_raw, fecha_publicacion_raw, fuente, url_oferta, descripcion_raw, "
+    "salario_min, salario_max, modalidad_raw, tipo_empleo, archivo_origen",
+)
+STANDARDIZED_COMPUTRABAJO_SQL = _standardized_sql(
+    ("computrabajo",),
+    "record_id, titulo_puesto, empresa, ubicacion_raw, fecha_publicacion_raw, fuente, url_oferta, descripcion_raw, "
+    "salario_min, id_fuente",
+)
+STANDARDIZED_MULTITRABAJOS_SQL = _standardized_sql(
+    ("multitrabajos",), "record_id, titulo_puesto, fuente, modalidad_raw, tipo_empleo, id_fuente, salario_min"
+)
+STANDARDIZED_JOOBLE_SQL = _standardized_sql(
+    ("jooble",), "record_id, titulo_puesto, fuente, modalidad_raw, tipo_empleo, id_fuente, descripcion_raw"
+)
+STANDARDIZED_PUBLIC_SECTOR_SQL = _standardized_sql(
+    ("encuentra_empleo",),
+    "record_id, titulo_puesto, fuente, salario_min, salario_max, modalidad_raw, tipo_empleo, id_fuente, descripcion_raw",
+)
+STANDARDIZED_CORESIGNAL_SQL = _standardized_sql(
+    ("coresignal",), "record_id, titulo_puesto, fuente, tipo_empleo, id_fuente, descripcion_raw"
+)
