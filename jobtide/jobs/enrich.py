@@ -527,3 +527,25 @@ o AS (SELECT record_id, early, c0, s0, k0,
 SELECT record_id, CASE WHEN early THEN c0 ELSE c1 END AS city, CASE WHEN early THEN s0 ELSE s1 END AS state,
   CASE WHEN early THEN k0 WHEN upper(k1) = 'EC' THEN 'Ecuador' ELSE k1 END AS country FROM o"""
 )
+
+SALARY_TEXT_SQL = r"""
+WITH r AS (SELECT record_id, salary, lower(salary) AS low,
+  regexp_extract_all(salary, '\d{1,3}(?:\.\d{3})+(?:,\d{1,2})?|\d+(?:[.,]\d{1,2})?') AS amounts FROM raw_postings
+  WHERE salary IS NOT NULL),
+v AS (SELECT record_id, low, list_transform(amounts, lambda m: TRY_CAST(CASE WHEN regexp_full_match(m, '\d{1,3}(\.\d{3})+(,\d{1,2})?')
+  THEN replace(replace(m, '.', ''), ',', '.') ELSE replace(m, ',', '.') END AS DOUBLE)) AS vals FROM r)
+SELECT record_id, vals[1] AS sal_min, coalesce(vals[2], vals[1]) AS sal_max,
+  CASE WHEN contains(low, 'mensual') OR contains(low, 'mes') OR contains(low, 'month') THEN 'month'
+       WHEN contains(low, 'anual') OR contains(low, 'año') OR contains(low, 'year') THEN 'year'
+       WHEN contains(low, 'hora') OR contains(low, 'hour') THEN 'hour' END AS period
+FROM v
+"""
+
+CLEAN_TITLES_SQL = (
+    r"""WITH r AS (SELECT record_id, regexp_extract_all(title, '[\pL\pM\p{Nd}_]+|[^\pL\pM\p{Nd}_]+') AS toks FROM raw_postings
+  WHERE title IS NOT NULL AND """ + PORTAL_CASE_SQL.format(c="batch_file") + """ = 'computrabajo'),
+c AS (SELECT record_id, trim(regexp_replace(array_to_string(list_transform(toks,
+  lambda t: CASE WHEN lower(t) IN ('postulado', 'vista') THEN ' ' ELSE t END), ''), '""" + UNICODE_SPACE_RE2
+    + """+', ' ', 'g')) AS clean_title FROM r)
+SELECT record_id, clean_title FROM c WHERE length(clean_title) >= 3"""
+)
