@@ -89,50 +89,72 @@ def listing_cards(payloads: DataFrame) -> DataFrame:
     ``h2``; company, place and date from the card's paragraphs, later ones
     overwriting earlier ones; salary from the first element with a salary or
     tag class.
+
+    The parse runs in stages, each projecting the element lists the next one
+    reads, so every regular expression runs once per page or card rather
+    than once per use.
     """
-    pages = responses(payloads, "computrabajo", "listing")
-    arts = elements(F.col("body"), "article")
-    offer = F.filter(arts, lambda a: class_matches(a["attrs"], "box_offer|offerList|js-o"))
-    chosen = F.when(F.size(offer) > 0, offer).otherwise(arts)
-    cards = pages.select(
-        "payload_id", "career", "career_ord", "term", "term_ord", "page",
-        F.posexplode(chosen).alias("card_pos", "card"),
+    keep = ["payload_id", "career", "career_ord", "term", "term_ord", "page"]
+    pages = responses(payloads, "computrabajo", "listing").select(*keep, elements(F.col("body"), "article").alias("__arts"))
+    pages = pages.select(
+        *keep, "__arts", F.filter("__arts", lambda a: class_matches(a["attrs"], "box_offer|offerList|js-o")).alias("__offer")
     )
+    chosen = F.when(F.size("__offer") > 0, F.col("__offer")).otherwise(F.col("__arts"))
+    cards = pages.select(*keep, F.posexplode(chosen).alias("card_pos", "card"))
+    salary_pat = r"(?is)<(\w+)\b[^>]*\bclass\s*=\s*[\"'][^\"']*(?:salary|salario|tag)[^\"']*[\"'][^>]*>(.*?)</\1\s*>"
     inner = F.col("card.inner")
-    h2 = F.get(elements(inner, "h2"), 0)
-    link = _first_link(h2["inner"])
-    ps = elements(inner, "p")
-    dflex = F.filter(ps, lambda p: has_class(p["attrs"], "dFlex"))
-    fs16 = F.filter(ps, lambda p: ~has_class(p["attrs"], "dFlex") & has_class(p["attrs"], "fs16"))
-    fs13 = F.filter(
-        ps,
-        lambda p: ~has_class(p["attrs"], "dFlex")
-        & ~has_class(p["attrs"], "fs16")
-        & has_class(p["attrs"], "fs13")
-        & has_class(p["attrs"], "fc_aux"),
+    parts = cards.select(
+        *keep,
+        "card_pos",
+        F.get(elements(inner, "h2"), 0).alias("__h2"),
+        elements(inner, "p").alias("__ps"),
+        F.when(inner.rlike(salary_pat), F.regexp_extract(inner, salary_pat, 2)).alias("__salary"),
+    ).where(F.col("__h2").isNotNull())
+    ps = F.col("__ps")
+    parts = parts.select(
+        *keep,
+        "card_pos",
+        "__h2",
+        "__salary",
+        _first_link(F.col("__h2.inner")).alias("__link"),
+        F.try_element_at(F.filter(ps, lambda p: has_class(p["attrs"], "dFlex")), F.lit(-1)).alias("__dflex"),
+        F.try_element_at(
+            F.filter(ps, lambda p: ~has_class(p["attrs"], "dFlex") & has_class(p["attrs"], "fs16")), F.lit(-1)
+        ).alias("__fs16"),
+        F.try_element_at(
+            F.filter(
+                ps,
+                lambda p: ~has_class(p["attrs"], "dFlex")
+                & ~has_class(p["attrs"], "fs16")
+                & has_class(p["attrs"], "fs13")
+                & has_class(p["attrs"], "fc_aux"),
+            ),
+            F.lit(-1),
+        ).alias("__fs13"),
     )
-    last_dflex = F.element_at(dflex, -1)
     company_link = F.get(
-        F.filter(elements(last_dflex["inner"], "a"), lambda a: has_class(a["attrs"], "t_ellipsis") | has_class(a["attrs"], "fc_base")),
+        F.filter(
+            elements(F.col("__dflex.inner"), "a"), lambda a: has_class(a["attrs"], "t_ellipsis") | has_class(a["attrs"], "fc_base")
+        ),
         0,
     )
-    last_fs16 = F.element_at(fs16, -1)
-    span = F.get(F.filter(elements(last_fs16["inner"], "span"), lambda s: has_class(s["attrs"], "mr10")), 0)
-    salary_pat = r"(?is)<(\w+)\b[^>]*\bclass\s*=\s*[\"'][^\"']*(?:salary|salario|tag)[^\"']*[\"'][^>]*>(.*?)</\1\s*>"
-    salary_inner = F.regexp_extract(inner, salary_pat, 2)
-    has_salary = inner.rlike(salary_pat)
-    out = cards.where(h2.isNotNull()).select(
+    span = F.get(F.filter(elements(F.col("__fs16.inner"), "span"), lambda s: has_class(s["attrs"], "mr10")), 0)
+    link = F.col("__link")
+    return parts.select(
         "payload_id",
         F.col("card_pos").cast("int").alias("card_pos"),
-        F.when(link.isNotNull(), markup_text(link["inner"])).otherwise(markup_text(h2["inner"])).alias("title"),
+        F.when(link.isNotNull(), markup_text(link["inner"])).otherwise(markup_text(F.col("__h2.inner"))).alias("title"),
         F.coalesce(decode_entities(attr(link["attrs"], "href")), F.lit("")).alias("link"),
-        F.when(F.size(dflex) > 0, F.coalesce(markup_text(company_link["inner"]), F.lit(""))).otherwise(F.lit("")).alias("company"),
-        F.when(F.size(fs16) > 0, F.coalesce(markup_text(span["inner"]), markup_text(last_fs16["inner"]))).otherwise(F.lit("")).alias("place"),
-        F.when(F.size(fs13) > 0, markup_text(F.element_at(fs13, -1)["inner"])).otherwise(F.lit("")).alias("date_text"),
-        F.when(has_salary, markup_text(salary_inner)).otherwise(F.lit("")).alias("salary"),
+        F.when(F.col("__dflex").isNotNull(), F.coalesce(markup_text(company_link["inner"]), F.lit("")))
+        .otherwise(F.lit(""))
+        .alias("company"),
+        F.when(F.col("__fs16").isNotNull(), F.coalesce(markup_text(span["inner"]), markup_text(F.col("__fs16.inner"))))
+        .otherwise(F.lit(""))
+        .alias("place"),
+        F.when(F.col("__fs13").isNotNull(), markup_text(F.col("__fs13.inner"))).otherwise(F.lit("")).alias("date_text"),
+        F.when(F.col("__salary").isNotNull(), markup_text(F.col("__salary"))).otherwise(F.lit("")).alias("salary"),
         "career", "career_ord", "term", "term_ord", "page",
     )
-    return out
 
 
 def card_urls(cards: DataFrame, base: str = LISTING_BASE) -> DataFrame:
