@@ -161,7 +161,8 @@ def scan_json_batches(spark: SparkSession, paths, record_schema: str) -> tuple[D
     Each file is read whole (a JSON array cannot be split), its elements are
     exploded with their position as ``row_ord`` and parsed with the given
     schema. A malformed, truncated or non-array file yields no records; it is
-    returned in the second frame of rejects so the run can report it.
+    returned in the second frame of rejects so the run can report it. A
+    zero-byte file holds no text at all and appears in neither frame.
     """
     raw = spark.read.option("wholetext", True).text(paths).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("value")
