@@ -151,7 +151,15 @@ def write_raw_batch(records: DataFrame, root: str, portal: str, stamp: str) -> s
 
 
 def read_raw_batch(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Read a batch written by :func:`write_raw_batch` with an explicit schema."""
+    """Read a batch written by :func:`write_raw_batch` with an explicit schema.
+
+    A batch of no records leaves no folder behind; it reads back as an empty
+    frame of the same schema.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).json(folder)
 
 

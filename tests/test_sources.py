@@ -48,3 +48,11 @@ def test_rewriting_a_batch_replaces_only_that_batch(spark):
     write_raw_batch(again, root, "jooble", "20260101_0900")
     assert [tuple(r) for r in read_raw_batch(spark, folder, schema).collect()] == [(3, 0, "Tres")]
     assert [tuple(r) for r in read_raw_batch(spark, other_folder, schema).collect()] == [(9, 0, "Otro")]
+
+
+def test_an_empty_batch_reads_back_empty(spark):
+    root = tempfile.mkdtemp(prefix="raw-batches-")
+    schema = "record_id bigint, row_ord bigint, title string"
+    folder = write_raw_batch(spark.createDataFrame([], schema), root, "jooble", "20260101_0900")
+    back = read_raw_batch(spark, folder, schema)
+    assert back.collect() == [] and back.columns == ["record_id", "row_ord", "title"]
