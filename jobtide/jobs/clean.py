@@ -474,3 +474,24 @@ STANDARDIZED_PUBLIC_SECTOR_SQL = _standardized_sql(
 STANDARDIZED_CORESIGNAL_SQL = _standardized_sql(
     ("coresignal",), "record_id, titulo_puesto, fuente, tipo_empleo, id_fuente, descripcion_raw"
 )
+
+# The whole processing job's table: the clean rows with every column of the
+# written table (place, skills, mode and careers as in CLEAN_ROWS_SQL).
+CLEAN_TABLE_SQL = (
+    "WITH c AS (" + CLEAN_ROWS_SQL + "), u AS (" + UNION_SOURCES_SQL + r"""),
+s AS (SELECT lower(trim(skill)) AS s, ord FROM skill_catalog WHERE kind = 'soft' AND trim(skill) <> ''),
+so AS (SELECT u.record_id, string_agg(s.s, ' | ' ORDER BY s.ord) AS found FROM u JOIN c USING (record_id)
+  JOIN s ON contains(lower(u.descripcion_raw), s.s) GROUP BY u.record_id)
+SELECT c.id_unico, DATE '2026-08-01' AS fecha_extraccion, c.fecha_publicacion, c.fuente, u.titulo_puesto, u.empresa,
+  c.ubicacion_ciudad, c.provincia, c.modalidad, c.habilidades_hard, so.found AS habilidades_soft,
+  u.salario_min, u.salario_max, 'USD' AS moneda,
+  CASE WHEN regexp_matches(u.experiencia_raw, '[0-9]')
+    THEN try_cast(nullif(regexp_extract(u.experiencia_raw, '^([0-9]+)', 1), '') AS DOUBLE)
+    ELSE try_cast(nullif(regexp_extract(lower(u.descripcion_raw), '([0-9]+)""" + UNICODE_SPACE_RE2 + r"""*(?:a[ñn]os?|years?)', 1), '') AS DOUBLE)
+  END AS experiencia_min,
+  coalesce(regexp_matches(lower(u.descripcion_raw),
+    'maestr[ií]a|m[aá]ster|m\.?b\.?a\.?|phd|ph\.?\s?d\.?|doctorado|posgrado|postgrado|cuarto nivel'), false) AS requiere_maestria,
+  u.descripcion_raw, u.url_oferta, u.carrera_origen, c.carreras_afines, u.termino_busqueda, u.lat, u.lng, u.tipo_empleo,
+  u.id_fuente, u.archivo_origen
+FROM c JOIN u USING (record_id) LEFT JOIN so USING (record_id)"""
+)
