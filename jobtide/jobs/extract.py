@@ -184,3 +184,32 @@ def term_yield(spark: SparkSession, base: str) -> DataFrame:
 def cap_per_group(spark: SparkSession, base: str) -> DataFrame:
     """The first 50 coresignal hits per searched term."""
     return J.cap_per_term(_payloads(spark, base), 50)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent statements of what the coresignal jobs return, over views named
+# like the input tables, used by the tests to cross-check the Spark plans.
+
+from jobtide.jobs.enrich import PORTAL_CASE_SQL  # noqa: E402
+
+_CORESIGNAL_HITS_SQL = """SELECT payload_id, term, page, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos
+FROM (SELECT payload_id, term, page, json_transform(body, '["VARCHAR"]') AS ids FROM payloads
+  WHERE source = 'coresignal' AND kind = 'listing' AND json_valid(body) AND json_type(body) = 'ARRAY')"""
+
+CAPPED_HITS_SQL = (
+    "WITH h AS (" + _CORESIGNAL_HITS_SQL + """)
+SELECT term, CAST(row_number() OVER (PARTITION BY term ORDER BY page, payload_id, pos) AS INTEGER) AS rank, id, payload_id
+FROM h WHERE id IS NOT NULL QUALIFY rank <= 50"""
+)
+
+UNSEEN_IDS_SQL = (
+    "WITH h AS (SELECT DISTINCT id FROM (" + _CORESIGNAL_HITS_SQL + """) WHERE id IS NOT NULL),
+seen AS (SELECT DISTINCT id FROM raw_postings WHERE id IS NOT NULL AND """ + PORTAL_CASE_SQL.format(c="batch_file")
+    + """ = 'coresignal'),
+d AS (SELECT payload_id, parent_key, body FROM payloads
+  WHERE source = 'coresignal' AND kind = 'detail' AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND len(json_keys(body)) > 0
+  QUALIFY row_number() OVER (PARTITION BY parent_key ORDER BY payload_id) = 1)
+SELECT h.id, d.payload_id, d.body ->> 'title' AS title FROM h JOIN d ON d.parent_key = h.id
+WHERE NOT EXISTS (SELECT 1 FROM seen s WHERE s.id = h.id)"""
+)
