@@ -201,3 +201,38 @@ def test_quarantine_reasons(payloads, rows):
     want = {p.payload_id: judge(p) for p in rows}
     got = {r.payload_id: r.reason for r in J.classify_payloads(payloads).collect()}
     assert got == want
+
+
+def test_term_yield(payloads, rows):
+    recs = []
+    for p in rows:
+        if p.kind != "listing" or p.source not in ("linkedin", "multitrabajos", "jooble"):
+            continue
+        body = _load(p.body)
+        if p.source == "linkedin":
+            items = body if isinstance(body, list) else None
+        else:
+            field = "content" if p.source == "multitrabajos" else "jobs"
+            items = body.get(field) if isinstance(body, dict) and isinstance(body.get(field), list) else None
+        for pos, r in enumerate(items or []):
+            if p.source == "linkedin":
+                rid = _text(r.get("id"))
+                key = rid if rid not in (None, "") else r.get("url")
+            elif p.source == "multitrabajos":
+                key = _text(r.get("id"))
+            else:
+                rid = _text(r.get("uid")) if r.get("uid") is not None else _text(r.get("id"))
+                key = rid if rid not in (None, "") else r.get("url")
+            recs.append((p.source, key, p.career, p.term, _order(p, pos)))
+    want = {}
+    first = {}
+    for portal, key, career, term, order in recs:
+        cell = want.setdefault((portal, career, term), [0, 0])
+        cell[0] += 1
+        if key not in (None, ""):
+            if (portal, key) not in first or order < first[(portal, key)][0]:
+                first[(portal, key)] = (order, (portal, career, term))
+    for _, cell in first.values():
+        want[cell][1] += 1
+    got = {(r.portal, r.career, r.term): [r.n_returned, r.n_new] for r in J.term_yield(payloads).collect()}
+    assert got == want
