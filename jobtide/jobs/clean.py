@@ -133,7 +133,7 @@ def build_clean_postings(spark: SparkSession, base: str, out_dir: str | None = N
     stored = C.write_clean_table(clean_table(spark, base), f"{out}/parquet", f"{out}/csv")
     for name, frame in (
         ("ingest totals", ingest_report(spark, base)),
-        ("dedup funnel", C.dedup_funnel(_keyed(spark, base))),
+        ("dedup funnel", C.funnel_of_run(_keyed(spark, base), stored)),
         ("source coverage", R.source_coverage(stored)),
     ):
         log.info("%s: %s", name, [r.asDict() for r in frame.collect()])

@@ -160,6 +160,22 @@ def dedup_funnel(keyed: DataFrame, opts: CleanOptions = CleanOptions()) -> DataF
     )
 
 
+def funnel_of_run(keyed: DataFrame, final_rows: DataFrame) -> DataFrame:
+    """The dedup funnel of a finished run, from counts alone.
+
+    The exact level keeps one row per content id, so its survivors number the
+    distinct ids; the final survivors are the rows of the written table. This
+    needs one aggregate over the unified rows' keys and one count of the
+    stored table, rather than a second run of both dedup levels.
+    """
+    a = keyed.agg(F.count("*").alias("n_in"), F.count_distinct("id_unico").alias("n_exact")).first()
+    n_final = final_rows.count()
+    return keyed.sparkSession.createDataFrame(
+        [(a.n_in, a.n_exact, n_final, a.n_in - a.n_exact, a.n_exact - n_final)],
+        "n_in bigint, n_exact bigint, n_final bigint, removed_exact bigint, removed_cross bigint",
+    )
+
+
 def write_clean_table(clean: DataFrame, parquet_dir: str, csv_dir: str) -> DataFrame:
     """Overwrite the clean table as Parquet, export it as CSV, and return the table read back.
 

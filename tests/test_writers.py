@@ -67,3 +67,10 @@ def test_salary_quantiles_lie_within_rank_tolerance(spark, base):
             ranks = [i + 1 for i, x in enumerate(vs) if x == v]
             assert ranks, f"{career}: {v} is not a salary of the career"
             assert min(abs(k - target) for k in ranks) <= tol, (career, q, v)
+
+
+def test_run_funnel_from_counts_equals_dedup_funnel(spark, base):
+    from jobtide.plans import clean_postings as C
+
+    counted = C.funnel_of_run(CJ._keyed(spark, base), CJ.clean_table(spark, base)).collect()
+    assert counted == CJ.dedup_funnel(spark, base).collect()
