@@ -7,6 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.jobs.enrich import MATCH_KEYS_SQL, NORMALIZED_DATES_SQL, POSTING_IDS_SQL, careers_sql, places_sql
+from jobtide.jobs.enrich import UNICODE_SPACE_RE2
+from jobtide.jobs.ingest import NEWEST_FILES_BY_MTIME_SQL
 from jobtide.operators import reports as R
 from jobtide.operators.dedup import with_match_key
 from jobtide.operators.geo import build_gazetteer
@@ -234,9 +237,6 @@ def stream_first_seen_postings(spark: SparkSession, base: str) -> DataFrame:
 # Independent statements of what the dedup and career reports return, over views
 # named like the input tables, used by the tests to cross-check the Spark plans.
 
-from jobtide.jobs.enrich import MATCH_KEYS_SQL, NORMALIZED_DATES_SQL, POSTING_IDS_SQL, careers_sql, places_sql  # noqa: E402
-from jobtide.jobs.enrich import UNICODE_SPACE_RE2  # noqa: E402
-from jobtide.jobs.ingest import NEWEST_FILES_BY_MTIME_SQL  # noqa: E402
 
 
 KEYED_UNION_SQL = (

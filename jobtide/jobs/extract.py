@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.jobs.enrich import PORTAL_CASE_SQL
 from jobtide.operators import extract_html as H
 from jobtide.operators import extract_json as J
 from jobtide.plans.sequence import global_sequence
@@ -190,7 +191,6 @@ def cap_per_group(spark: SparkSession, base: str) -> DataFrame:
 # Independent statements of what the coresignal jobs return, over views named
 # like the input tables, used by the tests to cross-check the Spark plans.
 
-from jobtide.jobs.enrich import PORTAL_CASE_SQL  # noqa: E402
 
 _CORESIGNAL_HITS_SQL = """SELECT payload_id, term, page, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos
 FROM (SELECT payload_id, term, page, json_transform(body, '["VARCHAR"]') AS ids FROM payloads

@@ -130,7 +130,8 @@ def parse_multitrabajos(payloads: DataFrame, posting_url: str = MULTITRABAJOS_PO
     r = responses(payloads, "multitrabajos").where(is_json_object(F.col("body")))
     parsed = r.withColumn("b", F.from_json("body", MULTITRABAJOS_BODY))
     rows = explode_array(parsed.drop("body"), F.col("b.content")).drop("b")
-    x = lambda n: F.col("r." + n)
+    def x(n):
+        return F.col("r." + n)
     return rows.select(
         *[c for c in rows.columns if c != "r"],
         x("id").alias("id"),
@@ -174,7 +175,8 @@ def parse_jooble(payloads: DataFrame) -> DataFrame:
     r = responses(payloads, "jooble").where(is_json_object(F.col("body")))
     parsed = r.withColumn("b", F.from_json("body", JOOBLE_BODY))
     rows = explode_array(parsed.drop("body"), F.col("b.jobs")).drop("b")
-    x = lambda n: F.col("r." + n)
+    def x(n):
+        return F.col("r." + n)
     return rows.select(
         *[c for c in rows.columns if c != "r"],
         F.coalesce(x("uid"), x("id")).alias("id"),
@@ -256,8 +258,10 @@ def parse_scraper_rows(payloads: DataFrame, source: str) -> DataFrame:
     """Stored scraper rows of a feed, normalised: placeholders blanked, NaN to null, places split."""
     r = responses(payloads, source).where(is_json_array(F.col("body")))
     rows = explode_array(r, F.from_json("body", f"array<struct<{_ddl_to_struct(SCRAPER_ROW)}>>"))
-    x = lambda n: blank_placeholder(F.col("r." + n))
-    num = lambda n: F.when(~F.isnan(F.col("r." + n)), F.col("r." + n))
+    def x(n):
+        return blank_placeholder(F.col("r." + n))
+    def num(n):
+        return F.when(~F.isnan(F.col("r." + n)), F.col("r." + n))
     loc = split_location(F.col("r.location"), F.col("r.city"), F.col("r.state"), F.col("r.country"))
     emp = F.col("r.company_num_employees")
     return rows.select(
@@ -354,7 +358,8 @@ def extract_coresignal(payloads: DataFrame) -> DataFrame:
     hits = first_seen(coresignal_hits(payloads), F.col("id"))
     details = coresignal_details(payloads)
     j = hits.join(details.withColumnRenamed("payload_id", "detail_payload_id"), hits["id"] == details["parent_key"])
-    d = lambda n: F.col("d." + n)
+    def d(n):
+        return F.col("d." + n)
     return j.select(
         F.col("id"),
         d("title").alias("title"),

@@ -37,7 +37,8 @@ def merge_month(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     i = incoming.alias("i")
     j = s.join(i, F.col("s.match_key") == F.col("i.match_key"), "full_outer")
     take_new = F.col("s.match_key").isNull() | (F.col("i.match_key").isNotNull() & (F.col("i.prio") < F.col("s.prio")))
-    pick = lambda c: F.when(take_new, F.col("i." + c)).otherwise(F.col("s." + c)).alias(c)
+    def pick(c):
+        return F.when(take_new, F.col("i." + c)).otherwise(F.col("s." + c)).alias(c)
     return j.select(*[pick(c) for c in ("match_key", "record_id", "fuente", "stored_month", "prio")])
 
 

@@ -21,7 +21,8 @@ def rows(payloads):
 
 
 def _order(p, pos):
-    key = lambda v: (v is not None, v if v is not None else 0)
+    def key(v):
+        return (v is not None, v if v is not None else 0)
     return (key(p.career_ord), key(p.term_ord), key(p.page), p.payload_id, pos)
 
 
