@@ -1,21 +1,41 @@
 """Incremental ingest: emit each portal posting once, at its first arrival.
 
-Raw records are read as a file stream. Every micro-batch is reduced to the
-first record per posting key (by ``fetched_at``, then ``record_id``), keys
-already in the target table are removed with an anti join, and the new keys
-are appended. Because the target itself is the memory of seen keys, a batch
-replayed after a restart from the checkpoint appends nothing twice.
+Raw records are read as a file stream. The memory of keys already emitted is a
+keyed state store (``applyInPandasWithState`` grouped by portal and posting
+key), so a micro-batch looks up only the keys it carries, whatever the size of
+the table written so far. Before the state operator's shuffle, every Arrow
+batch of every input partition is cut down to its first row per key (a
+map-side reduction done by hand, since a streaming plan has no partial
+aggregate here), so a key holding a third of all rows reaches the shuffle as a
+few rows per partition. The state is committed with the checkpoint and the
+Parquet file sink records committed files in its own log: a micro-batch
+replayed after a restart emits no key twice.
+
+The state store provider is the one the session names; when the session names
+none, RocksDB is chosen, which keeps the seen keys on executor disk rather than
+in executor memory. The number of state partitions is fixed by the first run
+of a checkpoint (``spark.sql.shuffle.partitions`` at that time), so size it for
+the expected number of distinct keys before the first run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from jobtide.operators.dedup import keep_first
 from jobtide.sources.batches import portal_of
 
 RESULT_SCHEMA = "portal string, posting_key string, record_id bigint, fetched_at timestamp"
+STATE_SCHEMA = "record_id bigint"
+KEY = ["portal", "posting_key"]
+ORDER = ["fetched_at", "record_id"]
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def posting_key(portal: Column, id_: Column, url: Column) -> Column:
@@ -28,22 +48,61 @@ def posting_key(portal: Column, id_: Column, url: Column) -> Column:
     return F.when(portal.isNotNull(), F.coalesce(idt, urlt))
 
 
-def first_arrivals(batch: DataFrame) -> DataFrame:
-    """The first record per posting key within one batch of raw records."""
-    keyed = batch.select(
+def keyed_records(records: DataFrame) -> DataFrame:
+    """Portal, posting key, record id and fetch time of every record that has a key."""
+    keyed = records.select(
         portal_of(F.col("batch_file")).alias("portal"),
         "id",
         "url",
         "record_id",
         F.col("fetched_at").cast("timestamp").alias("fetched_at"),
     ).withColumn("posting_key", posting_key(F.col("portal"), F.col("id"), F.col("url")))
-    keyed = keyed.where(F.col("posting_key").isNotNull())
-    first = keep_first(
-        keyed.select("portal", "posting_key", "fetched_at", "record_id"),
-        ["portal", "posting_key"],
-        [F.col("fetched_at"), F.col("record_id")],
+    return keyed.where(F.col("posting_key").isNotNull()).select(*KEY, "record_id", "fetched_at")
+
+
+def first_arrivals(batch: DataFrame) -> DataFrame:
+    """The first record per posting key (by ``fetched_at``, then ``record_id``) of a static table."""
+    first = keep_first(keyed_records(batch), KEY, [F.col(c) for c in ORDER])
+    return first.select(*KEY, "record_id", "fetched_at")
+
+
+def _first_per_key(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows of ``pdf`` that come first for their key, ascending with nulls first, as Spark orders."""
+    ordered = pdf.sort_values(ORDER, na_position="first", kind="mergesort")
+    return ordered.drop_duplicates(KEY, keep="first")
+
+
+def _reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        yield _first_per_key(pdf)[[*KEY, "record_id", "fetched_at"]]
+
+
+def _emit_if_new(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Emit the key's first row of this micro-batch unless an earlier micro-batch emitted the key."""
+    if state.exists:
+        for _ in frames:
+            pass
+        return
+    best = None
+    for pdf in frames:
+        best = _first_per_key(pdf if best is None else pd.concat([best, pdf], ignore_index=True))
+    if best is None or best.empty:
+        return
+    state.update((int(best["record_id"].iloc[0]) if pd.notna(best["record_id"].iloc[0]) else None,))
+    yield best[[*KEY, "record_id", "fetched_at"]]
+
+
+def first_seen_stream(records: DataFrame) -> DataFrame:
+    """Streaming plan: first arrival per key across all micro-batches, as an append-only stream."""
+    keyed = keyed_records(records)
+    reduced = keyed.mapInPandas(_reduce_batches, RESULT_SCHEMA)
+    return reduced.groupBy(*KEY).applyInPandasWithState(
+        _emit_if_new,
+        outputStructType=RESULT_SCHEMA,
+        stateStructType=STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
     )
-    return first.select("portal", "posting_key", "record_id", "fetched_at")
 
 
 def _target_frame(spark: SparkSession, target: str) -> DataFrame | None:
@@ -53,14 +112,9 @@ def _target_frame(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def append_new_keys(batch: DataFrame, target: str) -> None:
-    """Append the batch's first arrivals whose key the target does not hold yet."""
-    spark = batch.sparkSession
-    new = first_arrivals(batch)
-    seen = _target_frame(spark, target)
-    if seen is not None:
-        new = new.join(seen.select("portal", "posting_key"), ["portal", "posting_key"], "left_anti")
-    new.select("portal", "posting_key", "record_id", "fetched_at").write.mode("append").parquet(target)
+def _ensure_state_provider(spark: SparkSession) -> None:
+    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
 def run_first_seen_stream(
@@ -75,8 +129,10 @@ def run_first_seen_stream(
     """Process every file under ``source_dir`` now available, then return the target table.
 
     Files are taken in arrival order, ``files_per_trigger`` per micro-batch;
-    the query stops once the backlog is done (``availableNow``).
+    the query stops once the backlog is done (``availableNow``). New keys are
+    appended to the Parquet table at ``target``.
     """
+    _ensure_state_provider(spark)
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
@@ -84,7 +140,10 @@ def run_first_seen_stream(
         .parquet(source_dir)
     )
     q = (
-        stream.writeStream.foreachBatch(lambda df, _id: append_new_keys(df, target))
+        first_seen_stream(stream)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", target)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
