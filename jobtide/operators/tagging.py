@@ -4,21 +4,29 @@ The skill catalog and the career taxonomy are fixed dictionaries. They are
 collected once (with a checked upper bound) and compiled into native column
 expressions, so tagging is a narrow projection with no join or shuffle. Each
 regular expression is guarded by a plain substring test, so the regex engine
-only runs on texts that can match.
+only runs on texts that can match. A skill catalog too large to inline is
+matched instead by an Aho-Corasick automaton in an Arrow-batched pandas UDF,
+whose cost per text grows with the text's length, not with the catalog's size.
 """
 
 from __future__ import annotations
 
+import hashlib
 import unicodedata
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import sql_literal
 
-# Dictionaries larger than this are refused rather than compiled into one huge expression.
+# Career taxonomies larger than this are refused rather than compiled into one huge expression.
 MAX_DICTIONARY_ENTRIES = 20_000
+# Skill catalogs up to this size are compiled into the plan; larger ones use the automaton UDF.
+MAX_INLINE_SKILLS = 5_000
+# Upper bound on a skill catalog: it is collected on the driver and shipped with every task.
+MAX_SKILL_CATALOG = 1_000_000
 WORD_CHAR = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
 
 
@@ -44,24 +52,28 @@ def catalog_dimensions(skills: DataFrame, terms: DataFrame) -> DataFrame:
     return s.unionByName(t).where(F.col("value") != "")
 
 
-def _bounded_collect(df: DataFrame, what: str):
-    rows = df.limit(MAX_DICTIONARY_ENTRIES + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ENTRIES:
-        raise ValueError(f"{what} has more than {MAX_DICTIONARY_ENTRIES} entries; split it before tagging")
+def _bounded_collect(df: DataFrame, what: str, limit: int = MAX_DICTIONARY_ENTRIES):
+    rows = df.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"{what} has more than {limit} entries; split it before tagging")
     return rows
 
 
 def skill_list(skills: DataFrame, kind: str) -> list[str]:
     """The catalog skills of one kind, lower-cased and trimmed, in catalog order."""
     rows = _bounded_collect(
-        skills.where(F.col("kind") == kind).select(F.lower(F.trim("skill")).alias("s"), "ord"), "skill catalog"
+        skills.where(F.col("kind") == kind).select(F.lower(F.trim("skill")).alias("s"), "ord"),
+        "skill catalog",
+        MAX_SKILL_CATALOG,
     )
     return [r.s for r in sorted(rows, key=lambda r: r.ord) if r.s]
 
 
 def skill_lists(skills: DataFrame) -> dict[str, list[str]]:
     """All catalog skills by kind, lower-cased and trimmed, in catalog order (one small collect)."""
-    rows = _bounded_collect(skills.select("kind", F.lower(F.trim("skill")).alias("s"), "ord"), "skill catalog")
+    rows = _bounded_collect(
+        skills.select("kind", F.lower(F.trim("skill")).alias("s"), "ord"), "skill catalog", MAX_SKILL_CATALOG
+    )
     out: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.kind, r.ord)):
         if r.s:
@@ -88,10 +100,13 @@ def tag_skills(text_col: str, skills: list[str], whole_word: bool = False) -> Co
 
     By default a skill counts when it is a plain substring, so ``r`` matches
     almost any text; ``whole_word`` requires word boundaries instead. The
-    test is emitted as SQL text and parsed once.
+    test is emitted as SQL text and parsed once; catalogs above
+    ``MAX_INLINE_SKILLS`` are matched by :func:`tag_skills_automaton`.
     """
     if not skills:
         return F.lit(None).cast("string")
+    if len(skills) > MAX_INLINE_SKILLS:
+        return tag_skills_automaton(F.col(text_col), skills, whole_word)
     ref = f"`{text_col}`"
     arms = []
     for sk in skills:
@@ -102,6 +117,63 @@ def tag_skills(text_col: str, skills: list[str], whole_word: bool = False) -> Co
     return F.expr(f"nullif(array_join(array({', '.join(arms)}), ' | '), '')")
 
 
+def _bounded_like_regex(text: str, start: int, end: int, term: str) -> bool:
+    """Whether ``text[start:end]`` (equal to ``term``) has word boundaries at both ends."""
+    before = start > 0 and is_word_char(text[start - 1])
+    after = end < len(text) and is_word_char(text[end])
+    return before != is_word_char(term[0]) and after != is_word_char(term[-1])
+
+
+def find_skills(text: str | None, automaton, skills: list[str], whole_word: bool) -> str | None:
+    """Catalog skills occurring in ``text`` in catalog order, joined by ``' | '``; null when none."""
+    if text is None:
+        return None
+    hits: set[int] = set()
+    for end, (term, positions) in automaton.iter(text):
+        if whole_word and not _bounded_like_regex(text, end + 1 - len(term), end + 1, term):
+            continue
+        hits.update(positions)
+    return " | ".join(skills[i] for i in sorted(hits)) or None
+
+
+_AUTOMATA: dict[str, object] = {}
+
+
+def skill_automaton(skills: list[str]):
+    """An Aho-Corasick automaton over the distinct skills, each mapped to its catalog positions."""
+    import ahocorasick
+
+    positions: dict[str, list[int]] = {}
+    for i, sk in enumerate(skills):
+        positions.setdefault(sk, []).append(i)
+    automaton = ahocorasick.Automaton()
+    for sk, pos in positions.items():
+        automaton.add_word(sk, (sk, tuple(pos)))
+    automaton.make_automaton()
+    return automaton
+
+
+def tag_skills_automaton(text: Column, skills: list[str], whole_word: bool = False) -> Column:
+    """Same result as :func:`tag_skills` for any catalog size, by one automaton pass per text.
+
+    The automaton is built once per Python worker process (cached by a digest
+    of the catalog) and reused by every Arrow batch of every task that worker runs.
+    """
+    catalog = list(skills)
+    digest = hashlib.sha256("\u0000".join(catalog).encode()).hexdigest()
+
+    def tag(texts: pd.Series) -> pd.Series:
+        automaton = _AUTOMATA.get(digest)
+        if automaton is None:
+            automaton = _AUTOMATA[digest] = skill_automaton(catalog)
+        return pd.Series(
+            [find_skills(t if isinstance(t, str) else None, automaton, catalog, whole_word) for t in texts],
+            dtype=object,
+        )
+
+    return F.pandas_udf(tag, "string")(text)
+
+
 def hard_skills(supplied: Column, text_col: str, skills: list[str], whole_word: bool = False) -> Column:
     """Supplied skills (already joined) when not empty, else the catalog hard skills found in the text."""
     return F.when(supplied.isNotNull() & (supplied != ""), supplied).otherwise(tag_skills(text_col, skills, whole_word))

@@ -71,3 +71,30 @@ def test_soft_skills_match_brute_force(spark, data_root):
         want[r.record_id] = " | ".join(hits) if hits else None
     got = {r.record_id: r.habilidades_soft for r in E.tag_soft_skills(spark, base).collect()}
     assert got == want
+
+
+def test_automaton_tagging_equals_inline_tagging(spark, data_root):
+    """The large-catalog path gives the inline path's result, in both matching modes."""
+    from pyspark.sql import functions as F
+
+    from jobtide.operators import tagging as TG
+
+    for folder in ("sf0.01", "odd"):
+        base = os.path.join(data_root, folder)
+        raw = read_table(spark, base, "raw_postings")
+        catalog = read_table(spark, base, "skill_catalog")
+        texts = raw.select(
+            "record_id",
+            F.lower(F.coalesce("description_snippet", "ai_requirements_summary", "title")).alias("t"),
+        )
+        for kind, skills in TG.skill_lists(catalog).items():
+            # Repeating the catalog checks that repeated entries are reported once per position.
+            for cat in (skills, skills + skills[:3]):
+                for whole in (False, True):
+                    both = texts.select(
+                        "record_id",
+                        TG.tag_skills("t", cat, whole).alias("inline"),
+                        TG.tag_skills_automaton(F.col("t"), cat, whole).alias("auto"),
+                    )
+                    diff = both.where(~F.col("inline").eqNullSafe(F.col("auto"))).limit(5).collect()
+                    assert diff == [], (folder, kind, whole, diff)
