@@ -209,6 +209,12 @@ def salary_quantiles_by_career(spark: SparkSession, base: str) -> DataFrame:
     return R.salary_quantiles_by_career(clean_table(spark, base))
 
 
+def salary_by_period(spark: SparkSession, base: str) -> DataFrame:
+    """Salary quantiles per searched career and pay period over each portal's newest batch."""
+    cols = ["carrera_origen", "salary", "salary_interval", "salary_min", "ai_salary_min_value"]
+    return R.salary_quantiles_by_period(R.record_salaries(_latest(spark, base).select(*cols)))
+
+
 def heatmap_cells(spark: SparkSession, base: str) -> DataFrame:
     """Clean postings per 0.1-degree grid cell."""
     return R.heatmap_cells(clean_table(spark, base))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from jobtide.functions.parse import salary_range
 from jobtide.functions.text import WS
 from jobtide.operators.dedup import SOURCE_PRIORITY, priority_position
 
@@ -175,6 +176,44 @@ def salary_quantiles_by_career(clean: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
+# Scraper pay-interval labels and the period names used for free-text salaries.
+INTERVAL_PERIODS = {"yearly": "year", "monthly": "month", "weekly": "week", "daily": "day", "hourly": "hour"}
+
+
+def record_salaries(records: DataFrame) -> DataFrame:
+    """Searched career, pay period and minimum salary of every raw record that states a salary.
+
+    The amount is the scraper's numeric minimum, else the AI-extracted
+    minimum, else the first amount of the free-text salary. The period is the
+    scraper's pay interval, else the period words of the free-text salary,
+    else ``unspecified``, so no salary is dropped for lack of a period.
+    """
+    def number(c):
+        return F.when(~F.isnan(F.col(c)), F.col(c))
+
+    text = salary_range(F.col("salary"))
+    interval = F.lower(F.trim("salary_interval"))
+    mapped = F.element_at(F.create_map(*[F.lit(x) for kv in INTERVAL_PERIODS.items() for x in kv]), interval)
+    return records.select(
+        F.col("carrera_origen").alias("career"),
+        F.coalesce(mapped, text["period"], F.lit("unspecified")).alias("period"),
+        F.coalesce(number("salary_min"), number("ai_salary_min_value"), text["sal_min"]).alias("salary"),
+    ).where(F.col("salary").isNotNull() & ~F.isnan("salary") & (F.col("salary") > 0))
+
+
+def salary_quantiles_by_period(salaries: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Count, approximate median and 90th percentile of salaries per career and pay period.
+
+    Monthly, yearly and hourly amounts are never pooled. The quantiles are
+    mergeable ``percentile_approx`` sketches, combined across partitions.
+    """
+    return salaries.groupBy("career", "period").agg(
+        F.count("*").cast("long").alias("n"),
+        F.percentile_approx("salary", 0.5, accuracy).cast("double").alias("p50"),
+        F.percentile_approx("salary", 0.9, accuracy).cast("double").alias("p90"),
+    )
+
+
 def heatmap_cells(clean: DataFrame, cell: float = 0.1) -> DataFrame:
     """Postings per grid cell of ``cell`` degrees; the cell id is the floor of the coordinate over ``cell``."""
     lat, lng = F.col("lat"), F.col("lng")

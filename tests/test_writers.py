@@ -74,3 +74,34 @@ def test_run_funnel_from_counts_equals_dedup_funnel(spark, base):
 
     counted = C.funnel_of_run(CJ._keyed(spark, base), CJ.clean_table(spark, base)).collect()
     assert counted == CJ.dedup_funnel(spark, base).collect()
+
+
+def test_salary_by_period_counts_exact_and_quantiles_within_rank_tolerance(spark, base):
+    from jobtide.jobs import enrich as EJ
+
+    periods = {"yearly": "year", "monthly": "month", "weekly": "week", "daily": "day", "hourly": "hour"}
+    parsed = {r.record_id: r for r in EJ.parse_salary_text(spark, base).collect()}
+    values = {}
+    for r in CJ._latest(spark, base).collect():
+        text = parsed.get(r.record_id)
+        amount = None
+        for v in (r.salary_min, r.ai_salary_min_value, text.sal_min if text else None):
+            if v is not None and not math.isnan(v):
+                amount = v
+                break
+        if amount is None or amount <= 0:
+            continue
+        interval = (r.salary_interval or "").strip().lower()
+        period = periods.get(interval) or (text.period if text else None) or "unspecified"
+        values.setdefault((r.carrera_origen, period), []).append(amount)
+    got = {(r.career, r.period): r for r in CJ.salary_by_period(spark, base).collect()}
+    assert set(got) == set(values)
+    for key, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        tol = max(1, math.ceil(0.01 * n))
+        assert got[key].n == n
+        for q, v in ((0.5, got[key].p50), (0.9, got[key].p90)):
+            ranks = [i + 1 for i, x in enumerate(vs) if x == v]
+            assert ranks, (key, v)
+            assert min(abs(k - math.ceil(q * n)) for k in ranks) <= tol, (key, q, v)
