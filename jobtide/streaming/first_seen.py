@@ -78,18 +78,24 @@ def _reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _emit_if_new(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the key's first row of this micro-batch unless an earlier micro-batch emitted the key."""
+    """Emit the key's first row of this micro-batch unless an earlier micro-batch emitted the key.
+
+    After the per-batch reduction a key brings at most one row per Arrow
+    batch of each input partition, so the frames are few and small; most keys
+    bring a single row, which needs no sort.
+    """
     if state.exists:
         for _ in frames:
             pass
         return
-    best = None
-    for pdf in frames:
-        best = _first_per_key(pdf if best is None else pd.concat([best, pdf], ignore_index=True))
-    if best is None or best.empty:
+    parts = [f for f in frames if len(f)]
+    if not parts:
         return
-    state.update((int(best["record_id"].iloc[0]) if pd.notna(best["record_id"].iloc[0]) else None,))
-    yield best[[*KEY, "record_id", "fetched_at"]]
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    first = rows if len(rows) == 1 else _first_per_key(rows)
+    rid = first["record_id"].iloc[0]
+    state.update((int(rid) if pd.notna(rid) else None,))
+    yield first[[*KEY, "record_id", "fetched_at"]]
 
 
 def first_seen_stream(records: DataFrame) -> DataFrame:
