@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from jobtide.functions.parse import salary_range
 from jobtide.functions.text import WS
 from jobtide.operators.dedup import SOURCE_PRIORITY, priority_position
+from jobtide.sources.tables import checkpoint_root
 
 CAREER_SEPARATOR = WS + r"*\|" + WS + r"*"
 
@@ -25,15 +26,29 @@ def whole_percent(part: Column, total: Column, digits: int = 0) -> Column:
     return F.when(total > 0, F.bround(exact, digits))
 
 
-def dense_rank_desc(df: DataFrame, col: str, out: str = "rank") -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Used on grouped results that feed more than one branch of a plan, so the
+    work that produced them runs once, and a lost executor recomputes nothing
+    upstream of the checkpoint.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def dense_rank_desc(df: DataFrame, col: str, out: str = "rank", materialized: bool = False) -> DataFrame:
     """Dense rank of ``col`` descending over the whole frame.
 
     Only the distinct values of ``col`` are ranked (few, for counts) and the
-    ranks are joined back, so no task ever holds all rows.
+    ranks are joined back, so no task ever holds all rows. ``df`` is
+    materialized first (unless ``materialized`` says it already is), so the
+    plan behind it is not run again for the second side of the join.
     """
-    values = df.select(col).distinct()
+    fixed = df if materialized else materialize(df)
+    values = fixed.select(col).distinct()
     ranked = values.select(col, F.dense_rank().over(Window.orderBy(F.desc(col))).cast("int").alias(out))
-    return df.join(ranked, col)
+    return fixed.join(ranked, col)
 
 
 def career_list(careers: Column) -> Column:
@@ -114,9 +129,9 @@ def order_by_source_priority(clean: DataFrame, levels=SOURCE_PRIORITY) -> DataFr
 
 def demand_by_city(clean: DataFrame) -> DataFrame:
     """Postings per (province, city), their share of all postings and a dense rank by demand."""
-    counts = clean.groupBy("provincia", "ubicacion_ciudad").agg(F.count("*").alias("n"))
-    total = clean.select(F.count("*")).scalar()
-    ranked = dense_rank_desc(counts, "n")
+    counts = materialize(clean.groupBy("provincia", "ubicacion_ciudad").agg(F.count("*").alias("n")))
+    total = counts.select(F.coalesce(F.sum("n"), F.lit(0))).scalar()
+    ranked = dense_rank_desc(counts, "n", materialized=True)
     return ranked.select(
         "provincia",
         "ubicacion_ciudad",
@@ -139,15 +154,19 @@ def demand_by_skill(clean: DataFrame) -> DataFrame:
 
 
 def demand_by_career_province(clean: DataFrame) -> DataFrame:
-    """Postings per related career and province, with the share of the career's postings."""
+    """Postings per related career and province, with the share of the career's postings.
+
+    The career total is a window sum over the career's (career, province)
+    cells, at most one per province, so the postings are read once.
+    """
     pc = posting_careers(clean, "provincia")
     cells = pc.groupBy("career", "provincia").agg(F.count("*").alias("n"))
-    per_career = pc.groupBy("career").agg(F.count("*").alias("career_n"))
-    return cells.join(per_career, "career").select(
+    career_n = F.sum("n").over(Window.partitionBy("career"))
+    return cells.select(
         "career",
         "provincia",
         F.col("n").cast("long"),
-        (F.col("n") * 100.0 / F.col("career_n")).cast("double").alias("pct_of_career"),
+        (F.col("n") * 100.0 / career_n).cast("double").alias("pct_of_career"),
     )
 
 
