@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from jobtide.functions.parse import salary_range
 from jobtide.functions.text import WS
 from jobtide.operators.dedup import SOURCE_PRIORITY, priority_position
-from jobtide.sources.tables import checkpoint_root
+from jobtide.sources.tables import scratch_path
 
 CAREER_SEPARATOR = WS + r"*\|" + WS + r"*"
 
@@ -27,14 +27,15 @@ def whole_percent(part: Column, total: Column, digits: int = 0) -> Column:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
+    """``df`` computed once, written as Parquet under the shared checkpoint folder, and read back.
 
     Used on grouped results that feed more than one branch of a plan, so the
     work that produced them runs once, and a lost executor recomputes nothing
-    upstream of the checkpoint.
+    upstream of the written table.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, "grouped")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def dense_rank_desc(df: DataFrame, col: str, out: str = "rank", materialized: bool = False) -> DataFrame:
