@@ -27,14 +27,19 @@ SOURCE_PRIORITY = (
 )
 
 
-def keep_first(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    """One row per ``keys``: the row that is first by ``order`` (ascending, nulls first)."""
+def keep_first(df: DataFrame, keys: list[str], order: list[Column], count_as: str | None = None) -> DataFrame:
+    """One row per ``keys``: the row that is first by ``order`` (ascending, nulls first).
+
+    With ``count_as``, a last column of that name holds the number of rows of the key.
+    """
     others = [c for c in df.columns if c not in keys]
     ordered = [o.alias(f"__o{i}") for i, o in enumerate(order)]
     packed = F.struct(*ordered, *[F.col(c) for c in others])
-    return df.groupBy(*keys).agg(F.min(packed).alias("__first")).select(
-        *keys, *[F.col("__first")[c].alias(c) for c in others]
-    ).select(*df.columns)
+    aggs = [F.min(packed).alias("__first")] + ([F.count("*").alias(count_as)] if count_as else [])
+    out = df.groupBy(*keys).agg(*aggs).select(
+        *keys, *[F.col("__first")[c].alias(c) for c in others], *([count_as] if count_as else [])
+    )
+    return out.select(*df.columns, *([count_as] if count_as else []))
 
 
 def priority_position(label: Column, levels=SOURCE_PRIORITY) -> Column:
@@ -48,12 +53,31 @@ def priority_rank(label: Column, levels=SOURCE_PRIORITY) -> Column:
     return F.coalesce(priority_position(label, levels), F.lit(len(levels) + 1))
 
 
-def dedup_exact(unified: DataFrame, id_col: str = "id_unico") -> DataFrame:
-    """First row per content id, by routed portal name, file and position in the file."""
+def dedup_exact(unified: DataFrame, id_col: str = "id_unico", count_as: str | None = None) -> DataFrame:
+    """First row per content id, by routed portal name, file and position in the file.
+
+    With ``count_as``, a last column of that name holds the number of rows of the id.
+    """
     return keep_first(
         unified,
         [id_col],
         [F.col("source_key"), F.col("archivo_origen"), F.col("row_ord"), F.col("record_id")],
+        count_as,
+    )
+
+
+def cross_source_groups(survivors: DataFrame, key_col: str = "match_key", merge_empty: bool = False) -> Column:
+    """Aggregate: how many rows :func:`dedup_cross_source` would keep of ``survivors``, without running it.
+
+    Each distinct non-empty key keeps one row; a null key is one group; empty
+    keys keep every row, or one row when ``merge_empty``.
+    """
+    key = F.col(key_col)
+    empties = F.count_if(key == "")
+    return (
+        F.count_distinct(F.when(key != "", key))
+        + F.when(F.count_if(key.isNull()) > 0, 1).otherwise(0)
+        + (F.least(empties, F.lit(1)) if merge_empty else empties)
     )
 
 

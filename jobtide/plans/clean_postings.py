@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.parse import experience_years, normalize_date, posting_id, requires_postgraduate, work_mode
-from jobtide.operators.dedup import SOURCE_PRIORITY, dedup_cross_source, dedup_exact, with_match_key
+from jobtide.operators.dedup import SOURCE_PRIORITY, cross_source_groups, dedup_cross_source, dedup_exact, with_match_key
 from jobtide.operators.geo import resolve_location
 from jobtide.operators.standardize import union_sources
 from jobtide.operators.tagging import (
@@ -139,23 +139,24 @@ def clean_postings(
 
 
 def dedup_funnel(keyed: DataFrame, opts: CleanOptions = CleanOptions()) -> DataFrame:
-    """Rows in, removed and left at each dedup level, as one row computed in one aggregate."""
-    exact, final = deduplicate(keyed, opts)
-    tagged = (
-        keyed.select(F.lit(0).alias("lvl"))
-        .unionByName(exact.select(F.lit(1).alias("lvl")))
-        .unionByName(final.select(F.lit(2).alias("lvl")))
-    )
-    counts = tagged.groupBy().agg(
-        F.count_if(F.col("lvl") == 0).alias("n_in"),
-        F.count_if(F.col("lvl") == 1).alias("n_exact"),
-        F.count_if(F.col("lvl") == 2).alias("n_final"),
+    """Rows in, removed and left at each dedup level, from one pass over the unified rows.
+
+    The exact level's aggregate also counts the rows of each content id, so
+    their sum is the number of rows in; the final level is counted as the
+    number of cross-portal groups among the exact survivors, which is what
+    the cross-portal dedup keeps, without running that second dedup.
+    """
+    exact = with_match_key(dedup_exact(keyed, count_as="__rows"), opts.legacy_key)
+    counts = exact.agg(
+        F.sum("__rows").alias("n_in"),
+        F.count("*").alias("n_exact"),
+        cross_source_groups(exact, merge_empty=opts.legacy_key).alias("n_final"),
     )
     return counts.select(
-        F.col("n_in").cast("long"),
+        F.coalesce(F.col("n_in"), F.lit(0)).cast("long").alias("n_in"),
         F.col("n_exact").cast("long"),
         F.col("n_final").cast("long"),
-        (F.col("n_in") - F.col("n_exact")).cast("long").alias("removed_exact"),
+        (F.coalesce(F.col("n_in"), F.lit(0)) - F.col("n_exact")).cast("long").alias("removed_exact"),
         (F.col("n_exact") - F.col("n_final")).cast("long").alias("removed_cross"),
     )
 

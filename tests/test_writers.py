@@ -105,3 +105,15 @@ def test_salary_by_period_counts_exact_and_quantiles_within_rank_tolerance(spark
             ranks = [i + 1 for i, x in enumerate(vs) if x == v]
             assert ranks, (key, v)
             assert min(abs(k - math.ceil(q * n)) for k in ranks) <= tol, (key, q, v)
+
+
+def test_one_pass_funnel_equals_running_both_levels(spark, base):
+    from jobtide.plans import clean_postings as C
+
+    keyed = CJ._keyed(spark, base)
+    for opts in (C.CleanOptions(), C.CleanOptions(legacy_key=True)):
+        exact, final = C.deduplicate(keyed, opts)
+        n_in, n_exact, n_final = keyed.count(), exact.count(), final.count()
+        got = C.dedup_funnel(keyed, opts).first()
+        assert (got.n_in, got.n_exact, got.n_final) == (n_in, n_exact, n_final), opts
+        assert (got.removed_exact, got.removed_cross) == (n_in - n_exact, n_exact - n_final)
