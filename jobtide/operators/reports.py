@@ -247,27 +247,34 @@ def heatmap_cells(clean: DataFrame, cell: float = 0.1) -> DataFrame:
 def source_overlap(keyed: DataFrame) -> DataFrame:
     """Per pair of portal labels: match keys they share, and distinct keys of each.
 
-    Keys are first reduced to distinct (key, label) pairs. Pairs of labels are
-    then formed per key from the key's label set, which is bounded by the
-    number of portal labels, not by the number of rows.
+    Keys are first reduced to distinct (key, label) pairs and then to each
+    key's sorted label set, which is bounded by the number of portal labels,
+    not by the number of rows. From that set every key emits one cell per
+    label (``fuente_b`` null) and one per pair of labels, so a single
+    aggregate gives both the keys per label and the keys per pair. That small
+    result is materialized once and split, so the records are read once.
     """
     kl = keyed.where(F.col("match_key") != "").select("match_key", "fuente").distinct()
-    per_label = kl.groupBy("fuente").agg(F.count("*").alias("n"))
     labels = kl.groupBy("match_key").agg(F.array_sort(F.collect_set("fuente")).alias("ls"))
-    pairs = labels.select(
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("ls"),
-                    lambda a, i: F.transform(
-                        F.slice(F.col("ls"), i + 2, F.greatest(F.size("ls") - i - 1, F.lit(0))),
-                        lambda b: F.struct(a.alias("fuente_a"), b.alias("fuente_b")),
-                    ),
-                )
-            )
-        ).alias("p")
-    ).select("p.*")
-    shared = pairs.groupBy("fuente_a", "fuente_b").agg(F.count("*").cast("long").alias("n_shared"))
-    a = per_label.select(F.col("fuente").alias("fuente_a"), F.col("n").cast("long").alias("n_a"))
-    b = per_label.select(F.col("fuente").alias("fuente_b"), F.col("n").cast("long").alias("n_b"))
+    no_label = F.lit(None).cast("string")
+    singles = F.transform(F.col("ls"), lambda a: F.struct(a.alias("fuente_a"), no_label.alias("fuente_b")))
+    pairs = F.flatten(
+        F.transform(
+            F.col("ls"),
+            lambda a, i: F.transform(
+                F.slice(F.col("ls"), i + 2, F.greatest(F.size("ls") - i - 1, F.lit(0))),
+                lambda b: F.struct(a.alias("fuente_a"), b.alias("fuente_b")),
+            ),
+        )
+    )
+    cells = materialize(
+        labels.select(F.explode(F.concat(singles, pairs)).alias("p"))
+        .select("p.*")
+        .groupBy("fuente_a", "fuente_b")
+        .agg(F.count("*").cast("long").alias("n"))
+    )
+    per_label = cells.where(F.col("fuente_b").isNull())
+    shared = cells.where(F.col("fuente_b").isNotNull()).withColumnRenamed("n", "n_shared")
+    a = per_label.select("fuente_a", F.col("n").alias("n_a"))
+    b = per_label.select(F.col("fuente_a").alias("fuente_b"), F.col("n").alias("n_b"))
     return shared.join(a, "fuente_a").join(b, "fuente_b").select("fuente_a", "fuente_b", "n_shared", "n_a", "n_b")
