@@ -3,11 +3,10 @@
 Raw records are read as a file stream. The memory of keys already emitted is a
 keyed state store (``applyInPandasWithState`` grouped by portal and posting
 key), so a micro-batch looks up only the keys it carries, whatever the size of
-the table written so far. Before the state operator's shuffle, every Arrow
-batch of every input partition is cut down to its first row per key (a
-map-side reduction done by hand, since a streaming plan has no partial
-aggregate here), so a key holding a third of all rows reaches the shuffle as a
-few rows per partition. The state is committed with the checkpoint and the
+the table written so far. Before the state operator's shuffle, every input
+partition is cut down to its first row per key (a map-side reduction done by
+hand, since a streaming plan has no partial aggregate here), so a key holding
+a third of all rows reaches the shuffle as one row per partition. The state is committed with the checkpoint and the
 Parquet file sink records committed files in its own log: a micro-batch
 replayed after a restart emits no key twice.
 
@@ -36,6 +35,10 @@ KEY = ["portal", "posting_key"]
 ORDER = ["fetched_at", "record_id"]
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Reduced rows held per input partition before they are compacted again.
+COMPACT_ROWS = 200_000
+# Rows per frame handed back to Spark from the per-partition reduction.
+OUTPUT_CHUNK_ROWS = 10_000
 
 
 def posting_key(portal: Column, id_: Column, url: Column) -> Column:
@@ -72,36 +75,59 @@ def _first_per_key(pdf: pd.DataFrame) -> pd.DataFrame:
     return ordered.drop_duplicates(KEY, keep="first")
 
 
-def _reduce_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """First row per key of a whole input partition, yielded in chunks.
+
+    Each Arrow batch is reduced as it arrives and the reduced rows are
+    compacted whenever they pile up, so memory stays bounded by the number of
+    distinct keys in the partition, as with Spark's own partial aggregation.
+    """
+    kept: list[pd.DataFrame] = []
+    held = 0
     for pdf in batches:
-        yield _first_per_key(pdf)[[*KEY, "record_id", "fetched_at"]]
+        first = _first_per_key(pdf)
+        kept.append(first)
+        held += len(first)
+        if held > COMPACT_ROWS and len(kept) > 1:
+            kept = [_first_per_key(pd.concat(kept, ignore_index=True))]
+            held = len(kept[0])
+    if not kept:
+        return
+    out = kept[0] if len(kept) == 1 else _first_per_key(pd.concat(kept, ignore_index=True))
+    out = out[[*KEY, "record_id", "fetched_at"]]
+    for start in range(0, len(out), OUTPUT_CHUNK_ROWS):
+        yield out.iloc[start : start + OUTPUT_CHUNK_ROWS]
 
 
 def _emit_if_new(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     """Emit the key's first row of this micro-batch unless an earlier micro-batch emitted the key.
 
-    After the per-batch reduction a key brings at most one row per Arrow
-    batch of each input partition, so the frames are few and small; most keys
-    bring a single row, which needs no sort.
+    After the per-partition reduction a key brings at most one row per input
+    partition. The frames are folded into a running first row, so a key
+    present in every partition never has all its rows in memory at once;
+    most keys bring a single row, which needs no sort.
     """
     if state.exists:
         for _ in frames:
             pass
         return
-    parts = [f for f in frames if len(f)]
-    if not parts:
+    best = None
+    for pdf in frames:
+        if not len(pdf):
+            continue
+        rows = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
+        best = rows if len(rows) == 1 else _first_per_key(rows).iloc[:1]
+    if best is None:
         return
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    first = rows if len(rows) == 1 else _first_per_key(rows)
-    rid = first["record_id"].iloc[0]
+    rid = best["record_id"].iloc[0]
     state.update((int(rid) if pd.notna(rid) else None,))
-    yield first[[*KEY, "record_id", "fetched_at"]]
+    yield best[[*KEY, "record_id", "fetched_at"]]
 
 
 def first_seen_stream(records: DataFrame) -> DataFrame:
     """Streaming plan: first arrival per key across all micro-batches, as an append-only stream."""
     keyed = keyed_records(records)
-    reduced = keyed.mapInPandas(_reduce_batches, RESULT_SCHEMA)
+    reduced = keyed.mapInPandas(_reduce_partition, RESULT_SCHEMA)
     return reduced.groupBy(*KEY).applyInPandasWithState(
         _emit_if_new,
         outputStructType=RESULT_SCHEMA,
