@@ -18,6 +18,25 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """``df`` with ``name``: 0, 1, 2, ... by the order of ``keys``, which no two rows share.
+
+    Rows are dealt out by ranges of the keys and sorted there; only the number of rows in
+    each range passes through the driver.
+    """
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged = stored(ranged.withColumn("range", F.spark_partition_id()).withColumn("in_range", F.monotonically_increasing_id()), "numbered")
+    counts = dict(ranged.groupBy("range").count().collect())
+    first, start = {}, 0
+    for k in sorted(counts):
+        first[k] = start - (k << 33)
+        start += counts[k]
+    if not first:
+        return df.withColumn(name, F.lit(0).cast("long"))
+    offsets = F.create_map(*(F.lit(x).cast("long") for pair in first.items() for x in pair))
+    return ranged.withColumn(name, F.col("in_range") + offsets[F.col("range").cast("long")]).drop("range", "in_range")
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected groups of ``links`` (a, b): one row (id, component) per linked id but the smallest of a group.
 
