@@ -1,7 +1,8 @@
 """Severity of toxic language by cumulative-link ordinal regression on sparse text features.
 
 Features are words and word beginnings; their weights are shared by all severity grades,
-which differ in their thresholds only. The labelled sample that fits the model is bounded;
+which differ in their thresholds only. A feature can only raise the severity, so a text
+without any is the least severe. The labelled sample that fits the model is bounded;
 every document is scored, over its whole text.
 """
 
@@ -80,7 +81,7 @@ class SeverityModel:
             slope = np.concatenate([x.T @ off.sum(axis=1) + PENALTY * weights, -off.sum(axis=0)])
             m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope**2
             move = 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
-            weights = weights - move[: len(weights)]
+            weights = np.maximum(weights - move[: len(weights)], 0)
             thresholds = np.maximum.accumulate(thresholds - move[len(weights) :])
         return cls({n: i for i, n in enumerate(names)}, weights / scale, thresholds)
 
@@ -144,8 +145,7 @@ def fit_severity(documents: DataFrame, grades: DataFrame) -> SeverityModel:
 def severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
     """Per document: doc_id, toxicity (chance of any grade above 0), expected_severity, toxic.
 
-    Null and empty texts are scored as texts without features, which are not toxic
-    unless most labelled documents are. Other columns are ignored.
+    Null and empty texts are scored as texts without features. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -99,11 +99,12 @@ def _threshold(steps: list[tuple[int, int, int]]) -> float:
     allowed, blocked = sum(s[1] for s in steps), sum(s[2] for s in steps)
     if not allowed or not blocked:
         return float("-inf")
+    steps = sorted(steps, reverse=True)
     best, at, right, wrong = 0.0, float("-inf"), 0, 0
-    for step, allow, block in sorted(steps, reverse=True):
+    for (step, allow, block), (below, *_) in zip(steps, [*steps[1:], steps[-1]], strict=True):
         right, wrong = right + allow, wrong + block
         if (gain := right / allowed - wrong / blocked) > best:
-            best, at = gain, step * SCORE_STEP
+            best, at = gain, (step + below + 1) / 2 * SCORE_STEP  # halfway to the next score that occurs
     return at
 
 
