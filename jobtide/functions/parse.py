@@ -54,20 +54,21 @@ def normalize_date(raw: Column, as_of) -> Column:
     Tried in order: ISO datetime (its UTC date), ``yyyy-MM-dd``, ``dd-MM-yyyy``,
     then Spanish relative phrases: hours give ``as_of``, days ``as_of - n``,
     months ``as_of - 30n``; "más de 30" and "hace un mes" give ``as_of - 30``.
-    Anything else is null.
+    Anything else is null, as is a day before year 1.
     """
     as_of = _as_of_col(as_of)
     text = F.trim(raw)
     low = F.lower(text)
     has_zone = text.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
     iso_ts = F.try_to_timestamp(F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z"))))
-    n = try_cast(F.regexp_extract(low, r"([0-9]+)", 1), "int")
-    n_ok = n.isNotNull() & (n <= F.lit(100000))
+    number = F.regexp_extract(low, r"([0-9]+)", 1)
+    n = try_cast(number, "int")
+    since_year_one = F.date_diff(as_of, F.lit("0001-01-01").cast("date"))
     relative = (
-        F.when(~low.rlike(RELATIVE_GATE) | ~n_ok, F.lit(None).cast("date"))
+        F.when(~low.rlike(RELATIVE_GATE) | (number == ""), F.lit(None).cast("date"))
         .when(low.contains("hora"), as_of)
-        .when(low.contains("día") | low.contains("dia"), F.date_sub(as_of, n))
-        .when(low.contains("mes"), F.date_sub(as_of, n * 30))
+        .when(low.contains("día") | low.contains("dia"), F.when(n <= since_year_one, F.date_sub(as_of, n)))
+        .when(low.contains("mes"), F.when(n <= F.floor(since_year_one / 30), F.date_sub(as_of, n * 30)))
     )
     month_ago = F.when(
         low.contains("más de 30") | low.contains("mas de 30") | low.contains("hace un mes"),

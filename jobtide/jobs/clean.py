@@ -234,7 +234,12 @@ def stream_first_seen_postings(spark: SparkSession, base: str) -> DataFrame:
     """Raw records read as a file stream; each portal posting emitted once, at first arrival."""
     schema = read_table(spark, base, "raw_postings").schema
     root = scratch_path(spark, "first-seen")
-    out = run_first_seen_stream(spark, base, schema, f"{root}/table", f"{root}/checkpoint", glob="raw_postings.parquet")
+    # The table is one file, or a folder of part files as any large table is.
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/raw_postings.parquet")
+    is_folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    source, glob = (f"{base}/raw_postings.parquet", "*.parquet") if is_folder else (base, "raw_postings.parquet")
+    # All files at hand make one micro-batch, so their order among each other doesn't matter.
+    out = run_first_seen_stream(spark, source, schema, f"{root}/table", f"{root}/checkpoint", glob=glob, files_per_trigger=2**31 - 1)
     return out.select("portal", "posting_key", "record_id", "fetched_at")
 
 

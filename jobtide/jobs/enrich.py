@@ -230,7 +230,7 @@ UNICODE_SPACE_RE2 = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{20
 NORMALIZED_DATES_SQL = r"""
 WITH r AS (
   SELECT record_id, date_posted, trim(date_posted) AS t, lower(trim(date_posted)) AS low,
-         try_cast(nullif(regexp_extract(lower(trim(date_posted)), '([0-9]+)', 1), '') AS INTEGER) AS n
+         try_cast(nullif(regexp_extract(lower(trim(date_posted)), '([0-9]+)', 1), '') AS HUGEINT) AS n
   FROM raw_postings
 )
 SELECT record_id, date_posted,
@@ -242,12 +242,12 @@ SELECT record_id, date_posted,
       THEN CAST(try_strptime(t, '%Y-%m-%d') AS DATE)
     WHEN regexp_full_match(t, '\d{2}-\d{2}-\d{4}') AND try_strptime(t, '%d-%m-%Y') IS NOT NULL
       THEN CAST(try_strptime(t, '%d-%m-%Y') AS DATE)
-    WHEN regexp_matches(low, 'hace|atr[aá]s|horas?|d[ií]as?') AND n IS NOT NULL AND n <= 100000
+    WHEN regexp_matches(low, 'hace|atr[aá]s|horas?|d[ií]as?') AND n IS NOT NULL
          AND (contains(low, 'hora') OR contains(low, 'día') OR contains(low, 'dia') OR contains(low, 'mes'))
       THEN CASE
         WHEN contains(low, 'hora') THEN DATE '2026-08-01'
-        WHEN contains(low, 'día') OR contains(low, 'dia') THEN DATE '2026-08-01' - n
-        ELSE DATE '2026-08-01' - 30 * n
+        WHEN contains(low, 'día') OR contains(low, 'dia') THEN CASE WHEN n <= 739828 THEN DATE '2026-08-01' - CAST(n AS INTEGER) END
+        WHEN n <= 24660 THEN DATE '2026-08-01' - CAST(30 * n AS INTEGER)
       END
     WHEN contains(low, 'más de 30') OR contains(low, 'mas de 30') OR contains(low, 'hace un mes')
       THEN DATE '2026-08-01' - 30

@@ -1,10 +1,13 @@
 """Stream ingest and monthly upsert checked against direct computations."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from jobtide.functions.parse import normalize_date
+from jobtide.jobs.clean import stream_first_seen_postings
 from jobtide.plans.monthly_merge import merge_by_month, merged_closed_form
 from jobtide.sources.tables import read_table
 from jobtide.streaming.first_seen import first_arrivals, run_first_seen_stream
@@ -107,3 +110,18 @@ def test_partition_reduction_and_state_fold_keep_the_first_row(monkeypatch):
         seen = State()
         seen.exists = True
         assert list(FS._emit_if_new(key, iter(per_row), seen)) == []
+
+
+def test_first_seen_stream_reads_a_folder_table_like_one_file(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    rows = spark.read.parquet(os.path.join(base, "raw_postings.parquet"))
+    rows.repartition(4).write.parquet(str(tmp_path / "raw_postings.parquet"))
+    one = {tuple(r) for r in stream_first_seen_postings(spark, base).collect()}
+    assert one and {tuple(r) for r in stream_first_seen_postings(spark, str(tmp_path)).collect()} == one
+
+
+def test_relative_dates_of_any_number(spark):
+    texts = ["Hace 150000 días", "Hace 200000 horas", "Hace 99999999999 días"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(normalize_date(F.col("t"), "2026-08-01")).collect()
+    day = dt.date(2026, 8, 1)
+    assert [r[0] for r in rows] == [day - dt.timedelta(150000), day, None]
