@@ -66,7 +66,6 @@ def licence_notices(documents: DataFrame, templates=TEMPLATES, least: float = LE
     passages = F.array_union(F.split("text", "\n"), F.array(F.translate("text", "\n", " ")))
     texts = documents.where("text is not null").select("doc_id", normal.alias("text")).select("doc_id", F.posexplode(passages).alias("place", "passage"))
     words = F.split(F.trim("passage"), " +")
-    # Distinct bigrams are no more than the words; repeated ones are rare enough in notices to bound the words by twice as many.
     texts = texts.select("doc_id", "place", words.alias("words")).where(F.size("words") > low)
     found = texts.select("doc_id", "place", _bigrams(F.col("words")).alias("grams")).withColumn("size", F.size("grams"))
     found = found.where(F.col("size").between(low, high)).select("doc_id", "place", "size", F.explode("grams").alias("gram"))

@@ -14,7 +14,6 @@ of each; every block's best are merged.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
