@@ -36,6 +36,11 @@ def try_cast(col: Column, dtype: str) -> Column:
     return col.try_cast(dtype)
 
 
+def utrim(col: Column) -> Column:
+    """Trim Unicode whitespace, line breaks included, at both ends."""
+    return F.regexp_replace(col, "^" + WS + "+|" + WS + "+$", "")
+
+
 def squish(col: Column) -> Column:
     """Collapse every run of Unicode whitespace to one space and trim; null stays null."""
     return F.trim(F.regexp_replace(col, WS + "+", " "))

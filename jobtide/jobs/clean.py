@@ -98,12 +98,12 @@ def _keyed(spark, base, as_of=AS_OF) -> DataFrame:
 
 def dedup_exact(spark: SparkSession, base: str) -> DataFrame:
     """First unified row of each content id."""
-    return C.dedup_exact(_keyed(spark, base)).select("id_unico", "record_id", "source_key")
+    return C.dedup_exact(C.dedup_columns(_keyed(spark, base))).select("id_unico", "record_id", "source_key")
 
 
 def dedup_cross_source(spark: SparkSession, base: str) -> DataFrame:
     """One row per cross-portal match key, highest-priority portal first."""
-    _, final = C.deduplicate(_keyed(spark, base))
+    _, final = C.deduplicate(C.dedup_columns(_keyed(spark, base)))
     return final.select("record_id", "match_key", "fuente")
 
 
@@ -114,7 +114,7 @@ def dedup_funnel(spark: SparkSession, base: str) -> DataFrame:
 
 def source_overlap(spark: SparkSession, base: str) -> DataFrame:
     """Match keys shared between pairs of portal labels."""
-    exact = C.dedup_exact(_keyed(spark, base))
+    exact = C.dedup_exact(C.dedup_columns(_keyed(spark, base)))
     return R.source_overlap(with_match_key(exact))
 
 

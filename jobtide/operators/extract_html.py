@@ -10,6 +10,7 @@ Arrow-batched pandas UDF around the standard library's HTML parser.
 
 from __future__ import annotations
 
+from html.entities import html5
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
-from jobtide.functions.text import blank_junk_salary, clean_title, resolve_url, squish, try_cast
+from jobtide.functions.text import blank_junk_salary, clean_title, resolve_url, squish, try_cast, utrim
 from jobtide.operators.dedup import keep_first
 from jobtide.operators.extract_json import responses
 
@@ -33,15 +34,40 @@ INSTITUTION_UI_LABELS = (
     "Código del puesto",
     "Denominación",
 )
-# Named character references decoded in markup text, as an HTML parser would.
-ENTITIES = (("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&apos;", "'"), ("&nbsp;", " "))
+# Named character references of HTML with their text, as one literal that Spark turns into a map while planning.
+NAMED_REFERENCES = "\x02".join(f"{name}\x01{text}" for name, text in html5.items() if name.endswith(";"))
+# Numbers 128 to 159 stand for the characters of Windows-1252 in HTML.
+C1_CONTROLS = "".join(map(chr, range(128, 160)))
+C1_TEXT = "".join(bytes([b]).decode("cp1252", "ignore") or chr(b) for b in range(128, 160))
+
+
+def _character(number: Column) -> Column:
+    """The character of a code point; U+FFFD for numbers that are none."""
+    usable = (number > 0) & (number <= 0x10FFFF) & ~number.between(0xD800, 0xDFFF)
+    code = F.when(usable, number).otherwise(F.lit(0xFFFD))
+    return F.translate(F.decode(F.unhex(F.lpad(F.hex(code), 8, "0")), "UTF-32"), C1_CONTROLS, C1_TEXT)
 
 
 def decode_entities(c: Column) -> Column:
-    """Decode the common named character references (``&amp;`` last, so nothing is decoded twice)."""
-    for ent, ch in ENTITIES:
-        c = F.replace(c, F.lit(ent), F.lit(ch))
-    return F.replace(c, F.lit("&amp;"), F.lit("&"))
+    """Decode named and numeric character references that end in ``;``, each one once.
+
+    The text is cut into references and what lies between them, so ``&amp;lt;`` gives ``&lt;``.
+    Unknown names stay as written.
+    """
+    names = F.str_to_map(F.lit(NAMED_REFERENCES), F.lit("\x02"), F.lit("\x01"))
+
+    def decoded(piece: Column) -> Column:
+        digits = F.regexp_extract(piece, "^&#0*([0-9]{1,9});$", 1)
+        hexed = F.regexp_extract(piece, "^&#[xX]0*([0-9a-fA-F]{1,7});$", 1)
+        return (
+            F.when(~piece.startswith("&"), piece)
+            .when(digits != "", _character(digits.try_cast("bigint")))
+            .when(hexed != "", _character(F.conv(hexed, 16, 10).try_cast("bigint")))
+            .otherwise(F.coalesce(F.try_element_at(names, F.substring(piece, 2, 64)), piece))
+        )
+
+    pieces = F.regexp_extract_all(c, F.lit("&#?[0-9A-Za-z]+;|[^&]+|&"), 0)
+    return F.when(c.contains("&"), F.array_join(F.transform(pieces, decoded), "")).otherwise(c)
 
 
 def markup_text(c: Column) -> Column:
@@ -57,6 +83,31 @@ def elements(html: Column, tag: str) -> Column:
     return F.arrays_zip(attrs.alias("attrs"), inner.alias("inner"))
 
 
+def balanced_inner(tail: Column) -> Column:
+    """Markup inside the element that ``tail`` starts with, elements of the same name inside it included.
+
+    Null when the element is never closed.
+    """
+    def tag(piece: Column) -> Column:
+        return F.lower(F.regexp_extract(piece, r"^<(/?\w+)", 1))
+
+    name = tag(tail)
+    pieces = F.regexp_extract_all(tail, F.lit("<[^>]*>|[^<]+|<"), 0)
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("closed"), F.lit("").alias("inner"))
+
+    def step(state: Column, piece: Column) -> Column:
+        depth = state["depth"] + F.when(tag(piece) == name, 1).when(tag(piece) == F.concat(F.lit("/"), name), -1).otherwise(0)
+        inside = (state["depth"] > 0) & (depth > 0)
+        after = F.struct(
+            depth.alias("depth"),
+            (depth == 0).alias("closed"),
+            F.when(inside, F.concat(state["inner"], piece)).otherwise(state["inner"]).alias("inner"),
+        )
+        return F.when(state["closed"], state).otherwise(after)
+
+    return F.aggregate(pieces, start, step, lambda state: F.when(state["closed"], state["inner"]))
+
+
 def attr(attrs: Column, name: str) -> Column:
     """Value of an attribute in an attribute string (double or single quotes); null if absent."""
     v = F.regexp_extract(attrs, rf"""(?i)(?:^|\s){name}\s*=\s*(?:"([^"]*)"|'([^']*)')""", 1)
@@ -101,14 +152,14 @@ def listing_cards(payloads: DataFrame) -> DataFrame:
     )
     chosen = F.when(F.size("__offer") > 0, F.col("__offer")).otherwise(F.col("__arts"))
     cards = pages.select(*keep, F.posexplode(chosen).alias("card_pos", "card"))
-    salary_pat = r"(?is)<(\w+)\b[^>]*\bclass\s*=\s*[\"'][^\"']*(?:salary|salario|tag)[^\"']*[\"'][^>]*>(.*?)</\1\s*>"
+    salary_pat = r"(?is)<(\w+)\b[^>]*\bclass\s*=\s*[\"'][^\"']*(?:salary|salario|tag)[^\"']*[\"'][^>]*>.*?</\1\s*>.*"
     inner = F.col("card.inner")
     parts = cards.select(
         *keep,
         "card_pos",
         F.get(elements(inner, "h2"), 0).alias("__h2"),
         elements(inner, "p").alias("__ps"),
-        F.when(inner.rlike(salary_pat), F.regexp_extract(inner, salary_pat, 2)).alias("__salary"),
+        balanced_inner(F.nullif(F.regexp_extract(inner, salary_pat, 0), F.lit(""))).alias("__salary"),
     ).where(F.col("__h2").isNotNull())
     ps = F.col("__ps")
     parts = parts.select(
@@ -270,7 +321,7 @@ def description_coverage(described: DataFrame) -> DataFrame:
     return agg.select(
         F.col("n_cards").cast("long"),
         F.col("n_described").cast("long"),
-        whole_percent(F.col("n_described"), F.col("n_cards"), 1).cast("double").alias("pct"),
+        whole_percent(F.col("n_described"), F.col("n_cards"), 1).alias("pct"),
     )
 
 
@@ -316,7 +367,7 @@ def _cells(tr_inner: Column, joiner_text) -> Column:
 
 
 def _cell_text(inner: Column) -> Column:
-    return F.trim(decode_entities(F.regexp_replace(inner, "<[^>]*>", "")))
+    return utrim(decode_entities(F.regexp_replace(inner, "<[^>]*>", "")))
 
 
 def institutions(payloads: DataFrame) -> DataFrame:
@@ -352,7 +403,7 @@ def public_vacancies(payloads: DataFrame, active: DataFrame) -> DataFrame:
     blocks = F.regexp_extract_all(F.col("body"), F.lit(r"(?s)<!\[CDATA\[(.*?)\]\]>"), 1)
     trs = F.flatten(F.transform(blocks, lambda b: elements(b, "tr")))
     rows = F.transform(
-        trs, lambda tr: F.transform(elements(tr["inner"], "td"), lambda td: F.trim(decode_entities(F.regexp_replace(td["inner"], "<[^>]*>", ""))))
+        trs, lambda tr: F.transform(elements(tr["inner"], "td"), lambda td: _cell_text(td["inner"]))
     )
     kept = F.filter(
         rows,

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobtide.functions.text import WS, strip_html, try_cast
+from jobtide.functions.text import WS, strip_html, try_cast, utrim
 from jobtide.operators.dedup import keep_first
 
 ORDER = ("career_ord", "term_ord", "page", "payload_id", "pos")
@@ -29,15 +29,13 @@ LINKEDIN_RECORD = (
     "ai_requirements_summary string, ai_work_arrangement string, ai_experience_level string, "
     "ai_salary_min_value double, ai_salary_max_value double"
 )
-MULTITRABAJOS_BODY = (
-    "struct<total: bigint, content: array<struct<id: string, titulo: string, empresa: string, "
-    "localizacion: string, detalle: string, fechaPublicacion: string, tipoTrabajo: string, "
-    "modalidadTrabajo: string, cantidadVacantes: string, confidencial: string>>>"
+MULTITRABAJOS_RECORD = (
+    "id string, titulo string, empresa string, localizacion string, detalle string, fechaPublicacion string, "
+    "tipoTrabajo string, modalidadTrabajo string, cantidadVacantes string, confidencial string"
 )
-JOOBLE_BODY = (
-    "struct<jobs: array<struct<uid: string, id: string, position: string, company: string, "
-    "location: string, salary: string, url: string, content: string, dateCaption: string, "
-    "jobType: string, isRemoteJob: boolean>>>"
+JOOBLE_RECORD = (
+    "uid string, id string, position string, company string, location string, salary string, url string, "
+    "content string, dateCaption string, jobType string, isRemoteJob boolean"
 )
 SCRAPER_ROW = (
     "title string, company string, location string, city string, state string, country string, "
@@ -63,14 +61,36 @@ def responses(payloads: DataFrame, source: str, kind: str = "listing") -> DataFr
     )
 
 
+def is_json(text: Column) -> Column:
+    """Whether the whole text is one valid JSON value; null gives false.
+
+    Spark's JSON functions read the first value and ignore what follows it. Text after
+    the value would have to start with ``]`` to pass inside an array of one element, and
+    with ``}`` or ``,`` to pass inside an object, so a text that passes in both has none.
+    A field name may occur twice in an object, as in most JSON readers.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    as_field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return F.coalesce(alone & as_field, F.lit(False))
+
+
 def is_json_array(body: Column) -> Column:
     """Whole body is valid JSON and its top level is an array."""
-    return F.try_parse_json(body).isNotNull() & F.json_array_length(body).isNotNull()
+    return is_json(body) & F.json_array_length(body).isNotNull()
 
 
 def is_json_object(body: Column) -> Column:
     """Whole body is valid JSON and its top level is an object."""
-    return F.try_parse_json(body).isNotNull() & F.json_object_keys(body).isNotNull()
+    return is_json(body) & F.json_object_keys(body).isNotNull()
+
+
+def json_records(items: Column, fields: str) -> Column:
+    """Each JSON text of an array as a record with ``fields``.
+
+    Elements are read one by one, so an element that is no object gives a record
+    without values and leaves its neighbours as they are.
+    """
+    return F.transform(items, lambda item: F.when(F.ltrim(item).startswith("{"), F.from_json(item, fields)))
 
 
 def explode_array(df: DataFrame, array_col: Column, item: str = "r") -> DataFrame:
@@ -95,7 +115,7 @@ def parse_linkedin(payloads: DataFrame) -> DataFrame:
     """Every record of every LinkedIn-style search response, before deduplication."""
     r = responses(payloads, "linkedin")
     ok = r.where(is_json_array(F.col("body")))
-    rows = explode_array(ok, F.from_json("body", f"array<struct<{LINKEDIN_RECORD.replace(' string', ': string').replace(' array<', ': array<').replace(' double', ': double')}>>"))
+    rows = explode_array(ok, json_records(F.from_json("body", "array<string>"), LINKEDIN_RECORD))
     return rows.select(*[c for c in rows.columns if c != "r"], "r.*").withColumns(
         {"carrera_origen": F.col("career"), "termino_busqueda": F.col("term")}
     )
@@ -128,8 +148,8 @@ def extract_linkedin(payloads: DataFrame) -> DataFrame:
 def parse_multitrabajos(payloads: DataFrame, posting_url: str = MULTITRABAJOS_POSTING_URL) -> DataFrame:
     """Every element of ``content`` of every Multitrabajos response, mapped to batch fields."""
     r = responses(payloads, "multitrabajos").where(is_json_object(F.col("body")))
-    parsed = r.withColumn("b", F.from_json("body", MULTITRABAJOS_BODY))
-    rows = explode_array(parsed.drop("body"), F.col("b.content")).drop("b")
+    content = F.from_json("body", "content array<string>")["content"]
+    rows = explode_array(r, json_records(content, MULTITRABAJOS_RECORD))
     def x(n):
         return F.col("r." + n)
     return rows.select(
@@ -173,8 +193,8 @@ def object_name_or_text(c: Column) -> Column:
 def parse_jooble(payloads: DataFrame) -> DataFrame:
     """Every element of ``jobs`` of every Jooble response, mapped to batch fields."""
     r = responses(payloads, "jooble").where(is_json_object(F.col("body")))
-    parsed = r.withColumn("b", F.from_json("body", JOOBLE_BODY))
-    rows = explode_array(parsed.drop("body"), F.col("b.jobs")).drop("b")
+    jobs = F.from_json("body", "jobs array<string>")["jobs"]
+    rows = explode_array(r, json_records(jobs, JOOBLE_RECORD))
     def x(n):
         return F.col("r." + n)
     return rows.select(
@@ -209,11 +229,6 @@ def extract_jooble(payloads: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- scraper feeds
 
-def utrim(c: Column) -> Column:
-    """Trim Unicode whitespace at both ends."""
-    return F.regexp_replace(c, "^" + WS + "+|" + WS + "+$", "")
-
-
 def blank_placeholder(c: Column) -> Column:
     """Text that trims to ``nan`` or ``None`` (any case) becomes ``''``."""
     return F.when(F.lower(utrim(c)).isin("nan", "none"), F.lit("")).otherwise(c)
@@ -257,7 +272,7 @@ def split_location(location: Column, city: Column, state: Column, country: Colum
 def parse_scraper_rows(payloads: DataFrame, source: str) -> DataFrame:
     """Stored scraper rows of a feed, normalised: placeholders blanked, NaN to null, places split."""
     r = responses(payloads, source).where(is_json_array(F.col("body")))
-    rows = explode_array(r, F.from_json("body", f"array<struct<{_ddl_to_struct(SCRAPER_ROW)}>>"))
+    rows = explode_array(r, json_records(F.from_json("body", "array<string>"), SCRAPER_ROW))
     def x(n):
         return blank_placeholder(F.col("r." + n))
     def num(n):
@@ -292,15 +307,6 @@ def parse_scraper_rows(payloads: DataFrame, source: str) -> DataFrame:
     )
 
 
-def _ddl_to_struct(ddl: str) -> str:
-    """``a string, b double`` to ``a: string, b: double`` for use inside ``struct<...>``."""
-    out = []
-    for field in ddl.split(", "):
-        name, _, typ = field.partition(" ")
-        out.append(f"{name}: {typ}")
-    return ", ".join(out)
-
-
 JOBSPY_COLUMNS = (
     "url", "title", "organization", "date_posted", "location", "city", "state", "country", "job_type", "source",
     "is_remote", "salary_min", "salary_max", "salary_interval", "salary_currency", "description_snippet",
@@ -341,7 +347,7 @@ def coresignal_details(payloads: DataFrame) -> DataFrame:
         "payload_id",
         "parent_key",
         F.array_contains(keys, "created").alias("has_created"),
-        F.from_json("body", _ddl_to_struct(CORESIGNAL_DETAIL).join(["struct<", ">"])).alias("d"),
+        F.from_json("body", CORESIGNAL_DETAIL).alias("d"),
     )
     return keep_first(parsed, ["parent_key"], [F.col("payload_id")])
 
@@ -455,9 +461,9 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     non-empty text for the HTML portals.
     """
     body = F.col("body")
-    t = F.trim(body)
+    t = utrim(body)
     src, kind = F.col("source"), F.col("kind")
-    valid = F.try_parse_json(body).isNotNull()
+    valid = is_json(body)
     is_array = F.json_array_length(body).isNotNull()
     is_object = F.json_object_keys(body).isNotNull()
     wants_array = src.isin(*ARRAY_SOURCES) | ((src == "coresignal") & (kind == "listing"))

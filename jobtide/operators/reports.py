@@ -21,9 +21,19 @@ CAREER_SEPARATOR = WS + r"*\|" + WS + r"*"
 
 
 def whole_percent(part: Column, total: Column, digits: int = 0) -> Column:
-    """``100 * part / total`` rounded half-to-even on the exact ratio; null when ``total`` is 0."""
-    exact = (part.cast("decimal(38,0)") * 100) / total.cast("decimal(38,0)")
-    return F.when(total > 0, F.bround(exact, digits))
+    """``100 * part / total`` rounded half-to-even to ``digits`` decimals; null when ``total`` is 0.
+
+    The rounding compares the remainder of the whole-number division with half of
+    ``total``, so no digit of the ratio is lost before it.
+    """
+    whole = "decimal(38,0)"
+    scaled = part.cast("decimal(20,0)") * F.lit(100 * 10**digits).cast("decimal(10,0)")
+    by = F.when(total > 0, total.cast("decimal(20,0)"))
+    rest = scaled % by
+    down = ((scaled - rest) / by).cast(whole)
+    up = (rest * 2 > by) | ((rest * 2 == by) & (down % 2 == 1))
+    units = down + F.when(up, 1).otherwise(0)
+    return units.cast(whole) if digits == 0 else units.cast("double") / float(10**digits)
 
 
 def materialize(df: DataFrame) -> DataFrame:

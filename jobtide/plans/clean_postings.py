@@ -88,6 +88,16 @@ def keyed_union(latest: DataFrame, as_of) -> DataFrame:
     return u.withColumn("id_unico", posting_id(F.col("titulo_puesto"), F.col("empresa"), F.col("fecha_publicacion")))
 
 
+def dedup_columns(keyed: DataFrame) -> DataFrame:
+    """The unified rows cut down to what deduplication reads, for results that carry no other column.
+
+    A dedup level packs every column of its input, so columns have to be left out before it.
+    """
+    return keyed.select(
+        "id_unico", "titulo_puesto", "empresa", "fuente", "source_key", "archivo_origen", "row_ord", "record_id"
+    )
+
+
 def deduplicate(keyed: DataFrame, opts: CleanOptions = CleanOptions()) -> tuple[DataFrame, DataFrame]:
     """Both dedup levels; returns the exact-level survivors and the final survivors."""
     exact = dedup_exact(keyed)
@@ -146,7 +156,7 @@ def dedup_funnel(keyed: DataFrame, opts: CleanOptions = CleanOptions()) -> DataF
     number of cross-portal groups among the exact survivors, which is what
     the cross-portal dedup keeps, without running that second dedup.
     """
-    exact = with_match_key(dedup_exact(keyed, count_as="__rows"), opts.legacy_key)
+    exact = with_match_key(dedup_exact(dedup_columns(keyed), count_as="__rows"), opts.legacy_key)
     counts = exact.agg(
         F.sum("__rows").alias("n_in"),
         F.count("*").alias("n_exact"),
