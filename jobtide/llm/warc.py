@@ -7,7 +7,7 @@ responses with chunked transfer coding, and blocks longer than a limit are carri
 
 Reading: a task reads an archive record by record. The segments of a record are grouped
 by the id of the first, put in order of their numbers, checked against the total length, and
-the chunked framing is taken off.
+the chunked framing is taken off. Blocks are compressed while they are shuffled.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ SEGMENT_BYTES = 4096
 _CHUNK_BYTES = 2048
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _MARK = "WARC/1."
-_RECORD = "record_id string, type string, refers_to string, digest string, segment int, origin_id string, total long, whole boolean, block binary"
+_RECORD = "record_id string, type string, refers_to string, digest string, segment int, origin_id string, total long, whole boolean, size long, packed binary"
 
 
 def _base32(hexadecimal):
@@ -118,10 +118,10 @@ def _parsed(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "record_id": bare("warc-record-id"), "type": head.get("warc-type"), "refers_to": bare("warc-refers-to"),
             "digest": (head.get("warc-payload-digest") or "").removeprefix("sha1:") or None, "segment": number("warc-segment-number") or 1,
             "origin_id": bare("warc-segment-origin-id") or bare("warc-record-id"), "total": number("warc-segment-total-length"),
-            "whole": len(block) >= length, "block": block[:length],
+            "whole": len(block) >= length, "size": min(len(block), length), "packed": pa.compress(block[:length], "zstd", asbytes=True),
         }
 
-    schema = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("segment", pa.int32()), ("origin_id", pa.string()), ("total", pa.int64()), ("whole", pa.bool_()), ("block", pa.binary())])
+    schema = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("segment", pa.int32()), ("origin_id", pa.string()), ("total", pa.int64()), ("whole", pa.bool_()), ("size", pa.int64()), ("packed", pa.binary())])
     for batch in pieces:
         out = []
         for name, value in zip(batch.column("file").to_pylist(), batch.column("value").to_pylist(), strict=True):
@@ -148,7 +148,7 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         payloads, complete = [], []
         for segments, total in zip(batch.column("segments").to_pylist(), batch.column("total").to_pylist(), strict=True):
             segments.sort(key=lambda s: s["segment"])
-            block = b"".join(s["block"] for s in segments)
+            block = b"".join(pa.decompress(s["packed"], s["size"], "zstd", asbytes=True) for s in segments if s["size"])
             whole = [s["segment"] for s in segments] == list(range(1, len(segments) + 1)) and all(s["whole"] for s in segments)
             whole = whole and (total == len(block) if len(segments) > 1 or total is not None else True)
             top, _, body = block.partition(b"\r\n\r\n")
@@ -174,7 +174,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """
     pieces = spark.read.option("lineSep", _MARK).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
     records = pieces.mapInArrow(_parsed, _RECORD)
-    segment = F.struct("segment", "whole", "block")
+    segment = F.struct("segment", "whole", "size", "packed")
     first = F.col("segment") == 1
     groups = records.groupBy("origin_id").agg(
         F.max(F.when(first, F.col("type"))).alias("type"),
