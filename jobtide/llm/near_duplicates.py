@@ -10,10 +10,11 @@ it) then bounds it: two maps never differ in more bits than the sets differ in
 shingles. What is left is confirmed on whole shingle sets.
 
 Only links between groups that are still apart matter for the result. So the
-candidates are confirmed in passes: each document's best few partners first,
-then four times as many, until no document has an untested partner outside its
-group. This loses no confirmed link and caps none, yet a group of thousands of
-copies costs a few comparisons per document instead of all its pairs.
+candidates are confirmed in passes: each document's best partner with a smaller
+doc_id first, then eight times as many, until no document has an untested one
+outside its group. One confirmed link to a smaller doc_id per document already
+joins a whole group. This loses no confirmed link and caps none, yet a group of
+thousands of copies costs about one comparison per document instead of all its pairs.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ SIGNATURE_WORDS = -(-2 * MINIMA // 64)
 ESTIMATE_MARGIN = 0.13
 #: Members of a bucket that one comparison holds; larger buckets are compared block by block.
 BLOCK = 1024
-FIRST_PARTNERS, MORE_PARTNERS = 4, 8
+FIRST_PARTNERS, MORE_PARTNERS = 1, 8
 PARITY_BITS = 4096
 #: Shingle hashes of recent texts that a confirming task keeps, in values of eight bytes.
 HELD_HASHES = 4_000_000
@@ -47,6 +48,7 @@ HELD_HASHES = 4_000_000
 _rng = np.random.default_rng(77)
 _FACTOR = (_rng.integers(1, 1 << 32, MINIMA, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
 _BAND = _rng.integers(1, 1 << 63, (BANDS, ROWS), dtype=np.uint64) | np.uint64(1)
+_TIE = np.uint64(0x9E3779B97F4A7C15)
 _EVEN_BITS = np.uint64(0x5555555555555555)
 
 
@@ -110,21 +112,30 @@ def _parity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _best_partners(limit: int):
-    """For rows sorted by bucket: each document's best partners outside its group, one more than ``limit`` at most."""
+    """For rows sorted by bucket: each document's best partners outside its group, of those with smaller ids.
 
-    def best(a: np.ndarray, b: np.ndarray, est: np.ndarray) -> tuple[np.ndarray, ...]:
-        order = np.lexsort((b, -est, a))
-        a, b, est = a[order], b[order], est[order]
-        fresh = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))[: len(a)]
+    At most ``limit`` for each document; ``more`` tells that it has others.
+    """
+
+    def best(a: np.ndarray, b: np.ndarray, est: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, ...]:
+        if not len(a):
+            return a, b, est, more
+        # Equal estimates are ordered by a hash, so that no document is the partner of a whole group.
+        tie = (b.astype(np.uint64) ^ a.astype(np.uint64) * _TIE) * _TIE
+        order = np.lexsort((tie, -est, a))
+        a, b, est, more = a[order], b[order], est[order], more[order]
+        fresh = np.append(True, (a[1:] != a[:-1]) | (b[1:] != b[:-1]))
+        cut = a[more]
         a, b, est = a[fresh], b[fresh], est[fresh]
-        first = np.searchsorted(a, a)
-        top = np.arange(len(a)) - first <= limit
-        return a[top], b[top], est[top]
+        place = np.arange(len(a)) - np.searchsorted(a, a)
+        more = np.isin(a, np.append(cut, a[place >= limit]))
+        top = place < limit
+        return a[top], b[top], est[top], more[top]
 
     def compare(rows: pa.Table) -> pa.RecordBatch:
         bucket, doc, group, size = (rows.column(c).to_numpy() for c in ("bucket", "doc_id", "component", "n_shingles"))
         bits, parity = (np.frombuffer(b"".join(rows.column(c).to_pylist()), np.uint64).reshape(len(doc), -1) for c in ("bits", "parity"))
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32), np.empty(0, bool))]
         held = 0
         for step in range(1, len(doc)):
             at = np.flatnonzero(bucket[step:] == bucket[:-step])
@@ -142,12 +153,11 @@ def _best_partners(limit: int):
             both = size[at] + size[to]
             near = 100 * (both - differ) >= SIMILARITY_PERCENT * (both + differ)
             at, to, est = doc[at[near]], doc[to[near]], est[near]
-            found.append((np.append(at, to), np.append(to, at), np.append(est, est)))
+            found.append((np.maximum(at, to), np.minimum(at, to), est, np.zeros(len(at), bool)))
             held += len(at)
             if held > 500_000:
                 found, held = [best(*map(np.concatenate, zip(*found, strict=True)))], 0
-        a, b, est = best(*map(np.concatenate, zip(*found, strict=True)))
-        return pa.record_batch([pa.array(a), pa.array(b), pa.array(est)], ["a", "b", "est"])
+        return pa.record_batch([pa.array(c) for c in best(*map(np.concatenate, zip(*found, strict=True)))], ["a", "b", "est", "more"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest: pa.Table | None = None
@@ -229,11 +239,11 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             .withColumn("bucket", F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")))
             .select("bucket", "doc_id", "component", "n_shingles", "bits", "parity")
         )
-        near = blocked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_best_partners(limit), "a long, b long, est float")
-        place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("est"), "b"))
-        ranked = near.groupBy("a", "b").agg(F.max("est").alias("est")).withColumn("place", place)
+        near = blocked.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_best_partners(limit), "a long, b long, est float, more boolean")
+        place = F.row_number().over(Window.partitionBy("a").orderBy(F.desc("est"), F.xxhash64("a", "b"), "b"))
+        ranked = near.groupBy("a", "b").agg(F.max("est").alias("est"), F.max("more").alias("more")).withColumn("place", place)
         ranked = stored(ranked.where(F.col("place") <= limit + 1), "candidates")
-        pairs = ranked.where(F.col("place") <= limit).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        pairs = ranked.where(F.col("place") <= limit).select("a", "b")
         both = (
             pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
@@ -245,7 +255,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
             roots = stars.select("component").distinct().select(F.col("component").alias("id"), "component")
             groups = stars.union(roots)
             groups = stored(groups.union(nodes.select("doc_id", "doc_id").join(groups, F.col("doc_id") == F.col("id"), "left_anti")), "groups")
-        if ranked.where(F.col("place") > limit).isEmpty():
+        if ranked.where((F.col("place") > limit) | F.col("more")).isEmpty():
             break
         limit *= MORE_PARTNERS
 
