@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -216,6 +217,24 @@ def test_licence_notices_by_line_and_whole_text(spark):
     assert found == {(0, "MIT"), (1, "Apache-2.0")}
 
 
+def test_licence_notices_across_lines_and_inside_longer_ones(spark):
+    full = {name: text for name, text in licences.TEMPLATES if len(text) > 1000}
+    gpl = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or\n(at your option) any later version."
+    prose = words(random.Random(3), 300)
+    texts = {
+        "MIT": [" ".join(full["MIT"].split()), textwrap.fill(full["MIT"], 60), f"We wrote it. Released under the MIT License. {prose}"],
+        "GPL-3.0": [gpl, f"{prose} {gpl} {prose}", f"{prose}\n{full['GPL-3.0']}"],
+        "Apache-2.0": [full["Apache-2.0"] * 2],
+    }
+    rows = [(name, text) for name, some in texts.items() for text in some]
+    found = collections.defaultdict(list)
+    repeated = frame(spark, [text for _, text in rows])
+    for r in licences.licence_notices(repeated.union(repeated)).collect():
+        found[r["doc_id"]].append((r["dice"], r["licence"]))
+    assert [max(found[i])[1] for i in range(len(rows))] == [name for name, _ in rows]
+    assert all(0.9 < max(found[i])[0] <= 1 for i in range(len(rows)))
+
+
 def test_severity_model_on_held_out_texts(spark):
     rng = random.Random(9)
     # Made-up insults.
