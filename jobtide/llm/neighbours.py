@@ -56,6 +56,14 @@ def _leaves(points: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def _needed(x: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the vectors without those that have more than ``k`` equal ones with smaller ids: no query can return them."""
+    group = np.unique(x, axis=0, return_inverse=True)[1].ravel()
+    order = np.lexsort((ids, group))
+    starts = np.searchsorted(group[order], group[order])
+    return order[np.arange(len(order)) - starts <= k]
+
+
 def _searched(k: int):
     bound = _chi_square_bound(SURE)
 
@@ -65,6 +73,8 @@ def _searched(k: int):
         ids, vectors = rows["vec_id"].to_numpy()[~is_query], rows["vector"][~is_query]
         if len(ids) and is_query.any():
             x = np.stack(vectors.to_numpy()).astype(np.float64)
+            needed = _needed(x, ids, k)
+            x, ids = x[needed], ids[needed]
             weights = np.random.default_rng(5).standard_normal((x.shape[1], DIMENSIONS))
             points = x @ weights
             leaves = _leaves(points)
@@ -75,7 +85,9 @@ def _searched(k: int):
             for query_id, vector in zip(rows["vec_id"].to_numpy()[is_query], rows["vector"][is_query], strict=True):
                 q = np.asarray(vector, np.float64)
                 p = q @ weights
-                gap = (np.maximum(np.maximum(low - p, p - high), 0) ** 2).sum(axis=1)
+                # Equal vectors projected apart from each other differ by rounding, which is no gap.
+                rounding = 2 * len(q) * np.finfo(np.float64).eps * (np.abs(q) @ np.abs(weights))
+                gap = (np.maximum(np.maximum(low - p, p - high) - rounding, 0) ** 2).sum(axis=1)
                 best_ids, best = np.empty(0, np.int64), np.empty(0)
                 visits = np.argsort(gap, kind="stable")
                 for start in range(0, len(visits), 8):

@@ -191,6 +191,19 @@ def test_nearest_vectors_have_good_recall(spark):
     assert right >= 0.9 * 300 and set(found) == set(range(0, 1500, 50))
 
 
+def test_smallest_ids_of_many_equal_vectors(spark):
+    rng = np.random.default_rng(11)
+    x = rng.standard_normal((2000, 24))
+    x[rng.permutation(2000)[:1000]] = x[0]
+    equal = np.flatnonzero((x == x[0]).all(axis=1)).tolist()
+    vectors = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, vector array<double>").repartition(4, "vec_id")
+    asked = [equal[0], equal[5], equal[500], equal[-1]]
+    found = collections.defaultdict(list)
+    for r in neighbours.nearest_vectors(vectors, vectors.where(vectors.vec_id.isin(asked))).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    assert found == {q: [i for i in equal if i != q][:10] for q in asked}
+
+
 def test_url_rules_and_models(spark):
     urls = ["https://A.net/x", "http://b.example.net/en/1?q", "http://example.com/de/", "http://x.org/fr/2", "http://net", "no scheme", None, "", "http://notnet/", "x://u.ORG#/fr/"]
     rows = spark.createDataFrame(list(enumerate(urls)), "id long, url string")
