@@ -1,7 +1,9 @@
 """Web archives (WARC 1.1) written from page tables, and payloads put together again from their records.
 
-Writing: equal payloads are stored once, in the ``response`` record of the page with the
-largest id; the others are ``revisit`` records that refer to it. Payloads are framed as HTTP
+Writing: every row gets a record of its own, rows that repeat an id or have none too, and
+the record's ``Page-ID`` header holds the id. Equal payloads are stored once, in the
+``response`` record of the page with the largest id; the others are ``revisit`` records that
+refer to it. Payloads are framed as HTTP
 responses with chunked transfer coding, and blocks longer than a limit are carried on in
 ``continuation`` records. Archives are gzip text files of Spark's own writer.
 
@@ -20,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.llm.store import stored
 from jobtide.sources.tables import read_table, scratch_path
 
 #: Bytes of a record's block from which it is carried on in another record.
@@ -27,7 +30,7 @@ SEGMENT_BYTES = 4096
 _CHUNK_BYTES = 2048
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _MARK = "WARC/1."
-_RECORD = "record_id string, type string, refers_to string, digest string, segment int, origin_id string, total long, whole boolean, size long, packed binary"
+_RECORD = "record_id string, page_id string, type string, refers_to string, digest string, segment int, origin_id string, total long, whole boolean, size long, packed binary"
 
 
 def _base32(hexadecimal):
@@ -71,12 +74,13 @@ def _written(segment_bytes: int):
                 block = _HTTP if revisit else _HTTP + _chunked(row["payload"] or b"")
                 parts = [block[i : i + segment_bytes] for i in range(0, len(block), segment_bytes)]
                 name = f"<{row['record_id']}>"
-                uri = (row["uri"] or "").replace("\r", "%0D").replace("\n", "%0A") or None
+                uri, page_id = ((row[c] or "").replace("\r", "%0D").replace("\n", "%0A") or None for c in ("uri", "page_id"))
                 for k, part in enumerate(parts, 1):
                     last = k == len(parts)
                     headers = [
                         ("WARC-Type", "revisit" if revisit else "response" if k == 1 else "continuation"),
                         ("WARC-Record-ID", name if k == 1 else f"<{row['record_id']}:{k}>"),
+                        ("Page-ID", page_id),
                         ("WARC-Target-URI", uri),
                         ("WARC-Payload-Digest", f"sha1:{row['digest']}"),
                         ("WARC-Refers-To", f"<{row['refers_to']}>" if revisit else None),
@@ -91,17 +95,28 @@ def _written(segment_bytes: int):
 
 
 def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYTES) -> None:
-    """Write ``pages`` (id, uri, payload) as archives: record ids are ``urn:page:<id>``. A null payload is empty."""
+    """Write ``pages`` (id, uri, payload) as archives. A null payload is empty.
+
+    The record id is ``urn:page:<id>`` for the first row of an id, and ``urn:row:<number>`` for
+    further rows and rows without an id. ``pages`` is read more than once and must give its rows
+    in the same partitions and order each time, as stored tables do.
+    """
     payload = F.coalesce(F.col("payload").cast("binary"), F.lit(b""))
-    hashed = pages.select("id", _base32(F.sha1(payload)).alias("digest"))
-    newest = hashed.groupBy("digest").agg(F.max("id").alias("kept_id"))
-    roles = hashed.join(newest, "digest").select("id", "digest", F.when(F.col("id") != F.col("kept_id"), F.col("kept_id")).alias("kept_id"))
-    rows = pages.join(roles.dropDuplicates(["id"]), "id").select(
-        F.concat(F.lit("urn:page:"), "id").alias("record_id"),
+    pages = pages.withColumn("row", F.monotonically_increasing_id())
+    first = pages.where("id is not null").groupBy("id").agg(F.min("row").alias("row")).select("row", F.lit(True).alias("first"))
+    hashed = pages.select("row", "id", _base32(F.sha1(payload)).alias("digest")).join(first, "row", "left")
+    name = F.when(F.col("first"), F.concat(F.lit("urn:page:"), "id")).otherwise(F.concat(F.lit("urn:row:"), "row"))
+    hashed = stored(hashed.select("row", "id", "digest", name.alias("record_id")), "digests")
+    newest = hashed.groupBy("digest").agg(F.max(F.struct("id", "row", "record_id")).alias("kept"))
+    refers_to = F.when(F.col("row") != F.col("kept.row"), F.col("kept.record_id"))
+    roles = hashed.join(newest, "digest").select("row", "digest", "record_id", refers_to.alias("refers_to"))
+    rows = pages.join(roles, "row").select(
+        "record_id",
+        F.col("id").cast("string").alias("page_id"),
         F.col("uri").cast("string").alias("uri"),
-        F.when(F.col("kept_id").isNull(), payload).alias("payload"),
+        F.when(F.col("refers_to").isNull(), payload).alias("payload"),
         "digest",
-        F.concat(F.lit("urn:page:"), "kept_id").alias("refers_to"),
+        "refers_to",
     )
     records = rows.mapInArrow(_written(segment_bytes), "record binary").select(F.col("record").cast("string"))
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
@@ -115,13 +130,13 @@ def _parsed(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bare = lambda key: (head.get(key) or "").strip("<>") or None
         number = lambda key: int(head[key]) if key in head else None
         return {
-            "record_id": bare("warc-record-id"), "type": head.get("warc-type"), "refers_to": bare("warc-refers-to"),
+            "record_id": bare("warc-record-id"), "page_id": head.get("page-id"), "type": head.get("warc-type"), "refers_to": bare("warc-refers-to"),
             "digest": (head.get("warc-payload-digest") or "").removeprefix("sha1:") or None, "segment": number("warc-segment-number") or 1,
             "origin_id": bare("warc-segment-origin-id") or bare("warc-record-id"), "total": number("warc-segment-total-length"),
             "whole": len(block) >= length, "size": min(len(block), length), "packed": pa.compress(block[:length], "zstd", asbytes=True),
         }
 
-    schema = pa.schema([("record_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("segment", pa.int32()), ("origin_id", pa.string()), ("total", pa.int64()), ("whole", pa.bool_()), ("size", pa.int64()), ("packed", pa.binary())])
+    schema = pa.schema([("record_id", pa.string()), ("page_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("segment", pa.int32()), ("origin_id", pa.string()), ("total", pa.int64()), ("whole", pa.bool_()), ("size", pa.int64()), ("packed", pa.binary())])
     for batch in pieces:
         out = []
         for name, value in zip(batch.column("file").to_pylist(), batch.column("value").to_pylist(), strict=True):
@@ -158,17 +173,17 @@ def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             payloads.append(body)
             complete.append(whole)
         digests = [None if p is None else base64.b32encode(hashlib.sha1(p).digest()).decode() for p in payloads]
-        kept = [batch.column(c) for c in ("record_id", "type", "refers_to", "digest")]
+        kept = [batch.column(c) for c in ("record_id", "page_id", "type", "refers_to", "digest")]
         yield pa.record_batch(
             [*kept, pa.array(payloads, pa.binary()), pa.array(digests, pa.string()), pa.array(complete, pa.bool_())],
-            ["record_id", "type", "refers_to", "digest", "payload", "payload_digest", "complete"],
+            ["record_id", "page_id", "type", "refers_to", "digest", "payload", "payload_digest", "complete"],
         )
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The records of the gzip archives in ``path``, segments put together.
 
-    Returns record_id, type, refers_to, digest (as stated), payload, payload_digest (as
+    Returns record_id, page_id, type, refers_to, digest (as stated), payload, payload_digest (as
     found; of nothing for a revisit) and complete. A record with a missing segment, a length
     that doesn't match or broken chunks is returned with ``complete`` false.
     """
@@ -177,6 +192,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     segment = F.struct("segment", "whole", "size", "packed")
     first = F.col("segment") == 1
     groups = records.groupBy("origin_id").agg(
+        F.max("page_id").alias("page_id"),
         F.max(F.when(first, F.col("type"))).alias("type"),
         F.max(F.when(first, F.col("refers_to"))).alias("refers_to"),
         F.max("digest").alias("digest"),
@@ -185,7 +201,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     )
     groups = groups.withColumnRenamed("origin_id", "record_id")
     return groups.mapInArrow(
-        _joined, "record_id string, type string, refers_to string, digest string, payload binary, payload_digest string, complete boolean"
+        _joined, "record_id string, page_id string, type string, refers_to string, digest string, payload binary, payload_digest string, complete boolean"
     )
 
 
@@ -194,18 +210,18 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "archives")
     pages = read_table(spark, base_dir, "pages")
     write_archives(pages.select(F.col("page_id").alias("id"), F.col("url").alias("uri"), F.col("html").alias("payload")), path)
-    number = lambda name: F.regexp_extract(name, r"(-?\d+)$", 1).cast("long")
     records = read_archives(spark, path).select(
-        number("record_id").alias("page_id"),
+        "record_id",
+        F.col("page_id").cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("own_bytes"),
         F.when(F.col("type") == "revisit", F.col("digest")).otherwise(F.col("payload_digest")).alias("payload_digest"),
         F.col("type").alias("record_type"),
-        F.when(F.col("refers_to").isNotNull(), number("refers_to")).alias("refers_to"),
+        F.col("refers_to").alias("kept_record"),
         "complete",
     )
     # A revisit holds no payload: its size is that of the record it refers to.
-    own = records.where("record_type <> 'revisit'").withColumn("payload_bytes", F.col("own_bytes"))
-    kept = own.select(F.col("page_id").alias("refers_to"), "payload_bytes")
-    again = records.where("record_type = 'revisit'").join(kept, "refers_to", "left")
+    own = records.where("record_type <> 'revisit'").withColumn("payload_bytes", F.col("own_bytes")).withColumn("refers_to", F.lit(None).cast("long"))
+    kept = own.select(F.col("record_id").alias("kept_record"), F.col("page_id").alias("refers_to"), "payload_bytes")
+    again = records.where("record_type = 'revisit'").join(kept, "kept_record", "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "complete"]
     return own.select(columns).union(again.select(columns))

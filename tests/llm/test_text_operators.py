@@ -174,6 +174,19 @@ def test_archives_give_payloads_back(spark, tmp_path):
             assert bytes(got[i]["payload"]) == data
 
 
+def test_archives_keep_repeated_pages_and_pages_without_id(spark, tmp_path):
+    long = "".join(f"<p>{i}</p>" for i in range(3000))
+    pages = [(1, long), (1, long), (1, "other" + long), (2, long), (None, long), (None, "alone"), (None, "alone"), (3, "")]
+    spark.createDataFrame([(i, None, p) for i, p in pages], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    rows = warc.archived_pages(spark, str(tmp_path)).collect()
+    digest = lambda p: base64.b32encode(hashlib.sha1(p.encode()).digest()).decode()
+    got = collections.Counter((r["page_id"], r["payload_bytes"], r["payload_digest"]) for r in rows)
+    assert got == collections.Counter((i, len(p), digest(p)) for i, p in pages)
+    assert all(r["complete"] for r in rows)
+    assert collections.Counter(r["record_type"] for r in rows) == {"response": 4, "revisit": 4}
+    assert {r["refers_to"] for r in rows if r["page_id"] == 1 and r["record_type"] == "revisit"} == {2}
+
+
 def test_nearest_vectors_have_good_recall(spark):
     rng = np.random.default_rng(7)
     x = rng.standard_normal((1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
