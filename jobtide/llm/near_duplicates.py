@@ -36,8 +36,8 @@ SIMILARITY_PERCENT = 75
 BANDS, ROWS = 40, 5
 MINIMA = BANDS * ROWS
 SIGNATURE_WORDS = -(-2 * MINIMA // 64)
-#: Four standard deviations of the estimate below the similarity asked for.
-ESTIMATE_MARGIN = 0.13
+#: Over six standard deviations of the estimate below the similarity asked for, as bits of short texts agree by chance less evenly.
+ESTIMATE_MARGIN = 0.25
 #: Members of a bucket that one comparison holds; larger buckets are compared block by block.
 BLOCK = 1024
 FIRST_PARTNERS, MORE_PARTNERS = 1, 8

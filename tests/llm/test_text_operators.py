@@ -9,6 +9,7 @@ import re
 import textwrap
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from jobtide.llm import benchmark_leaks, licences, line_runs, near_duplicates, neighbours, private_data, token_ids, toxicity, url_filter, warc
@@ -57,6 +58,17 @@ def test_near_duplicate_groups_equal_all_pairs(spark):
     assert len(set(root)) < len(texts)
 
 
+def test_short_texts_at_the_limit_are_compared_whatever_their_estimate():
+    # Pairs of seven shingles that share six: a similarity of exactly 0.75.
+    texts = [f"{' '.join(f'p{i}w{k}' for k in range(10))} {end}" for i in range(3000) for end in ("a", "b")]
+    batch = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(6000), pa.int64()), "text": pa.array([t.encode() for t in texts], pa.binary())})
+    signed, parity = (pa.Table.from_batches(step(iter([batch]))).combine_chunks() for step in (near_duplicates._signed, near_duplicates._parity))
+    doc = pa.array(np.arange(6000))
+    rows = {"bucket": pa.array(np.arange(6000) // 2), "doc_id": doc, "component": doc, "n_shingles": signed["n_shingles"].chunk(0), "bits": signed["bits"].chunk(0), "parity": parity["parity"].chunk(0)}
+    found = near_duplicates._best_partners(1)(iter([pa.RecordBatch.from_pydict(rows)]))
+    assert sum(b.num_rows for b in found) == 3000
+
+
 def test_near_duplicates_of_nothing_and_without_ids(spark):
     assert near_duplicates.near_duplicate_groups(frame(spark, []).where("false")).count() == 0
     rows = spark.createDataFrame([(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (5, "a b c d e f")], "doc_id long, text string")
