@@ -83,10 +83,10 @@ def repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) -> DataFram
         tail = ranks.select("doc_id", F.col("at").alias("tail_at"), F.col("rank").alias("tail"))
         runs = asked.where(F.col("length").between(size, 2 * size - 1)).distinct().join(ranks, ["doc_id", "at"])
         runs = runs.withColumn("tail_at", F.col("at") + F.col("length") - size).join(tail, ["doc_id", "tail_at"])
-        told = ["length", "rank", "tail"]
-        first = runs.groupBy(*told).agg(F.min("doc_id").alias("doc"), F.max("doc_id").alias("last"), F.count("*").alias("n")).where("n > 1")
-        begin = runs.join(first, told).where("doc_id = doc").groupBy(*told).agg(F.min("at").alias("begin"))
-        later = runs.join(first.join(begin, told), told).where("doc_id > doc or at > begin").select("doc_id", "at", "length")
+        # A run told by the same ranks as an earlier one is a copy. The first of each kind is looked up by its
+        # place, so a run that very many documents share is no burden.
+        first = runs.groupBy("length", "rank", "tail").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+        later = runs.select("doc_id", "at", "length").join(first.select("first.*", "length"), ["doc_id", "at", "length"], "left_anti")
         later = stored(later, "copies")
         copies = later if copies is None else copies.union(later)
         asked = asked.where(F.col("length") >= 2 * size)
@@ -111,15 +111,14 @@ def without_repeated_lines(documents: DataFrame, min_words: int = MIN_WORDS) ->
     a doc_id lose the same lines. A column ``n_chars``, where there is one, is counted anew.
     """
     cut = repeated_lines(documents, min_words).groupBy("doc_id").agg(F.collect_set("place").alias("cut"))
-    cut = cut.select(F.col("doc_id").alias("cut_id"), "cut")
-    columns = [F.col(f"d.{c}") for c in documents.columns]
-    joined = documents.alias("d").join(cut, F.col("d.doc_id") == F.col("cut_id"), "left")
-    kept = F.filter(F.split("d.text", "\n", -1), lambda line, place: ~F.array_contains("cut", place))
-    text = F.when(F.col("cut").isNull(), F.col("d.text")).otherwise(F.array_join(kept, "\n"))
-    joined = joined.select(*columns, "cut", text.alias("left_text"))
-    joined = joined.where(F.col("cut").isNull() | F.col("left_text").rlike(r"[^ \t-\r]"))
-    made = {"text": F.col("left_text")} | ({"n_chars": F.length("left_text").cast("long")} if "n_chars" in documents.columns else {})
-    return joined.select(*(F.when(F.col("cut").isNull(), F.col(c)).otherwise(made[c]).alias(c) if c in made else F.col(c) for c in documents.columns))
+    joined = documents.select("doc_id", F.struct("*").alias("row")).join(cut, "doc_id", "left")
+    kept = F.filter(F.split("row.text", "\n", -1), lambda line, place: ~F.array_contains("cut", place))
+    joined = joined.withColumn("left", F.when(F.col("cut").isNotNull(), F.array_join(kept, "\n")))
+    joined = joined.where(F.col("left").isNull() | F.col("left").rlike(r"[^ \t-\r]"))
+    row = F.col("row").withField("text", F.col("left"))
+    if "n_chars" in documents.columns:
+        row = row.withField("n_chars", F.length("left").cast(documents.schema["n_chars"].dataType))
+    return joined.select(F.when(F.col("left").isNull(), F.col("row")).otherwise(row).alias("row")).select("row.*")
 
 
 def line_deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:

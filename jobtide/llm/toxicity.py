@@ -28,7 +28,7 @@ LEAST_DOCUMENTS = 5
 #: Lengths of the word beginnings that count as features.
 BEGINNINGS = (4, 5, 6)
 #: Words whose features a task remembers.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 100_000
 PENALTY, STEPS = 1e-3, 600
 #: Chance of any severity above the lowest from which a document is rejected.
 REJECT_FROM = 0.5
@@ -100,6 +100,9 @@ class SeverityModel:
         score = sum(self.weights[place] * _value(n, len(words)) for place, n in counts.items())
         return 1 / (1 + np.exp(np.clip(self.thresholds - score, -30, 30)))
 
+    def rejects(self, text: str | None) -> bool:
+        return bool(self.above(text)[0] >= REJECT_FROM)
+
 
 def fit_severity(documents: DataFrame, grades: DataFrame) -> SeverityModel:
     """A model from ``grades`` (doc_id, grade from 0) of at most ``TRAINING_ROWS`` documents, chosen by a hash of the id."""
@@ -168,9 +171,17 @@ def severity_grades(labels: DataFrame) -> DataFrame:
 
 
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the severity model does not reject."""
-    rejected = severity(documents, fit_severity(documents, severity_grades(labels))).where("toxic").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(documents.columns)
+    """The documents that the severity model does not reject.
+
+    Every row is judged by its own text: repeated rows alike, rows without a doc_id as well.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(fit_severity(documents, severity_grades(labels)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not shared.value.rejects(text.as_py()) for text in batch.column("text")], pa.bool_()))
+
+    return documents.mapInArrow(run, documents.schema)
 
 
 def toxic_severity(spark: SparkSession, base_dir: str) -> DataFrame:

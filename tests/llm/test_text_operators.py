@@ -284,3 +284,21 @@ def test_severity_model_on_held_out_texts(spark):
     assert not scored[400]["toxic"] and not scored[401]["toxic"]
     nothing = toxicity.severity(documents, toxicity.fit_severity(documents, grades.where("false")))
     assert nothing.where("toxic").count() == 0
+
+
+def test_repeated_lines_are_cut_whatever_other_columns_are_called(spark):
+    passage = words(random.Random(3), 60)
+    rows = [(i, f"own {i}\n{passage}", "c", 5, "l", "r", 2) for i in range(3)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, cut string, cut_id int, left_text string, row string, left int")
+    got = sorted(tuple(r) for r in line_runs.without_repeated_lines(frame).collect())
+    assert got == [rows[0], *((i, f"own {i}", *rows[i][2:]) for i in (1, 2))]
+
+
+def test_toxic_rows_go_with_or_without_an_id(spark):
+    # Made-up words stand for toxic language.
+    rows = [(i, f"{'vile scum' if i % 3 == 0 else 'kind people'} number {i}", "x") for i in range(300)]
+    frame = spark.createDataFrame([*rows, (None, "vile scum here", "x"), (None, None, "x"), rows[1]], "doc_id long, text string, toxic string")
+    labels = spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    left = toxicity.without_toxic(frame, labels)
+    assert left.columns == frame.columns
+    assert sorted(r[0] or -1 for r in left.collect()) == sorted([-1, 1, *(i for i in range(300) if i % 3)])
