@@ -209,12 +209,9 @@ def read_vocabulary(folder: str | None = None, file: str = VOCABULARY_FILE) -> V
         return Vocabulary(f.read())
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Each document's ids: doc_id, ids. A null or empty text has none; other columns are ignored.
-
-    The vocabulary (some ten thousand tokens, whatever the input) goes to the tasks once.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
+def _encoding(spark: SparkSession, vocabulary: Vocabulary):
+    """A step from doc_id, text to doc_id, ids. The vocabulary (some ten thousand tokens, whatever the input) goes to the tasks once."""
+    shared = spark.sparkContext.broadcast(vocabulary)
     key = uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,12 +224,12 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ids = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(each)))
                 yield pa.record_batch([part.column("doc_id"), ids], ["doc_id", "ids"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return run
 
 
-def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The text of each row's ids: doc_id, ids, text. Tokens are joined by a space and keep their end marks."""
-    shared = encoded.sparkSession.sparkContext.broadcast([vocabulary.strings.get(i, "") for i in range(max(vocabulary.strings) + 1)])
+def _decoding(spark: SparkSession, vocabulary: Vocabulary):
+    """A step from doc_id, ids to doc_id, ids, text."""
+    shared = spark.sparkContext.broadcast([vocabulary.strings.get(i, "") for i in range(max(vocabulary.strings) + 1)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = pa.array(shared.value, pa.string())
@@ -245,12 +242,27 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 texts = pc.binary_join(pa.ListArray.from_arrays(ends, tokens), " ")
                 yield pa.record_batch([part.column("doc_id"), ids, texts], ["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
+    return run
+
+
+def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Each row's ids: doc_id, ids. A null or empty text has none; repeated rows stay; other columns are ignored."""
+    return documents.select("doc_id", "text").mapInArrow(_encoding(documents.sparkSession, vocabulary), "doc_id long, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The text of each row's ids: doc_id, ids, text. Tokens are joined by a space and keep their end marks."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoding(encoded.sparkSession, vocabulary), "doc_id long, ids array<int>, text string")
 
 
 def with_token_text(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Documents encoded and decoded again: doc_id, ids, text."""
-    return decode_ids(encode_texts(documents, vocabulary), vocabulary)
+    """Documents encoded and decoded again: doc_id, ids, text. One Python worker of a task does both."""
+    encode, decode = _encoding(documents.sparkSession, vocabulary), _decoding(documents.sparkSession, vocabulary)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from decode(encode(batches))
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, text string")
 
 
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
