@@ -42,7 +42,7 @@ def _as_of_col(as_of) -> Column:
     return F.lit(as_of).cast("date")
 
 
-def _utc_date(ts: Column) -> Column:
+def utc_date(ts: Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     days = F.floor(F.unix_seconds(ts) / F.lit(86400))
     return F.date_add(F.lit("1970-01-01").cast("date"), days.cast("int"))
@@ -76,7 +76,7 @@ def normalize_date(raw: Column, as_of) -> Column:
     )
     return (
         F.when(raw.isNull() | (text == ""), F.lit(None).cast("date"))
-        .when(text.rlike(ISO_DATETIME) & iso_ts.isNotNull(), _utc_date(iso_ts))
+        .when(text.rlike(ISO_DATETIME) & iso_ts.isNotNull(), utc_date(iso_ts))
         .when(text.rlike(ISO_DATE) & F.try_to_date(text, "yyyy-MM-dd").isNotNull(), F.try_to_date(text, "yyyy-MM-dd"))
         .when(text.rlike(DAY_FIRST_DATE) & F.try_to_date(text, "dd-MM-yyyy").isNotNull(), F.try_to_date(text, "dd-MM-yyyy"))
         .otherwise(F.coalesce(relative, month_ago))

@@ -23,6 +23,8 @@ from jobtide.streaming.first_seen import run_first_seen_stream
 log = logging.getLogger(__name__)
 
 AS_OF = "2026-08-01"
+# Files that one micro-batch of the first-arrival stream reads; the result is the same for any number.
+FILES_PER_BATCH = 1000
 
 
 def _latest(spark, base) -> DataFrame:
@@ -118,12 +120,18 @@ def source_overlap(spark: SparkSession, base: str) -> DataFrame:
     return R.source_overlap(with_match_key(exact))
 
 
-def clean_table(spark: SparkSession, base: str, opts: C.CleanOptions = C.CleanOptions()) -> DataFrame:
-    """The clean posting table, computed lazily (not written)."""
+def clean_table(
+    spark: SparkSession,
+    base: str,
+    opts: C.CleanOptions = C.CleanOptions(),
+    files: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """The clean posting table, computed lazily (not written), of the newest of ``files`` (by default of all)."""
+    latest = _latest(spark, base) if files is None else read_latest_records(read_records(spark, base, "raw_postings"), files)
     gaz = build_gazetteer(read_table(spark, base, "cantons"), read_table(spark, base, "place_aliases"))
-    return C.clean_postings(
-        _latest(spark, base), gaz, read_table(spark, base, "skill_catalog"), read_table(spark, base, "career_terms"), opts
-    )
+    skills, terms = read_table(spark, base, "skill_catalog"), read_table(spark, base, "career_terms")
+    return C.clean_postings(latest, gaz, skills, terms, opts, keep)
 
 
 def build_clean_postings(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -238,8 +246,7 @@ def stream_first_seen_postings(spark: SparkSession, base: str) -> DataFrame:
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/raw_postings.parquet")
     is_folder = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
     source, glob = (f"{base}/raw_postings.parquet", "*.parquet") if is_folder else (base, "raw_postings.parquet")
-    # All files at hand make one micro-batch, so their order among each other doesn't matter.
-    out = run_first_seen_stream(spark, source, schema, f"{root}/table", f"{root}/checkpoint", glob=glob, files_per_trigger=2**31 - 1)
+    out = run_first_seen_stream(spark, source, schema, f"{root}/table", f"{root}/checkpoint", glob=glob, files_per_trigger=FILES_PER_BATCH)
     return out.select("portal", "posting_key", "record_id", "fetched_at")
 
 

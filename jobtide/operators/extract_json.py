@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from jobtide.functions.json import is_json, is_json_array, is_json_object, opens_with
 from jobtide.functions.text import WS, strip_html, try_cast, utrim
 from jobtide.operators.dedup import keep_first
 
@@ -61,29 +62,6 @@ def responses(payloads: DataFrame, source: str, kind: str = "listing") -> DataFr
     )
 
 
-def is_json(text: Column) -> Column:
-    """Whether the whole text is one valid JSON value; null gives false.
-
-    Spark's JSON functions read the first value and ignore what follows it. Text after
-    the value would have to start with ``]`` to pass inside an array of one element, and
-    with ``}`` or ``,`` to pass inside an object, so a text that passes in both has none.
-    A field name may occur twice in an object, as in most JSON readers.
-    """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    as_field = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return F.coalesce(alone & as_field, F.lit(False))
-
-
-def is_json_array(body: Column) -> Column:
-    """Whole body is valid JSON and its top level is an array."""
-    return is_json(body) & F.json_array_length(body).isNotNull()
-
-
-def is_json_object(body: Column) -> Column:
-    """Whole body is valid JSON and its top level is an object."""
-    return is_json(body) & F.json_object_keys(body).isNotNull()
-
-
 def json_records(items: Column, fields: str) -> Column:
     """Each JSON text of an array as a record with ``fields``.
 
@@ -464,8 +442,7 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     t = utrim(body)
     src, kind = F.col("source"), F.col("kind")
     valid = is_json(body)
-    is_array = F.json_array_length(body).isNotNull()
-    is_object = F.json_object_keys(body).isNotNull()
+    is_array, is_object = opens_with(body, "["), opens_with(body, "{")
     wants_array = src.isin(*ARRAY_SOURCES) | ((src == "coresignal") & (kind == "listing"))
     wants_object = src.isin(*OBJECT_FORMS) | ((src == "coresignal") & (kind == "detail"))
     inner_ok = F.lit(False)

@@ -5,9 +5,10 @@ Plan shape, chosen for large inputs:
 1. The batch manifest picks each portal's newest file; the chosen file names
    are pushed into the record scan as a filter.
 2. One projection maps every portal to the unified schema.
-3. Only the columns the dedup keys need (title, company, date, portal) are
-   computed before deduplication; both dedup levels are map-side-combined
-   aggregations.
+3. Both dedup levels are map-side-combined aggregations over the key columns
+   alone (title, company, date, portal, position). The surviving record ids
+   then pick their rows, so descriptions cross a shuffle at most once, and
+   results that don't return them never read them.
 4. The expensive text work (places, skills, careers, experience) runs after
    deduplication, only on surviving rows, as narrow projections against
    dictionaries compiled into the plan.
@@ -141,11 +142,17 @@ def clean_postings(
     skills: DataFrame,
     terms: DataFrame,
     opts: CleanOptions = CleanOptions(),
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """The clean posting table (26 columns) from the newest raw records of every portal."""
-    _, final = deduplicate(keyed_union(latest, opts.as_of), opts)
-    enriched = enrich(final, gazetteer, skills, terms, opts)
-    return enriched.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS])
+    """The clean posting table (26 columns) from the newest raw records of every portal.
+
+    ``keep`` names further columns of the unified rows to return, such as ``record_id``.
+    """
+    keyed = keyed_union(latest, opts.as_of)
+    _, final = deduplicate(dedup_columns(keyed), opts)
+    survivors = keyed.join(final.select("record_id"), "record_id", "left_semi")
+    enriched = enrich(survivors, gazetteer, skills, terms, opts)
+    return enriched.select(*[F.col(c).cast(t).alias(c) for c, t in CLEAN_COLUMNS], *keep)
 
 
 def dedup_funnel(keyed: DataFrame, opts: CleanOptions = CleanOptions()) -> DataFrame:

@@ -8,10 +8,13 @@ A *batch* is the set of records one fetch run of one portal stored, named
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from jobtide.functions.json import is_json_array
 from jobtide.sources.tables import PORTALS
 
 # Routing order: the longer prefix must be tested before the shorter one it contains.
@@ -163,24 +166,31 @@ def read_raw_batch(spark: SparkSession, folder: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(folder)
 
 
-def scan_json_batches(spark: SparkSession, paths, record_schema: str) -> tuple[DataFrame, DataFrame]:
-    """Read JSON-array batch files into records stamped with file name and position.
+def scan_json_batches(spark: SparkSession, folder: str, record_schema: str) -> DataFrame:
+    """Records of a folder of JSON batch files: file_name, pos (in the file's array, from 0), status, and the record's fields.
+
+    Records have the status ``ok``. A file without any gives one row without a position:
+    ``empty`` if it has no content or an empty array, ``broken`` if it is no valid JSON array, such as
+    one cut off in the middle. Other files are not affected. A folder without files is an error.
 
-    Each file is read whole (a JSON array cannot be split), its elements are
-    exploded with their position as ``row_ord`` and parsed with the given
-    schema. A malformed, truncated or non-array file yields no records; it is
-    returned in the second frame of rejects so the run can report it. A
-    zero-byte file holds no text at all and appears in neither frame.
+    An array can't be split, so a file is read by one task; a large folder has many of them.
     """
-    raw = spark.read.option("wholetext", True).text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
-    )
-    parsed = raw.select("file_name", F.from_json("value", "array<string>").alias("items"), F.ltrim("value").alias("v"))
-    good = parsed.where(F.col("items").isNotNull() & F.col("v").startswith("["))
-    rejects = parsed.where(F.col("items").isNull() | ~F.col("v").startswith("[")).select("file_name")
-    records = good.select("file_name", F.posexplode("items").alias("row_ord", "item")).select(
-        "file_name",
-        F.col("row_ord").cast("long").alias("row_ord"),
-        F.from_json("item", record_schema).alias("r"),
-    ).select("file_name", "row_ord", "r.*")
-    return records, rejects
+    raw = spark.read.text(folder, wholetext=True)
+    # Spark's readers skip files of no length, so those are only known from the listing.
+    names = [(unquote(path.rsplit("/", 1)[1]),) for path in raw.inputFiles()]
+    if not names:
+        raise FileNotFoundError(f"no batch file in {folder}")
+    files = spark.createDataFrame(names, "file_name string")
+    valid = F.when(is_json_array(F.col("value")), F.from_json("value", "array<string>"))
+    read = raw.select(F.col("_metadata.file_name").alias("file_name"), F.lit(True).alias("has_text"), "value").withColumn("items", valid)
+    read = read.select("file_name", "has_text", "items", (F.btrim("value", F.lit(" \t\r\n")) == "").alias("is_blank"))
+    no_record = F.coalesce("is_blank", F.lit(True)) | (F.size("items") == 0)
+    status = F.when(F.size("items") > 0, "ok").when(no_record, "empty").otherwise("broken")
+    rows = files.join(read, "file_name", "left").select("file_name", status.alias("status"), F.posexplode_outer("items").alias("pos", "item"))
+    record = F.from_json("item", record_schema).alias("r")
+    return rows.select("file_name", F.col("pos").cast("long").alias("pos"), "status", record).select("file_name", "pos", "status", "r.*")
+
+
+def broken_files(scanned: DataFrame) -> DataFrame:
+    """Names of the files of a scan that could not be read."""
+    return scanned.where("status = 'broken'").select("file_name")

@@ -1,44 +1,26 @@
-"""Incremental ingest: emit each portal posting once, at its first arrival.
-
-Raw records are read as a file stream. The memory of keys already emitted is a
-keyed state store (``applyInPandasWithState`` grouped by portal and posting
-key), so a micro-batch looks up only the keys it carries, whatever the size of
-the table written so far. Before the state operator's shuffle, every input
-partition is cut down to its first row per key (a map-side reduction done by
-hand, since a streaming plan has no partial aggregate here), so a key holding
-a third of all rows reaches the shuffle as one row per partition. The state is committed with the checkpoint and the
-Parquet file sink records committed files in its own log: a micro-batch
-replayed after a restart emits no key twice.
-
-The state store provider is the one the session names; when the session names
-none, RocksDB is chosen, which keeps the seen keys on executor disk rather than
-in executor memory. The number of state partitions is fixed by the first run
-of a checkpoint (``spark.sql.shuffle.partitions`` at that time), so size it for
-the expected number of distinct keys before the first run.
+"""Incremental ingest: each portal posting once, with the record that arrived first.
+
+Raw records are read as a file stream. Every micro-batch is reduced to the first record of each
+of its keys by Spark's own aggregation, and these rows are added to the target. The table that
+readers see has the earliest row of each key over all micro-batches. So a record that was fetched
+earlier but comes in later corrects the table, and the result doesn't depend on how the input is
+split, nor on the order of files. A micro-batch that is repeated after a restart adds
+rows that are there already, which changes nothing.
+
+A micro-batch costs what its own records cost, whatever the size of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from jobtide.operators.dedup import keep_first
 from jobtide.sources.batches import portal_of
 
 RESULT_SCHEMA = "portal string, posting_key string, record_id bigint, fetched_at timestamp"
-STATE_SCHEMA = "record_id bigint"
 KEY = ["portal", "posting_key"]
 ORDER = ["fetched_at", "record_id"]
-STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Reduced rows held per input partition before they are compacted again.
-COMPACT_ROWS = 200_000
-# Rows per frame handed back to Spark from the per-partition reduction.
-OUTPUT_CHUNK_ROWS = 10_000
 
 
 def posting_key(portal: Column, id_: Column, url: Column) -> Column:
@@ -69,84 +51,10 @@ def first_arrivals(batch: DataFrame) -> DataFrame:
     return first.select(*KEY, "record_id", "fetched_at")
 
 
-def _first_per_key(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows of ``pdf`` that come first for their key, ascending with nulls first, as Spark orders."""
-    ordered = pdf.sort_values(ORDER, na_position="first", kind="mergesort")
-    return ordered.drop_duplicates(KEY, keep="first")
-
-
-def _reduce_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """First row per key of a whole input partition, yielded in chunks.
-
-    Each Arrow batch is reduced as it arrives and the reduced rows are
-    compacted whenever they pile up, so memory stays bounded by the number of
-    distinct keys in the partition, as with Spark's own partial aggregation.
-    """
-    kept: list[pd.DataFrame] = []
-    held = 0
-    for pdf in batches:
-        first = _first_per_key(pdf)
-        kept.append(first)
-        held += len(first)
-        if held > COMPACT_ROWS and len(kept) > 1:
-            kept = [_first_per_key(pd.concat(kept, ignore_index=True))]
-            held = len(kept[0])
-    if not kept:
-        return
-    out = kept[0] if len(kept) == 1 else _first_per_key(pd.concat(kept, ignore_index=True))
-    out = out[[*KEY, "record_id", "fetched_at"]]
-    for start in range(0, len(out), OUTPUT_CHUNK_ROWS):
-        yield out.iloc[start : start + OUTPUT_CHUNK_ROWS]
-
-
-def _emit_if_new(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Emit the key's first row of this micro-batch unless an earlier micro-batch emitted the key.
-
-    After the per-partition reduction a key brings at most one row per input
-    partition. The frames are folded into a running first row, so a key
-    present in every partition never has all its rows in memory at once;
-    most keys bring a single row, which needs no sort.
-    """
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for pdf in frames:
-        if not len(pdf):
-            continue
-        rows = pdf if best is None else pd.concat([best, pdf], ignore_index=True)
-        best = rows if len(rows) == 1 else _first_per_key(rows).iloc[:1]
-    if best is None:
-        return
-    rid = best["record_id"].iloc[0]
-    state.update((int(rid) if pd.notna(rid) else None,))
-    yield best[[*KEY, "record_id", "fetched_at"]]
-
-
-def first_seen_stream(records: DataFrame) -> DataFrame:
-    """Streaming plan: first arrival per key across all micro-batches, as an append-only stream."""
-    keyed = keyed_records(records)
-    reduced = keyed.mapInPandas(_reduce_partition, RESULT_SCHEMA)
-    return reduced.groupBy(*KEY).applyInPandasWithState(
-        _emit_if_new,
-        outputStructType=RESULT_SCHEMA,
-        stateStructType=STATE_SCHEMA,
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def _target_frame(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(RESULT_SCHEMA).parquet(target)
-    except Exception:
-        return None
-
-
-def _ensure_state_provider(spark: SparkSession) -> None:
-    if spark.conf.get(STATE_PROVIDER_CONF, None) is None:
-        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+def first_seen_table(spark: SparkSession, target: str) -> DataFrame:
+    """The first record of every key, over all micro-batches that were added to ``target``."""
+    rows = spark.read.schema(RESULT_SCHEMA).parquet(target)
+    return keep_first(rows, KEY, [F.col(c) for c in ORDER]).select(*KEY, *reversed(ORDER))
 
 
 def run_first_seen_stream(
@@ -158,30 +66,22 @@ def run_first_seen_stream(
     glob: str = "*.parquet",
     files_per_trigger: int = 1,
 ) -> DataFrame:
-    """Process every file under ``source_dir`` now available, then return the target table.
+    """Process every file under ``source_dir`` now available, then return the table of first arrivals.
 
-    Files are taken in arrival order, ``files_per_trigger`` per micro-batch;
-    the query stops once the backlog is done (``availableNow``). New keys are
-    appended to the Parquet table at ``target``.
+    The query takes ``files_per_trigger`` files per micro-batch and stops once the backlog is done
+    (``availableNow``). A later run with the same ``checkpoint`` goes on with new files only.
     """
-    _ensure_state_provider(spark)
+    spark.createDataFrame([], RESULT_SCHEMA).write.mode("append").parquet(target)
     stream = (
         spark.readStream.schema(schema)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_trigger)
         .parquet(source_dir)
     )
-    q = (
-        first_seen_stream(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", target)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    out = _target_frame(spark, target)
-    if out is None:
-        return spark.createDataFrame([], RESULT_SCHEMA)
-    return out
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        first_arrivals(batch).write.mode("append").parquet(target)
+
+    query = stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return first_seen_table(spark, target)

@@ -6,7 +6,7 @@ import os
 
 import duckdb
 
-TABLES = ("raw_postings", "batch_files", "payloads", "career_terms", "skill_catalog", "cantons", "place_aliases")
+TABLES = ("raw_postings", "batch_files", "payloads", "contest_stages", "career_terms", "skill_catalog", "cantons", "place_aliases")
 
 
 def duck(base):

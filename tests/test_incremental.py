@@ -69,47 +69,19 @@ def test_monthly_merge_equals_closed_form(spark, data_root):
     assert again == want
 
 
-def test_partition_reduction_and_state_fold_keep_the_first_row(monkeypatch):
-    import pandas as pd
-
-    from jobtide.streaming import first_seen as FS
-
-    monkeypatch.setattr(FS, "COMPACT_ROWS", 3)
-    monkeypatch.setattr(FS, "OUTPUT_CHUNK_ROWS", 2)
-    t = pd.Timestamp
-    # A hot key spread over every batch, a null time (sorts first), and a tie on time broken by record id.
-    rows = [
-        ("jooble", "hot", 9, t("2026-01-03")),
-        ("jooble", "a", 4, t("2026-01-02")),
-        ("jooble", "hot", 7, t("2026-01-02")),
-        ("jooble", "b", 5, t("2026-01-05")),
-        ("jooble", "hot", 8, None),
-        ("linkedin", "a", 3, t("2026-01-02")),
-        ("jooble", "a", 2, t("2026-01-02")),
-        ("jooble", "hot", 6, t("2026-01-01")),
-    ]
-    frame = pd.DataFrame(rows, columns=["portal", "posting_key", "record_id", "fetched_at"])
-    batches = [frame.iloc[i : i + 2] for i in range(0, len(frame), 2)]
-    reduced = pd.concat(list(FS._reduce_partition(iter(batches))), ignore_index=True)
-    want = {("jooble", "hot"): 8, ("jooble", "a"): 2, ("jooble", "b"): 5, ("linkedin", "a"): 3}
-    assert {(r.portal, r.posting_key): r.record_id for r in reduced.itertuples()} == want
-
-    class State:
-        exists = False
-        value = None
-
-        def update(self, v):
-            self.value = v
-
-    for key, rid in want.items():
-        mine = frame[(frame.portal == key[0]) & (frame.posting_key == key[1])]
-        per_row = [mine.iloc[[i]] for i in range(len(mine))]
-        state = State()
-        out = list(FS._emit_if_new(key, iter(per_row), state))
-        assert len(out) == 1 and int(out[0].record_id.iloc[0]) == rid and state.value == (rid,)
-        seen = State()
-        seen.exists = True
-        assert list(FS._emit_if_new(key, iter(per_row), seen)) == []
+def test_first_seen_stream_corrects_what_it_wrote_when_earlier_records_come_late(spark, tmp_path):
+    time = dt.datetime(2026, 3, 1)
+    rows = [(i, "jooble_x", f"k{i % 7}", None, time + dt.timedelta(hours=i // 2)) for i in range(60)] + [(60, "jooble_x", " ", None, time)]
+    schema = "record_id long, batch_file string, id string, url string, fetched_at timestamp"
+    frame = spark.createDataFrame(rows, schema)
+    want = {tuple(r) for r in first_arrivals(frame).collect()}
+    source, target, checkpoint = (str(tmp_path / n) for n in ("in", "out", "seen"))
+    for k, start in enumerate(range(60, -1, -10)):  # the newest records come first
+        frame.where(F.col("record_id").between(start, start + 9)).coalesce(1).write.mode("append").parquet(source)
+        if k in (3, 6):  # two runs, one file at a time
+            got = run_first_seen_stream(spark, source, frame.schema, target, checkpoint)
+    assert {tuple(r) for r in got.select("portal", "posting_key", "record_id", "fetched_at").collect()} == want
+    assert len(want) == got.count() == 7
 
 
 def test_first_seen_stream_reads_a_folder_table_like_one_file(spark, data_root, tmp_path):

@@ -4,7 +4,10 @@ import json
 import os
 import tempfile
 
-from jobtide.sources.batches import read_raw_batch, scan_json_batches, write_raw_batch
+import pytest
+from pyspark.errors import AnalysisException
+
+from jobtide.sources.batches import broken_files, read_raw_batch, scan_json_batches, write_raw_batch
 
 SCHEMA = "title string, organization string, salary_min double"
 
@@ -14,7 +17,7 @@ def _write(folder, name, text):
         fh.write(text)
 
 
-def test_scan_json_batches_keeps_position_and_rejects_bad_files(spark):
+def test_scan_keeps_positions_and_reports_files_without_records(spark):
     folder = tempfile.mkdtemp(prefix="json-batches-")
     # Made-up batch files: two good arrays, an empty array, a truncated file,
     # an error object and an empty file.
@@ -26,15 +29,29 @@ def test_scan_json_batches_keeps_position_and_rejects_bad_files(spark):
     _write(folder, "multitrabajos_batch_20260104_0900.json", '[{"title": "Cortado')
     _write(folder, "coresignal_batch_20260105_0900.json", '{"error": "rate limited"}')
     _write(folder, "jobspy_batch_20260106_0900.json", "")
-    records, rejects = scan_json_batches(spark, folder, SCHEMA)
-    got = sorted((r.file_name, r.row_ord, r.title, r.organization, r.salary_min) for r in records.collect())
-    assert got == [
-        ("jooble_batch_20260102_0900.json", 0, "Chef", None, None),
-        ("linkedin_batch_20260101_0900.json", 0, "Analista Contable", "Grupo Ñandú", 900.5),
-        ("linkedin_batch_20260101_0900.json", 1, "Contador", None, None),
-    ]
-    bad = sorted(r.file_name for r in rejects.collect())
-    assert bad == ["coresignal_batch_20260105_0900.json", "multitrabajos_batch_20260104_0900.json"]
+    _write(folder, "jobspy_batch_20260107_0900.json", '[\n{"title": "Con\\nsalto"},\n7]\n')
+    _write(folder, "jobspy_batch_20260108_0900.json", " \n")
+    got = {tuple(r) for r in scan_json_batches(spark, folder, SCHEMA).collect()}
+    assert got == {
+        ("linkedin_batch_20260101_0900.json", 0, "ok", "Analista Contable", "Grupo Ñandú", 900.5),
+        ("linkedin_batch_20260101_0900.json", 1, "ok", "Contador", None, None),
+        ("jooble_batch_20260102_0900.json", 0, "ok", "Chef", None, None),
+        ("jooble_batch_20260103_0900.json", None, "empty", None, None, None),
+        ("multitrabajos_batch_20260104_0900.json", None, "broken", None, None, None),
+        ("coresignal_batch_20260105_0900.json", None, "broken", None, None, None),
+        ("jobspy_batch_20260106_0900.json", None, "empty", None, None, None),
+        ("jobspy_batch_20260107_0900.json", 0, "ok", "Con\nsalto", None, None),
+        ("jobspy_batch_20260107_0900.json", 1, "ok", None, None, None),
+        ("jobspy_batch_20260108_0900.json", None, "empty", None, None, None),
+    }
+    broken = {r[0][:10] for r in broken_files(scan_json_batches(spark, folder, SCHEMA)).collect()}
+    assert broken == {"multitraba", "coresignal"}
+
+
+def test_a_folder_without_files_is_an_error(spark):
+    for folder in (tempfile.mkdtemp(prefix="json-batches-"), "/no/such/folder"):
+        with pytest.raises((FileNotFoundError, AnalysisException)):
+            scan_json_batches(spark, folder, SCHEMA)
 
 
 def test_rewriting_a_batch_replaces_only_that_batch(spark):
