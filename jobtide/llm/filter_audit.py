@@ -10,6 +10,7 @@ that begin alike share these rows; their number depends on the filters, not on t
 from __future__ import annotations
 
 import math
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +32,8 @@ WITH RECURSIVE prefixes (filter_order, step, bit, applied, mask, removed, redund
          m.mask & f.bit <> 0 AND m.mask & p.applied = 0,
          m.mask & f.bit <> 0 AND m.mask & p.applied <> 0
   FROM prefixes p
-  JOIN {filters} f ON p.applied & f.bit = 0
   JOIN {masks} m ON m.mask = p.mask
+  LATERAL VIEW explode(map_filter(:filters, (letter, bit) -> p.applied & bit = 0)) f AS letter, bit
 )
 SELECT * FROM prefixes WHERE step > 0
 """
@@ -89,8 +90,8 @@ def filter_orders(cells: DataFrame) -> DataFrame:
     """
     spark = cells.sparkSession
     cells = stored(cells, "cells")
-    filters = spark.createDataFrame(list(FILTERS.items()), "letter string, bit int")
-    prefixes = stored(spark.sql(ORDERS_SQL, masks=cells.select("mask").distinct(), filters=filters), "prefixes")
+    filters = F.create_map(*map(F.lit, chain(*FILTERS.items())))
+    prefixes = stored(spark.sql(ORDERS_SQL, {"filters": filters}, masks=cells.select("mask").distinct()), "prefixes")
 
     met = cells.join(F.broadcast(prefixes), "mask")  # at most 32 bit patterns of 325 prefixes
     total = lambda when, what="n": F.sum(F.when(when, F.col(what)).otherwise(0)).alias(what)
