@@ -152,7 +152,7 @@ def split_location(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_hard_skills(spark: SparkSession, base: str) -> DataFrame:
     """Hard skills of every record: supplied ones, else catalog skills found in the description."""
-    skills = TG.skill_list(read_table(spark, base, "skill_catalog"), "hard")
+    skills = TG.skill_lists(read_table(spark, base, "skill_catalog")).get("hard", [])
     r = _records(spark, base, "ai_key_skills", *DESC_COLS).withColumn("__text", F.lower(_desc()))
     supplied = X.join_or_null(F.col("ai_key_skills"), " | ")
     return r.select("record_id", TG.hard_skills(supplied, "__text", skills).alias("habilidades_hard"))
@@ -160,7 +160,7 @@ def tag_hard_skills(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_soft_skills(spark: SparkSession, base: str) -> DataFrame:
     """Soft skills from the catalog found in every record's description."""
-    skills = TG.skill_list(read_table(spark, base, "skill_catalog"), "soft")
+    skills = TG.skill_lists(read_table(spark, base, "skill_catalog")).get("soft", [])
     r = _records(spark, base, *DESC_COLS).withColumn("__text", F.lower(_desc()))
     return r.select("record_id", TG.tag_skills("__text", skills).alias("habilidades_soft"))
 
@@ -194,23 +194,18 @@ def _places(spark, base) -> tuple[DataFrame, Column]:
 
 def location_exact(spark: SparkSession, base: str) -> DataFrame:
     """Records whose place has a part equal to a gazetteer key; the leftmost part wins."""
-    gaz = G.Gazetteer(_gazetteer(spark, base))
+    entries = G.gazetteer_entries(_gazetteer(spark, base))
     r, place = _places(spark, base)
-    if not gaz.inline:
-        raise ValueError("gazetteer too large for the inline lookup; use resolve_location")
-    ex = gaz.exact(G.normalize_place(place))
-    out = r.select("record_id", ex.alias("m")).where(F.col("m").isNotNull())
+    out = r.select("record_id", G.exact_place(G.normalize_place(place), entries).alias("m")).where(F.col("m").isNotNull())
     return out.select("record_id", "m.ciudad", "m.provincia", "m.part_pos")
 
 
 def location_contains(spark: SparkSession, base: str) -> DataFrame:
     """Records whose normalised place contains a gazetteer key; the earliest key wins."""
-    gaz = G.Gazetteer(_gazetteer(spark, base))
+    entries = G.gazetteer_entries(_gazetteer(spark, base))
     r, place = _places(spark, base)
-    if not gaz.inline:
-        raise ValueError("gazetteer too large for the inline lookup; use resolve_location")
-    normed = r.withColumn("__norm", G.normalize_place(place))
-    out = normed.select("record_id", gaz.contains("__norm").alias("m")).where(F.col("m").isNotNull())
+    normed = r.select("record_id", G.normalize_place(place).alias("norm"))
+    out = normed.select("record_id", G.contained_place(F.col("norm"), entries).alias("m")).where(F.col("m").isNotNull())
     return out.select("record_id", "m.ciudad", "m.provincia", "m.g_ord")
 
 

@@ -11,6 +11,7 @@ from jobtide.jobs.enrich import PORTAL_CASE_SQL
 from jobtide.operators import extract_html as H
 from jobtide.operators import extract_json as J
 from jobtide.plans.sequence import global_sequence
+from jobtide.operators.reports import materialize
 from jobtide.sources.batches import portal_of, read_raw_batch
 from jobtide.sources.tables import read_records, read_table, scratch_path
 
@@ -166,7 +167,7 @@ def extract_public_vacancies(spark: SparkSession, base: str) -> DataFrame:
 def institution_counts(spark: SparkSession, base: str) -> DataFrame:
     """Vacancy rows per institution with a total row."""
     p = _payloads(spark, base)
-    inst = H.institutions(p)
+    inst = materialize(H.institutions(p))
     return H.institution_counts(inst, H.public_vacancies(p, H.active_institutions(inst)))
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import StringType
 from jobtide.functions.text import blank_junk_salary, clean_title, resolve_url, squish, try_cast, utrim
 from jobtide.operators.dedup import keep_first
 from jobtide.operators.extract_json import responses
+from jobtide.operators.reports import materialize
 
 # Site root that relative listing links are resolved against.
 LISTING_BASE = "https://ec.bolsa-tres.example"
@@ -462,6 +463,7 @@ def institution_counts(inst: DataFrame, vacancies: DataFrame) -> DataFrame:
             F.lit(None).cast("long").alias("n_institutions"),
         )
     )
+    rows = materialize(rows)
     total = rows.agg(
         F.lit(None).cast("long").alias("payload_id"),
         F.lit(None).cast("int").alias("row_index"),

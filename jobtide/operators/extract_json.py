@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 from jobtide.functions.json import is_json, is_json_array, is_json_object, opens_with
 from jobtide.functions.text import WS, strip_html, try_cast, utrim
 from jobtide.operators.dedup import keep_first
+from jobtide.operators.reports import materialize
 
 ORDER = ("career_ord", "term_ord", "page", "payload_id", "pos")
 
@@ -404,7 +405,8 @@ def term_yield(payloads: DataFrame) -> DataFrame:
         parse_multitrabajos(payloads).select(F.lit("multitrabajos").alias("portal"), F.col("id").alias("key"), "career", "term", *ORDER),
         parse_jooble(payloads).select(F.lit("jooble").alias("portal"), linkedin_key(F.col("id"), F.col("url")).alias("key"), "career", "term", *ORDER),
     ]
-    recs = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    # Both counts below start from these narrow rows, so each response is parsed once.
+    recs = materialize(parts[0].unionByName(parts[1]).unionByName(parts[2]))
     returned = recs.groupBy("portal", "career", "term").agg(F.count("*").alias("n_returned"))
     firsts = recs.where(F.col("key").isNotNull() & (F.col("key") != "")).groupBy("portal", "key").agg(
         F.min(F.struct(*[F.col(c) for c in ORDER], "career", "term")).alias("f")

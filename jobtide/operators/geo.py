@@ -1,12 +1,8 @@
 """Place resolution: a gazetteer of cantons, provinces and aliases, and lookups against it.
 
-The gazetteer is a fixed dictionary (tens to a few thousand entries). When
-it is below :data:`MAX_INLINE_GAZETTEER` it is collected once and compiled
-into native expressions (a map lookup for exact parts and an ordered
-``CASE`` of substring tests), so resolving places costs no join and no
-shuffle. A larger gazetteer is resolved with equi-joins over the distinct
-place strings instead: parts join on the key, and substrings of the lengths
-that keys have join on the key as well.
+The gazetteer is a dictionary that people keep, small beside the postings. It is one constant
+array of the plan, in the order in which its entries win, so resolving places is a narrow
+projection with no join or shuffle, the same for any size of the gazetteer.
 """
 
 from __future__ import annotations
@@ -15,9 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobtide.functions.text import WS, first_or_null, sql_literal, title_case
-
-MAX_INLINE_GAZETTEER = 5_000
+from jobtide.functions.constants import constant
+from jobtide.functions.text import WS, first_or_null, title_case
 
 # A country name or code at the end of a place, stripped before lookup.
 COUNTRY_SUFFIX = r",?" + WS + r"*(ecuador|ec|ecu)$"
@@ -92,191 +87,45 @@ def place_parts(norm: Column) -> Column:
     return F.transform(F.split(norm, ","), lambda p: F.btrim(p, F.lit(PLACE_TRIM)))
 
 
-def _collect_gazetteer(gaz: DataFrame, limit: int):
-    rows = gaz.select("clave", "canton", "provincia", "g_ord").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted(rows, key=lambda r: r.g_ord)
-
+def gazetteer_entries(gazetteer: DataFrame) -> Column:
+    """The gazetteer as a constant array of structs (clave, ciudad, provincia, g_ord) by rising ``g_ord``."""
+    rows = gazetteer.select("clave", F.col("canton").alias("ciudad"), "provincia", "g_ord").collect()
+    return constant([r.asDict() for r in sorted(rows, key=lambda r: r.g_ord)], "array<struct<clave:string,ciudad:string,provincia:string,g_ord:int>>")
 
-def _entry_sql(r) -> str:
-    return (
-        f"named_struct('ciudad', {sql_literal(r.canton)}, 'provincia', {sql_literal(r.provincia)}, "
-        f"'g_ord', CAST({int(r.g_ord)} AS INT))"
-    )
 
+def exact_place(norm: Column, entries: Column) -> Column:
+    """``struct(ciudad, provincia, part_pos)`` of the leftmost part of a normalised place that is a key, else null."""
 
-class Gazetteer:
-    """A gazetteer compiled for lookups; inline when small, joined otherwise.
-
-    Inline lookups are emitted as SQL text, parsed once by Spark: a map
-    literal for exact parts, and for substrings an ordered ``CASE`` of
-    substring tests that yields the smallest matching ``g_ord``, whose entry
-    is then looked up in a second map literal. Keeping the ``CASE`` arms to
-    a test and an integer keeps the generated code small.
-    """
+    def looked_up(part: Column, i: Column) -> Column:
+        entry = first_or_null(F.filter(entries, lambda e: e["clave"] == part))
+        return F.when(entry.isNotNull(), F.struct(entry["ciudad"].alias("ciudad"), entry["provincia"].alias("provincia"), (i + 1).cast("int").alias("part_pos")))
 
-    def __init__(self, gaz: DataFrame, max_inline: int = MAX_INLINE_GAZETTEER):
-        self.frame = gaz
-        self.rows = _collect_gazetteer(gaz, max_inline)
+    return first_or_null(F.array_compact(F.transform(place_parts(norm), looked_up)))
 
-    @property
-    def inline(self) -> bool:
-        return self.rows is not None
 
-    def _map_sql(self) -> str:
-        if not self.rows:
-            return "CAST(map() AS map<string, struct<ciudad:string,provincia:string,g_ord:int>>)"
-        return "map(" + ", ".join(f"{sql_literal(r.clave)}, {_entry_sql(r)}" for r in self.rows) + ")"
+def contained_place(norm: Column, entries: Column) -> Column:
+    """The first gazetteer entry whose key a normalised place contains, else null."""
+    return first_or_null(F.filter(entries, lambda e: F.contains(norm, e["clave"])))
 
-    def exact(self, norm: Column) -> Column:
-        """``struct(ciudad, provincia, g_ord, part_pos)`` of the leftmost part equal to a key, else null."""
-        hits = F.filter(
-            F.transform(
-                place_parts(norm),
-                lambda p, i: F.struct(
-                    F.try_element_at(F.expr(self._map_sql()), p).alias("e"), (i + 1).cast("int").alias("part_pos")
-                ),
-            ),
-            lambda x: x["e"].isNotNull(),
-        )
-        first = first_or_null(hits)
-        return F.when(
-            first.isNotNull(),
-            F.struct(
-                first["e"]["ciudad"].alias("ciudad"),
-                first["e"]["provincia"].alias("provincia"),
-                first["e"]["g_ord"].alias("g_ord"),
-                first["part_pos"].alias("part_pos"),
-            ),
-        )
-
-    def contains(self, norm_col: str) -> Column:
-        """``struct(ciudad, provincia, g_ord)`` of the earliest key contained in column ``norm_col``, else null."""
-        if not self.rows:
-            return F.lit(None).cast("struct<ciudad:string,provincia:string,g_ord:int>")
-        ref = f"`{norm_col}`"
-        first = " ".join(f"WHEN contains({ref}, {sql_literal(r.clave)}) THEN {int(r.g_ord)}" for r in self.rows)
-        by_ord = ", ".join(f"{int(r.g_ord)}, {_entry_sql(r)}" for r in self.rows)
-        return F.expr(f"try_element_at(map({by_ord}), CASE {first} END)")
-
-
-def _fallback(norm: Column) -> Column:
-    parts = place_parts(norm)
-    return F.struct(
-        title_case(F.get(parts, 0)).alias("ciudad"),
-        title_case(F.get(parts, 1)).alias("provincia"),
-    )
 
+def resolve_location(df: DataFrame, place: Column, gazetteer: DataFrame, prefix: str = "") -> DataFrame:
+    """City and province of every row: exact part, else substring, else title-cased parts.
 
-def resolve_inline(df: DataFrame, place: Column, gaz: Gazetteer, prefix: str = "") -> DataFrame:
-    """Add ``ciudad``, ``provincia`` and ``match_kind`` using an inline gazetteer.
-
-    The normalised place and the two lookups are projected once as helper
-    columns and then referenced, so each dictionary lookup runs once per row.
+    Never drops a row. Adds ``ciudad``, ``provincia`` and ``match_kind``
+    (``exact``, ``contains``, ``fallback`` or ``missing``). The normalised place and the two
+    lookups are projected once as helper columns, so each lookup runs once per row.
     """
+    entries = gazetteer_entries(gazetteer)
     tmp = df.withColumn("__norm", normalize_place(place)).withColumn("__missing", place.isNull() | (place == ""))
-    tmp = tmp.withColumn("__ex", gaz.exact(F.col("__norm")))
-    tmp = tmp.withColumn("__co", F.when(F.col("__ex").isNull() & ~F.col("__missing"), gaz.contains("__norm")))
-    fb = _fallback(F.col("__norm"))
+    tmp = tmp.withColumn("__ex", F.when(~F.col("__missing"), exact_place(F.col("__norm"), entries)))
+    tmp = tmp.withColumn("__co", F.when(F.col("__ex").isNull() & ~F.col("__missing"), contained_place(F.col("__norm"), entries)))
     missing, ex, co = F.col("__missing"), F.col("__ex"), F.col("__co")
-    kind = (
-        F.when(missing, F.lit("missing"))
-        .when(ex.isNotNull(), F.lit("exact"))
-        .when(co.isNotNull(), F.lit("contains"))
-        .otherwise(F.lit("fallback"))
-    )
-    city = (
-        F.when(missing, F.lit(None).cast("string"))
-        .when(ex.isNotNull(), ex["ciudad"])
-        .when(co.isNotNull(), co["ciudad"])
-        .otherwise(fb["ciudad"])
-    )
-    prov = (
-        F.when(missing, F.lit(None).cast("string"))
-        .when(ex.isNotNull(), ex["provincia"])
-        .when(co.isNotNull(), co["provincia"])
-        .otherwise(fb["provincia"])
-    )
-    out = tmp.withColumns({prefix + "ciudad": city, prefix + "provincia": prov, prefix + "match_kind": kind})
-    return out.drop("__norm", "__missing", "__ex", "__co")
+    parts = place_parts(F.col("__norm"))
 
+    def chosen(field: str, part: int) -> Column:
+        found = F.when(ex.isNotNull(), ex[field]).when(co.isNotNull(), co[field]).otherwise(title_case(F.get(parts, part)))
+        return F.when(~missing, found)
 
-def resolve_joined(df: DataFrame, place: Column, gaz_frame: DataFrame, prefix: str = "") -> DataFrame:
-    """Add ``ciudad``, ``provincia`` and ``match_kind`` with joins, for gazetteers too large to inline.
-
-    Only distinct normalised place strings are resolved; the answers are then
-    joined back. Substring matches are found by cutting each distinct place
-    into its substrings of the lengths that keys have and joining those on
-    the key, so no pair of (place, key) is ever enumerated.
-    """
-    key = "__place_norm"
-    base = df.withColumn(key, normalize_place(place)).withColumn("__place_missing", place.isNull() | (place == ""))
-    places = base.where(~F.col("__place_missing")).select(key).distinct()
-    g = gaz_frame.select("clave", F.col("canton").alias("ciudad"), "provincia", "g_ord")
-    exact = (
-        places.select(key, F.posexplode(place_parts(F.col(key))).alias("pos", "part"))
-        .join(g, F.col("part") == F.col("clave"))
-        .groupBy(key)
-        .agg(F.min(F.struct((F.col("pos") + 1).alias("pos"), "ciudad", "provincia")).alias("ex"))
-    )
-    lengths = sorted({r.n for r in g.select(F.length("clave").alias("n")).distinct().collect() if r.n})
-    subs = places.select(
-        key,
-        F.explode(
-            F.flatten(
-                F.array(
-                    *[
-                        F.transform(
-                            F.sequence(F.lit(1), F.greatest(F.length(key) - F.lit(n) + 1, F.lit(0))),
-                            lambda i, n=n: F.substring(F.col(key), i, n),
-                        )
-                        for n in lengths
-                    ]
-                )
-            )
-        ).alias("sub"),
-    )
-    contains = (
-        subs.join(g, F.col("sub") == F.col("clave"))
-        .groupBy(key)
-        .agg(F.min(F.struct("g_ord", "ciudad", "provincia")).alias("co"))
-    )
-    resolved = places.join(exact, key, "left").join(contains, key, "left")
-    out = base.join(resolved, key, "left")
-    parts = place_parts(F.col(key))
-    missing = F.col("__place_missing")
-    ex, co = F.col("ex"), F.col("co")
-    kind = (
-        F.when(missing, F.lit("missing"))
-        .when(ex.isNotNull(), F.lit("exact"))
-        .when(co.isNotNull(), F.lit("contains"))
-        .otherwise(F.lit("fallback"))
-    )
-    city = (
-        F.when(missing, F.lit(None).cast("string"))
-        .when(ex.isNotNull(), ex["ciudad"])
-        .when(co.isNotNull(), co["ciudad"])
-        .otherwise(title_case(F.get(parts, 0)))
-    )
-    prov = (
-        F.when(missing, F.lit(None).cast("string"))
-        .when(ex.isNotNull(), ex["provincia"])
-        .when(co.isNotNull(), co["provincia"])
-        .otherwise(title_case(F.get(parts, 1)))
-    )
-    return out.withColumns({prefix + "ciudad": city, prefix + "provincia": prov, prefix + "match_kind": kind}).drop(
-        key, "__place_missing", "ex", "co"
-    )
-
-
-def resolve_location(df: DataFrame, place: Column, gazetteer: DataFrame, prefix: str = "") -> DataFrame:
-    """City and province of every row: exact part, else substring, else title-cased parts.
-
-    Never drops a row. Adds ``ciudad``, ``provincia`` and ``match_kind``
-    (``exact``, ``contains``, ``fallback`` or ``missing``).
-    """
-    gaz = Gazetteer(gazetteer)
-    if gaz.inline:
-        return resolve_inline(df, place, gaz, prefix)
-    return resolve_joined(df, place, gazetteer, prefix)
+    kind = F.when(missing, "missing").when(ex.isNotNull(), "exact").when(co.isNotNull(), "contains").otherwise("fallback")
+    out = tmp.withColumns({prefix + "ciudad": chosen("ciudad", 0), prefix + "provincia": chosen("provincia", 1), prefix + "match_kind": kind})
+    return out.drop("__norm", "__missing", "__ex", "__co")

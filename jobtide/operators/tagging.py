@@ -1,32 +1,21 @@
 """Dictionary tagging: skills found in descriptions and related degree programmes.
 
-The skill catalog and the career taxonomy are fixed dictionaries. They are
-collected once (with a checked upper bound) and compiled into native column
-expressions, so tagging is a narrow projection with no join or shuffle. Each
-regular expression is guarded by a plain substring test, so the regex engine
-only runs on texts that can match. A skill catalog too large to inline is
-matched instead by an Aho-Corasick automaton in an Arrow-batched pandas UDF,
-whose cost per text grows with the text's length, not with the catalog's size.
+The skill catalog and the career taxonomy are dictionaries that people keep, so they are small
+beside the postings. Each is one constant array of the plan, and tagging is a narrow projection
+with no join or shuffle, the same for any size of the dictionary. Regular expressions run
+only on texts that hold the term anyway.
 """
 
 from __future__ import annotations
 
-import hashlib
 import unicodedata
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import sql_literal
+from jobtide.functions.constants import bound, constant
 
-# Career taxonomies larger than this are refused rather than compiled into one huge expression.
-MAX_DICTIONARY_ENTRIES = 20_000
-# Skill catalogs up to this size are compiled into the plan; larger ones use the automaton UDF.
-MAX_INLINE_SKILLS = 5_000
-# Upper bound on a skill catalog: it is collected on the driver and shipped with every task.
-MAX_SKILL_CATALOG = 1_000_000
 WORD_CHAR = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
 
 
@@ -52,28 +41,9 @@ def catalog_dimensions(skills: DataFrame, terms: DataFrame) -> DataFrame:
     return s.unionByName(t).where(F.col("value") != "")
 
 
-def _bounded_collect(df: DataFrame, what: str, limit: int = MAX_DICTIONARY_ENTRIES):
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} entries; split it before tagging")
-    return rows
-
-
-def skill_list(skills: DataFrame, kind: str) -> list[str]:
-    """The catalog skills of one kind, lower-cased and trimmed, in catalog order."""
-    rows = _bounded_collect(
-        skills.where(F.col("kind") == kind).select(F.lower(F.trim("skill")).alias("s"), "ord"),
-        "skill catalog",
-        MAX_SKILL_CATALOG,
-    )
-    return [r.s for r in sorted(rows, key=lambda r: r.ord) if r.s]
-
-
 def skill_lists(skills: DataFrame) -> dict[str, list[str]]:
     """All catalog skills by kind, lower-cased and trimmed, in catalog order (one small collect)."""
-    rows = _bounded_collect(
-        skills.select("kind", F.lower(F.trim("skill")).alias("s"), "ord"), "skill catalog", MAX_SKILL_CATALOG
-    )
+    rows = skills.select("kind", F.lower(F.trim("skill")).alias("s"), "ord").collect()
     out: dict[str, list[str]] = {}
     for r in sorted(rows, key=lambda r: (r.kind, r.ord)):
         if r.s:
@@ -99,79 +69,15 @@ def tag_skills(text_col: str, skills: list[str], whole_word: bool = False) -> Co
     """Catalog skills occurring in the lower-cased text column ``text_col``, joined by ``' | '``; null when none.
 
     By default a skill counts when it is a plain substring, so ``r`` matches
-    almost any text; ``whole_word`` requires word boundaries instead. The
-    test is emitted as SQL text and parsed once; catalogs above
-    ``MAX_INLINE_SKILLS`` are matched by :func:`tag_skills_automaton`.
-    """
-    if not skills:
-        return F.lit(None).cast("string")
-    if len(skills) > MAX_INLINE_SKILLS:
-        return tag_skills_automaton(F.col(text_col), skills, whole_word)
-    ref = f"`{text_col}`"
-    arms = []
-    for sk in skills:
-        cond = f"contains({ref}, {sql_literal(sk)})"
-        if whole_word:
-            cond += f" AND {ref} RLIKE {sql_literal(whole_word_pattern(sk))}"
-        arms.append(f"CASE WHEN {cond} THEN {sql_literal(sk)} END")
-    return F.expr(f"nullif(array_join(array({', '.join(arms)}), ' | '), '')")
-
-
-def _bounded_like_regex(text: str, start: int, end: int, term: str) -> bool:
-    """Whether ``text[start:end]`` (equal to ``term``) has word boundaries at both ends."""
-    before = start > 0 and is_word_char(text[start - 1])
-    after = end < len(text) and is_word_char(text[end])
-    return before != is_word_char(term[0]) and after != is_word_char(term[-1])
-
-
-def find_skills(text: str | None, automaton, skills: list[str], whole_word: bool) -> str | None:
-    """Catalog skills occurring in ``text`` in catalog order, joined by ``' | '``; null when none."""
-    if text is None:
-        return None
-    hits: set[int] = set()
-    for end, (term, positions) in automaton.iter(text):
-        if whole_word and not _bounded_like_regex(text, end + 1 - len(term), end + 1, term):
-            continue
-        hits.update(positions)
-    return " | ".join(skills[i] for i in sorted(hits)) or None
-
-
-_AUTOMATA: dict[str, object] = {}
-
-
-def skill_automaton(skills: list[str]):
-    """An Aho-Corasick automaton over the distinct skills, each mapped to its catalog positions."""
-    import ahocorasick
-
-    positions: dict[str, list[int]] = {}
-    for i, sk in enumerate(skills):
-        positions.setdefault(sk, []).append(i)
-    automaton = ahocorasick.Automaton()
-    for sk, pos in positions.items():
-        automaton.add_word(sk, (sk, tuple(pos)))
-    automaton.make_automaton()
-    return automaton
-
-
-def tag_skills_automaton(text: Column, skills: list[str], whole_word: bool = False) -> Column:
-    """Same result as :func:`tag_skills` for any catalog size, by one automaton pass per text.
-
-    The automaton is built once per Python worker process (cached by a digest
-    of the catalog) and reused by every Arrow batch of every task that worker runs.
+    almost any text; ``whole_word`` requires word boundaries instead.
     """
-    catalog = list(skills)
-    digest = hashlib.sha256("\u0000".join(catalog).encode()).hexdigest()
-
-    def tag(texts: pd.Series) -> pd.Series:
-        automaton = _AUTOMATA.get(digest)
-        if automaton is None:
-            automaton = _AUTOMATA[digest] = skill_automaton(catalog)
-        return pd.Series(
-            [find_skills(t if isinstance(t, str) else None, automaton, catalog, whole_word) for t in texts],
-            dtype=object,
-        )
-
-    return F.pandas_udf(tag, "string")(text)
+    text = F.col(text_col)
+    if not whole_word:
+        found = F.filter(constant(skills, "array<string>"), lambda skill: F.contains(text, skill))
+    else:
+        entries = constant([{"skill": s, "pattern": whole_word_pattern(s)} for s in skills], "array<struct<skill:string,pattern:string>>")
+        found = F.filter(entries, lambda e: F.contains(text, e["skill"]) & F.rlike(text, e["pattern"]))["skill"]
+    return F.nullif(F.array_join(found, " | "), F.lit(""))
 
 
 def hard_skills(supplied: Column, text_col: str, skills: list[str], whole_word: bool = False) -> Column:
@@ -188,7 +94,7 @@ class Career:
 
 def career_taxonomy(terms: DataFrame) -> list[Career]:
     """Careers in catalog order, each with its lower-cased (untrimmed) terms; blank terms are skipped."""
-    rows = _bounded_collect(terms.select("career", "career_ord", "term", "term_ord"), "career taxonomy")
+    rows = terms.select("career", "career_ord", "term", "term_ord").collect()
     by_career: dict[tuple[int, str], list[tuple[int, str]]] = {}
     for r in rows:
         if r.term is None or not r.term.strip():
@@ -220,22 +126,13 @@ def _first_word_run(term: str) -> str | None:
     return "".join(run) or None
 
 
-def _term_hit_sql(ref: str, term: str) -> str:
-    """1/0 for a whole-word occurrence of ``term``, guarded by a token-set lookup.
+_TERM = "array<struct<ord:int,career:string,first:string,term:string,pattern:string>>"
 
-    ``hs`` is the set of the text's word tokens that are also first words of
-    some term. A term made of one word hits exactly when it is in that set; a
-    longer term can only hit when its first word is there, and only then is
-    the substring test and the bounded regex run.
-    """
+
+def _term_entry(career: Career, term: str) -> dict:
+    """A term, its first word, and a pattern for it unless the term is that word alone."""
     first = _first_word_run(term)
-    guard = f"array_contains(hs, {sql_literal(first)})" if first else "TRUE"
-    if first == term:
-        return f"CASE WHEN {guard} THEN 1 ELSE 0 END"
-    return (
-        f"CASE WHEN {guard} AND contains({ref}, {sql_literal(term)}) "
-        f"AND {ref} RLIKE {sql_literal(whole_word_pattern(term))} THEN 1 ELSE 0 END"
-    )
+    return {"ord": career.ord, "career": career.name, "first": first, "term": term, "pattern": None if first == term else whole_word_pattern(term)}
 
 
 def match_careers(text_col: str, searched: Column, careers: list[Career], min_hits: int = 2) -> Column:
@@ -245,29 +142,30 @@ def match_careers(text_col: str, searched: Column, careers: list[Career], min_hi
     Careers follow catalog order, repeats are removed, and the list is joined
     with ``' | '``; an empty result is null.
 
-    The text is split into word tokens once and intersected (a hash lookup)
-    with the terms' first words, so a text is scanned a fixed number of times
-    whatever the size of the taxonomy; only multi-word terms whose first word
-    is present fall back to a substring test and a bounded regex.
+    The text is split into words once. A term whose first word is not among them is
+    passed over; one word alone hits by being there; a longer term is looked for in the text.
     """
-    ref = f"`{text_col}`"
-    firsts = sorted({f for c in careers for t in c.terms if (f := _first_word_run(t))})
-    arms = []
-    for c in careers:
-        hits = " + ".join(_term_hit_sql(ref, t) for t in c.terms) or "0"
-        arms.append(f"CASE WHEN ({hits}) >= {int(min_hits)} THEN {sql_literal(c.name)} END")
-    if arms:
-        words = "array(" + ", ".join(sql_literal(w) for w in firsts) + ")" if firsts else "CAST(array() AS array<string>)"
-        hs = f"array_intersect(split({ref}, {sql_literal(NON_WORD_RUN)}), {words})"
-        matched = F.expr(f"element_at(transform(array({hs}), hs -> array({', '.join(arms)})), 1)")
-    else:
-        matched = F.array().cast("array<string>")
+    text = F.col(text_col)
+    terms = [_term_entry(c, t) for c in careers for t in c.terms]
+    firsts = constant(sorted({t["first"] for t in terms if t["first"]}), "array<string>")
+    words = F.array_intersect(F.split(text, NON_WORD_RUN), firsts)
+
+    def hits(words: Column) -> Column:
+        begun = lambda t: t["first"].isNull() | F.array_contains(words, t["first"])
+        whole = lambda t: t["pattern"].isNull() | (F.contains(text, t["term"]) & F.rlike(text, t["pattern"]))
+        return F.filter(constant(terms, _TERM), lambda t: begun(t) & whole(t))
+
+    def related(found: Column) -> Column:
+        each = F.array_sort(F.array_distinct(F.transform(found, lambda t: F.struct(t["ord"].alias("ord"), t["career"].alias("career")))))
+        same = lambda c: F.filter(found, lambda t: (t["ord"] == c["ord"]) & (t["career"] == c["career"]))
+        return F.filter(each, lambda c: F.size(same(c)) >= min_hits)["career"]
+
+    matched = bound(bound(words, hits), related)
     origin = F.when(searched.isNotNull() & (searched != ""), searched)
-    allc = F.array_distinct(F.array_compact(F.concat(F.array(origin), matched)))
-    return F.when(F.size(allc) > 0, F.array_join(allc, " | "))
+    every = F.array_distinct(F.array_compact(F.concat(F.array(origin), matched)))
+    return F.when(F.size(every) > 0, F.array_join(every, " | "))
 
 
 def career_text(title: Column, desc: Column) -> Column:
     """Lower-cased title and description joined by a space, nulls as empty."""
     return F.lower(F.concat(F.coalesce(title, F.lit("")), F.lit(" "), F.coalesce(desc, F.lit(""))))
-

@@ -8,6 +8,7 @@ A *batch* is the set of records one fetch run of one portal stored, named
 
 from __future__ import annotations
 
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,9 +30,6 @@ ROUTING_PREFIXES = (
     "coresignal",
 )
 
-# Largest manifest of newest files that is pushed into the record scan as a literal filter.
-MAX_PUSHED_FILES = 10_000
-
 
 def portal_of(file_name: Column) -> Column:
     """Portal of a batch file from its name prefix, ignoring case; null for unknown prefixes."""
@@ -86,27 +84,17 @@ def latest_batch_by_name(files: DataFrame, portals=PORTALS) -> DataFrame:
     )
 
 
-def records_of_files(
-    records: DataFrame, chosen: DataFrame, max_pushed: int = MAX_PUSHED_FILES, require_files: bool = False
-) -> DataFrame:
+def records_of_files(records: DataFrame, chosen: DataFrame, require_files: bool = False) -> DataFrame:
     """Records whose ``batch_file`` is among the ``chosen`` files, stamped with the file's portal.
 
-    The chosen list is a manifest of a few files per portal. When it is small
-    it is collected and pushed into the record scan as a literal ``IN`` filter,
-    so Parquet row groups of other files are skipped; otherwise a join is used.
+    The chosen files are the newest of each portal, so a few names. They are pushed into the
+    record scan as a literal ``IN`` filter, so that Parquet row groups of other files are skipped.
     """
-    pairs = chosen.select("file_name", "portal")
-    head = pairs.limit(max_pushed + 1).collect()
-    if len(head) <= max_pushed:
-        if not head:
-            if require_files:
-                raise ValueError("no batch file matches a known portal prefix")
-            return records.where(F.lit(False)).withColumn("portal", F.lit(None).cast("string"))
-        mapping = F.create_map(*[x for r in head for x in (F.lit(r.file_name), F.lit(r.portal))])
-        return records.where(F.col("batch_file").isin([r.file_name for r in head])).withColumn(
-            "portal", F.element_at(mapping, F.col("batch_file"))
-        )
-    return records.join(pairs.withColumnRenamed("file_name", "batch_file"), "batch_file")
+    names = {r.file_name: r.portal for r in chosen.select("file_name", "portal").collect()}
+    if require_files and not names:
+        raise ValueError("no batch file matches a known portal prefix")
+    portal = F.element_at(F.create_map(*map(F.lit, chain(*names.items()))), F.col("batch_file")) if names else F.lit(None).cast("string")
+    return records.where(F.col("batch_file").isin(list(names))).withColumn("portal", portal)
 
 
 def read_latest_records(records: DataFrame, files: DataFrame) -> DataFrame:

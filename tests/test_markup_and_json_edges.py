@@ -41,7 +41,7 @@ def test_one_odd_element_leaves_the_others(spark, source, wrap, parse, key):
 
 def test_whole_text_is_json(spark):
     good = ["[1]", " {\"a\": 1, \"a\": 2} \n", "5", '"t"', "null", "[]"]
-    bad = ["[1] x", "[1],[2]", "1], [2", "1]},{\"v\":[2", "{}}", "1, 2", "", " ", "[1", '{"a"}', "nope", None]
+    bad = ["[1] x", "[1],[2]", "1], [2", "1]},{\"v\":[2", "{}}", "1, 2", "", " ", "[1", '{"a"}', "nope", "['a']", "{'jobs':[]}", '["a\nb"]', "[NaN]", "[01]", None]
     df = spark.createDataFrame([(t,) for t in good + bad], "t string")
     got = {r.t: r.ok for r in df.select("t", J.is_json(F.col("t")).alias("ok")).collect()}
     assert got == {**dict.fromkeys(good, True), **dict.fromkeys(bad, False)}

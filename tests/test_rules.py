@@ -174,13 +174,9 @@ PLACE_CASES = [
 ]
 
 
-@pytest.mark.parametrize("inline", [True, False])
-def test_resolve_location(spark, gazetteer, inline):
+def test_resolve_location(spark, gazetteer):
     df = one_col(spark, [c[0] for c in PLACE_CASES])
-    if inline:
-        out = G.resolve_inline(df, F.col("v"), G.Gazetteer(gazetteer))
-    else:
-        out = G.resolve_joined(df, F.col("v"), gazetteer)
+    out = G.resolve_location(df, F.col("v"), gazetteer)
     got = [tuple(r) for r in out.orderBy("i").select("ciudad", "provincia", "match_kind").collect()]
     assert got == [c[1:] for c in PLACE_CASES]
 

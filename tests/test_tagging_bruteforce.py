@@ -3,8 +3,11 @@
 import os
 
 import regex
+from pyspark.sql import functions as F
 
 from jobtide.jobs import enrich as E
+from jobtide.operators import tagging as TG
+from jobtide.operators.geo import resolve_location
 from jobtide.sources.tables import read_table
 
 WORD = r"[\p{L}\p{M}\p{Nd}\p{Pc}]"
@@ -73,28 +76,24 @@ def test_soft_skills_match_brute_force(spark, data_root):
     assert got == want
 
 
-def test_automaton_tagging_equals_inline_tagging(spark, data_root):
-    """The large-catalog path gives the inline path's result, in both matching modes."""
-    from pyspark.sql import functions as F
-
-    from jobtide.operators import tagging as TG
-
-    for folder in ("sf0.01", "odd"):
-        base = os.path.join(data_root, folder)
-        raw = read_table(spark, base, "raw_postings")
-        catalog = read_table(spark, base, "skill_catalog")
-        texts = raw.select(
-            "record_id",
-            F.lower(F.coalesce("description_snippet", "ai_requirements_summary", "title")).alias("t"),
-        )
-        for kind, skills in TG.skill_lists(catalog).items():
-            # Repeating the catalog checks that repeated entries are reported once per position.
-            for cat in (skills, skills + skills[:3]):
-                for whole in (False, True):
-                    both = texts.select(
-                        "record_id",
-                        TG.tag_skills("t", cat, whole).alias("inline"),
-                        TG.tag_skills_automaton(F.col("t"), cat, whole).alias("auto"),
-                    )
-                    diff = both.where(~F.col("inline").eqNullSafe(F.col("auto"))).limit(5).collect()
-                    assert diff == [], (folder, kind, whole, diff)
+def test_whole_word_skills_match_brute_force(spark):
+    skills = ["r", "c++", "sql", "power bi", "sql", ".net"]
+    texts = ["r y sql.", "c++, power bi", "rsql power bis", "asp.net", "x.net c++x", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", TG.tag_skills("t", skills, True).alias("found")).collect()
+    assert {r.t: r.found for r in rows} == {t: " | ".join(s for s in skills if t and _boundary_hit(t, s)) or None for t in texts}
+
+
+def test_large_dictionaries_are_tagged_like_small_ones(spark):
+    """Entries beyond those that occur change nothing, however many there are."""
+    careers = [TG.Career("Datos", 1, ("ciencia de datos", "python")), TG.Career("Agro", 2, ("agrónomo", "riego", "suelos"))]
+    more = [TG.Career(f"c{i}", 10 + i, tuple(f"t{i}x{k}" for k in range(10))) for i in range(5000)]
+    rows = spark.createDataFrame([("python y ciencia de datos, riego",), ("agrónomo: riego",), ("t7x1 t7x2",), ("python",)], "t string")
+    searched = F.lit(None).cast("string")
+    got = [r[0] for r in rows.select(TG.match_careers("t", searched, careers + more)).collect()]
+    assert got == ["Datos", "Agro", "c7", None]
+    skills = [f"s{i}-" for i in range(20_000)] + ["riego"]
+    assert [r[0] for r in rows.select(TG.tag_skills("t", skills)).collect()] == ["riego", "riego", None, None]
+    gazetteer = spark.createDataFrame([(f"k{i}-", "X", "Y", i) for i in range(20_000)] + [("loja", "Loja", "Loja", 20_000)], "clave string, canton string, provincia string, g_ord int")
+    places = spark.createDataFrame([("Nueva Loja",), ("Quito, LOJA, Ecuador",), ("k7-",)], "p string")
+    got = [tuple(r)[1:] for r in resolve_location(places, F.col("p"), gazetteer).collect()]
+    assert got == [("Loja", "Loja", "contains"), ("Loja", "Loja", "exact"), ("X", "Y", "exact")]
