@@ -1,4 +1,4 @@
-"""Jobs that follow postings and contests over time, and relate careers to skills and pay."""
+"""Jobs that follow postings and contests over time, and relate careers to skills, pay, employers and portals."""
 
 from __future__ import annotations
 
@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import utrim
-from jobtide.jobs.clean import AS_OF, CLEAN_TABLE_SQL, clean_table
-from jobtide.jobs.enrich import UNICODE_SPACE_RE2
-from jobtide.jobs.ingest import PORTAL_OF_FILE_SQL
-from jobtide.operators import careers_demand, contests, lifetimes
+from jobtide.jobs.clean import AS_OF, CLEAN_TABLE_SQL, UNION_SOURCES_SQL, clean_table
+from jobtide.jobs.enrich import MATCH_CAREERS_SQL, UNICODE_SPACE_RE2, match_careers
+from jobtide.jobs.ingest import NEWEST_FILES_BY_MTIME_SQL, PORTAL_OF_FILE_SQL
+from jobtide.operators import careers_demand, contests, lifetimes, title_careers
 from jobtide.plans.backfill import backfill, month_of, monthly_indicators, months_with_files
+from jobtide.plans import portal_dropout as dropout
 from jobtide.plans.clean_postings import CleanOptions
-from jobtide.sources.batches import route_batch_files
-from jobtide.sources.tables import read_table, scratch_path
+from jobtide.sources.batches import read_latest_records, route_batch_files
+from jobtide.sources.tables import read_records, read_table, scratch_path
 
 # Pay periods, other than a month, that a scraper names.
 OTHER_PERIODS = ("yearly", "hourly")
@@ -24,6 +25,11 @@ def posting_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return lifetimes.posting_lifetimes(read_table(spark, base, "raw_postings"))
 
 
+def posting_versions(spark: SparkSession, base: str) -> DataFrame:
+    """What employers change in a posting's title, place and pay while it is advertised."""
+    return lifetimes.posting_versions(read_table(spark, base, "raw_postings"))
+
+
 def stage_dates(spark: SparkSession, base: str) -> DataFrame:
     """Stage name, start and end date of public-sector contests."""
     return contests.stage_dates(read_table(spark, base, "contest_stages"))
@@ -48,6 +54,26 @@ def salary_drivers(spark: SparkSession, base: str) -> DataFrame:
     return careers_demand.salary_drivers(clean.join(other, "record_id", "left_anti"), careers)
 
 
+def employers_by_career(spark: SparkSession, base: str) -> DataFrame:
+    """Employers that recruit for each career, with all spellings of a name taken as one."""
+    return careers_demand.employers_by_career(clean_table(spark, base))
+
+
+def careers_from_titles(spark: SparkSession, base: str) -> DataFrame:
+    """A career for each record that no career search found, by a model of the other records' titles."""
+    named = read_table(spark, base, "raw_postings").select("record_id", "title", "organization")
+    related = match_careers(spark, base).dropDuplicates(["record_id"])
+    return title_careers.careers_from_titles(named.join(related, "record_id"), read_table(spark, base, "career_terms"))
+
+
+def portal_dropout(spark: SparkSession, base: str) -> DataFrame:
+    """Each career's clean postings with all portals, and without each one."""
+    files = read_table(spark, base, "batch_files")
+    portals = [r["portal"] for r in route_batch_files(files).select("portal").distinct().orderBy("portal").collect()]
+    latest = read_latest_records(read_records(spark, base, "raw_postings"), files)
+    return dropout.portal_dropout(latest, read_table(spark, base, "career_terms"), portals)
+
+
 def backfill_monthly_indicators(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The processing job for each month's newest batches, and each career's demand by month.
 
@@ -131,3 +157,73 @@ ns AS (SELECT skill, count(*) AS n_skill FROM s GROUP BY ALL)
 SELECT career, skill, n, 100.0 * n / n_career AS pct_of_career, (n / n_career) / (n_skill / (SELECT count(*) FROM c)) AS lift,
        CAST(dense_rank() OVER (PARTITION BY career ORDER BY n DESC) AS INTEGER) AS rank
 FROM n JOIN nc USING (career) JOIN ns USING (skill)"""
+
+
+def _squished_sql(column: str) -> str:
+    return f"trim(regexp_replace(coalesce({column}, ''), '{UNICODE_SPACE_RE2}+', ' ', 'g'))"
+
+
+def _cleaned_sql(column: str) -> str:
+    spaced = f"regexp_replace(lower({column}), '{UNICODE_SPACE_RE2}+', ' ', 'g')"
+    return f"trim(regexp_replace(regexp_replace({spaced}, '[^a-záéíóúñ0-9 ]', '', 'g'), ' +', ' ', 'g'))"
+
+
+_ALL_FILES_SQL = f"SELECT DISTINCT {_PORTAL_SQL} AS portal, batch_file AS file_name FROM raw_postings"
+_SAME_TEXT_SQL = "lower(nfc_normalize({0}))"
+POSTING_VERSIONS_SQL = f"""
+WITH u AS ({UNION_SOURCES_SQL.replace(NEWEST_FILES_BY_MTIME_SQL, _ALL_FILES_SQL)}),
+k AS (
+  SELECT record_id, row_ord, batch_file, fetched_at,
+         coalesce({_trimmed_sql("codigo_puesto")}, {_trimmed_sql("id")}, {_trimmed_sql("url")}) AS posting_key FROM raw_postings),
+b AS (SELECT batch_file, min(fetched_at) AS t FROM k GROUP BY ALL),
+f AS (
+  SELECT u.source_key AS portal, posting_key, t, k.batch_file, titulo_puesto, ubicacion_raw,
+         CASE WHEN NOT isnan(salario_min) THEN salario_min END AS lo, CASE WHEN NOT isnan(salario_max) THEN salario_max END AS hi
+  FROM u JOIN k ON u.record_id = k.record_id AND u.archivo_origen = k.batch_file AND u.row_ord IS NOT DISTINCT FROM k.row_ord
+  JOIN b ON b.batch_file = k.batch_file
+  WHERE u.source_key IS NOT NULL AND posting_key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY portal, posting_key, k.batch_file ORDER BY u.row_ord, u.record_id) = 1),
+s AS (
+  SELECT *, [{_SAME_TEXT_SQL.format(_squished_sql("titulo_puesto"))}, {_SAME_TEXT_SQL.format(_squished_sql("ubicacion_raw"))},
+             coalesce(CAST(lo AS VARCHAR), '-'), coalesce(CAST(hi AS VARCHAR), '-')] AS same FROM f),
+v AS (SELECT * FROM s QUALIFY same IS DISTINCT FROM lag(same) OVER (PARTITION BY portal, posting_key ORDER BY t, batch_file))
+SELECT portal, posting_key, row_number() OVER w AS version, t AS valid_from, lead(t) OVER w AS valid_to,
+       titulo_puesto, ubicacion_raw, lo AS salario_min, hi AS salario_max
+FROM v WINDOW w AS (PARTITION BY portal, posting_key ORDER BY t, batch_file)"""
+
+_CAREERS_SQL = f"list_distinct(regexp_split_to_array(carreras_afines, '{UNICODE_SPACE_RE2}*\\|{UNICODE_SPACE_RE2}*'))"
+EMPLOYERS_BY_CAREER_SQL = f"""
+WITH c AS (
+  SELECT regexp_replace({_cleaned_sql("coalesce(empresa, '')")}, '( (sa|sas|ca|cía|cia|ltda))+$', '') AS k, empresa,
+         {_cleaned_sql("coalesce(titulo_puesto, '')")} AS title, {_CAREERS_SQL} AS careers
+  FROM ({CLEAN_TABLE_SQL}) WHERE carreras_afines IS NOT NULL),
+e AS (SELECT k, empresa AS employer FROM c GROUP BY k, empresa QUALIFY row_number() OVER (PARTITION BY k ORDER BY count(*) DESC, empresa) = 1),
+t AS (SELECT k, title, unnest(careers) AS career FROM c WHERE k NOT IN ('', 'nan', 'none', 'confidencial')),
+n AS (SELECT career, k, count(DISTINCT title) AS n FROM t GROUP BY ALL)
+SELECT career, employer, n, CAST(dense_rank() OVER (PARTITION BY career ORDER BY n DESC) AS INTEGER) AS rank FROM n JOIN e USING (k)"""
+
+CAREERS_FROM_TITLES_SQL = f"""
+WITH m AS (SELECT DISTINCT record_id, carreras_afines FROM ({MATCH_CAREERS_SQL})),
+o AS (SELECT career, min(career_ord) AS ord FROM career_terms GROUP BY career),
+r AS (
+  SELECT record_id, {_cleaned_sql("coalesce(title, '')")} AS t, {_cleaned_sql("coalesce(organization, '')")} AS org,
+         list_intersect({_CAREERS_SQL}, known) AS careers
+  FROM raw_postings JOIN m USING (record_id), (SELECT list(career) AS known FROM o)),
+x AS (SELECT DISTINCT t, org, unnest(careers) AS career FROM r),
+w AS (SELECT career, unnest(string_split(t, ' ')) AS word FROM x WHERE t <> ''),
+f AS (SELECT career, word, count(*) AS n FROM w GROUP BY ALL),
+c AS (
+  SELECT career, ord, ln(count(*) / (SELECT count(*) FROM x)) AS prior,
+         coalesce((SELECT sum(n) FROM f WHERE f.career = x.career), 0) + (SELECT count(DISTINCT word) FROM f) AS size
+  FROM x JOIN o USING (career) GROUP BY career, ord),
+q AS (SELECT DISTINCT t FROM r WHERE coalesce(len(careers), 0) = 0 AND t <> ''),
+a AS (SELECT t, unnest(string_split(t, ' ')) AS word FROM q),
+k AS (SELECT t, word FROM a WHERE word IN (SELECT word FROM f)),
+s AS (
+  SELECT t, c.career, c.ord, any_value(prior) + sum(ln((coalesce(f.n, 0) + 1) / size)) AS score
+  FROM k CROSS JOIN c LEFT JOIN f ON f.career = c.career AND f.word = k.word GROUP BY ALL),
+p AS (SELECT *, max(score) OVER (PARTITION BY t) AS top FROM s),
+b AS (
+  SELECT t, career, exp(score - top) / sum(exp(score - top)) OVER (PARTITION BY t) AS probability, score, top, ord FROM p
+  QUALIFY row_number() OVER (PARTITION BY t ORDER BY score < top - 1e-9, ord, career) = 1)
+SELECT record_id, career, probability FROM r LEFT JOIN b USING (t) WHERE coalesce(len(careers), 0) = 0"""

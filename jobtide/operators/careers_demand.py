@@ -1,4 +1,4 @@
-"""What the postings of each degree programme ask for and pay."""
+"""What the postings of each degree programme ask for and pay, and who advertises them."""
 
 from __future__ import annotations
 
@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobtide.functions.text import utrim
+from jobtide.functions.text import match_key_part, squish, utrim
 from jobtide.operators.reports import career_list, materialize
 
 INTERCEPT = "intercept"
 CAREER_PREFIX = "carrera: "
 _TARGET = "salary"
+# Legal forms at the end of company names, and names that hide the employer.
+LEGAL_FORMS = ("sa", "sas", "ca", "cía", "cia", "ltda")
+NO_EMPLOYER = ("", "nan", "none", "confidencial")
 
 
 def career_skill_profile(clean: DataFrame) -> DataFrame:
@@ -78,3 +81,22 @@ def salary_drivers(clean: DataFrame, careers: list[str], penalty: float = 1.0) -
     penalties[at[INTERCEPT]] = 0
     coefs = np.linalg.solve(matrix[:-1, :-1] + np.diag(penalties), matrix[:-1, -1])
     return clean.sparkSession.createDataFrame([(name, float(c), int(n)) for name, c, n in zip(names, coefs, counts)], schema)
+
+
+def employers_by_career(clean: DataFrame) -> DataFrame:
+    """Employers of each career with their number of different job titles, and their rank by it.
+
+    Spellings that differ in case, punctuation or a legal form at the end are one employer,
+    shown by its most frequent spelling. Postings without a named employer are left out.
+    """
+    name = squish(match_key_part(F.col("empresa")))
+    key = F.regexp_replace(name, f"(?: (?:{'|'.join(LEGAL_FORMS)}))+$", "")
+    postings = clean.where("carreras_afines is not null").select(
+        key.alias("key"), "empresa", squish(match_key_part(F.col("titulo_puesto"))).alias("title"), career_list(F.col("carreras_afines")).alias("careers")
+    )
+    postings = materialize(postings.where(~F.col("key").isin(*NO_EMPLOYER)))
+    spellings = postings.groupBy("key", "empresa").agg(F.count("*").alias("n"))
+    names = spellings.groupBy("key").agg(F.min(F.struct(-F.col("n"), "empresa"))["empresa"].alias("employer"))
+    titles = postings.select(F.explode("careers").alias("career"), "key", "title").distinct()
+    counts = titles.groupBy("career", "key").agg(F.count("*").alias("n")).join(names, "key")
+    return counts.select("career", "employer", "n", F.dense_rank().over(Window.partitionBy("career").orderBy(F.desc("n"))).alias("rank"))

@@ -1,4 +1,4 @@
-"""How long postings stay advertised, followed through the stored batches of their portal."""
+"""How long postings stay advertised and what changes in them, followed through the stored batches of their portal."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from jobtide.functions.text import utrim
+from jobtide.functions.text import nan_to_null, squish_or_empty, utrim
+from jobtide.operators.standardize import portal_mappings, standardize
 from jobtide.sources.batches import portal_of
 
+VERSIONED = ("titulo_puesto", "ubicacion_raw", "salario_min", "salario_max")
+
 
 def portal_key(*ids: Column) -> Column:
     """The first of a record's ids that is not blank, trimmed; null if all are."""
@@ -48,3 +51,38 @@ def posting_lifetimes(records: DataFrame) -> DataFrame:
         days.alias("days_seen"),
         (F.col("last.seq") == F.col("last.last_seq")).alias("still_open"),
     )
+
+
+def posting_versions(records: DataFrame) -> DataFrame:
+    """Every version of a posting's title, place and pay, with the time from and to which it was advertised.
+
+    A batch shows a posting by the first of its copies. The next version starts with the first
+    batch in which one of the four values differs; letter case, white space and the way accents
+    are composed make no difference to texts, nor null to an empty text. Batches without
+    the posting change nothing. Records without any id are dropped, but their batches count.
+    """
+    key = portal_key(F.col("codigo_puesto"), F.col("id"), F.col("url"))
+    named = records.withColumns({"portal": portal_of(F.col("batch_file")), "posting_key": key}).where("posting_key is not null")
+    shown = standardize(named, portal_mappings(), keep=("portal", "posting_key", "batch_file"))
+    values = [*(F.col(c) for c in VERSIONED[:2]), *(nan_to_null(F.col(c)).alias(c) for c in VERSIONED[2:])]
+    place = F.struct(F.col("row_ord").isNull(), "row_ord", "record_id")
+    shown = shown.groupBy("portal", "posting_key", "batch_file").agg(F.min_by(F.struct(*values), place).alias("v"))
+    shown = shown.join(batch_sequence(records).select("batch_file", "time", "seq"), "batch_file")
+
+    # Unicode's own order holds composed and decomposed accents equal.
+    text = lambda v, c: F.collate(F.lower(squish_or_empty(v[c])), "UNICODE")
+    posting = Window.partitionBy("portal", "posting_key").orderBy("seq")
+    shown = shown.withColumn("before", F.lag("v").over(posting))
+    v, before = F.col("v"), F.col("before")
+    same = before.isNotNull()
+    for c in VERSIONED:
+        same = same & (text(v, c) == text(before, c) if c in VERSIONED[:2] else v[c].eqNullSafe(before[c]))
+    starts = shown.where(~same)
+    return starts.select(
+        "portal",
+        "posting_key",
+        F.row_number().over(posting).alias("version"),
+        F.col("time").alias("valid_from"),
+        F.lead("time").over(posting).alias("valid_to"),
+        *(F.col(f"v.{c}") for c in VERSIONED),
+    )

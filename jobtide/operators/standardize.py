@@ -165,10 +165,13 @@ def _unified_select(portals) -> list[str]:
     return cols
 
 
-def standardize(latest: DataFrame, portals) -> DataFrame:
-    """Map records of the given routed portals (a ``portal`` column) to the unified schema."""
+def standardize(latest: DataFrame, portals, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map records of the given routed portals (a ``portal`` column) to the unified schema.
+
+    ``keep`` names further columns of the records to return.
+    """
     portals = tuple(portals)
-    return latest.where(F.col("portal").isin(*portals)).selectExpr(*_unified_select(portals))
+    return latest.where(F.col("portal").isin(*portals)).selectExpr(*_unified_select(portals), *keep)
 
 
 def union_sources(latest: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
 """Postings and contests followed over time, and careers related to skills and pay, against plain Python."""
 
+import collections
 import datetime as dt
 import math
 import os
+import re
 import statistics
 
 import numpy as np
@@ -11,8 +13,9 @@ from pyspark.sql import functions as F
 
 from jobtide.jobs import trends as T
 from jobtide.jobs.clean import clean_table
-from jobtide.operators import careers_demand, contests, lifetimes
+from jobtide.operators import careers_demand, contests, lifetimes, title_careers
 from jobtide.plans.backfill import month_folder
+from jobtide.sources.batches import portal_of
 from tests.oracle import compare, duck
 
 CASES = [
@@ -20,6 +23,9 @@ CASES = [
     ("stage_dates", T.stage_dates, T.STAGE_DATES_SQL),
     ("public_time_to_fill", T.public_time_to_fill, T.PUBLIC_TIME_TO_FILL_SQL),
     ("career_skill_profile", T.career_skill_profile, T.CAREER_SKILL_PROFILE_SQL),
+    ("posting_versions", T.posting_versions, T.POSTING_VERSIONS_SQL),
+    ("employers_by_career", T.employers_by_career, T.EMPLOYERS_BY_CAREER_SQL),
+    ("careers_from_titles", T.careers_from_titles, T.CAREERS_FROM_TITLES_SQL),
 ]
 
 
@@ -124,3 +130,48 @@ def test_backfill_keeps_earlier_months_and_counts_changes(spark, data_root, tmp_
     files = spark.read.parquet(f"{base}/batch_files.parquet").where(F.trunc("mtime", "month") == F.lit(last))
     T.backfill([last], lambda m: clean_table(spark, base, files=files), root)
     assert {p.name for p, stamp in stamps.items() if p.stat().st_mtime_ns != stamp} == {f"month={last}"}
+
+
+def test_versions_of_a_changing_posting(spark):
+    t = lambda day: dt.datetime(2026, 3, day)
+    # Made-up sightings of one posting: title, place and batch; the fourth batch lacks it.
+    seen = [("Café", "Quito", 1), ("CAFE\u0301 ", " quito", 2), ("Café", None, 3), ("Café", "", 5), ("Café", "Quito", 6), ("Nº 2", "Quito", 7), ("No 2", "Quito", 8)]
+    rows = [(i, f"jooble_{day}", t(day), 0, "a", title, place) for i, (title, place, day) in enumerate(seen)]
+    rows += [(20, "jooble_4", t(4), 0, "b", "x", "y"), (21, "jooble_1", t(1), 1, "a", "a later copy", "y"), (22, "jooble_1", t(1), 2, None, "no id", "y")]
+    empty = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "raw_postings.parquet")).where("false")
+    made = spark.createDataFrame(rows, "record_id long, batch_file string, fetched_at timestamp, row_ord long, id string, title string, location string")
+    got = lifetimes.posting_versions(empty.unionByName(made, allowMissingColumns=True)).where("posting_key = 'a'").orderBy("version").collect()
+    want = [("Café", "Quito", 1, 3), ("Café", None, 3, 6), ("Café", "Quito", 6, 7), ("Nº 2", "Quito", 7, 8), ("No 2", "Quito", 8, None)]
+    assert [(r["titulo_puesto"], r["ubicacion_raw"], r["valid_from"], r["valid_to"]) for r in got] == [(a, b, t(x), y and t(y)) for a, b, x, y in want]
+    assert [r["version"] for r in got] == [1, 2, 3, 4, 5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_dropout_equals_whole_runs_without_the_portal(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    files = spark.read.parquet(os.path.join(base, "batch_files.parquet"))
+
+    def demand(files):
+        rows = [r[0] for r in clean_table(spark, base, files=files).select("carreras_afines").collect()]
+        counts = collections.Counter(c for r in rows if r for c in set(re.split(r"\s*\|\s*", r)))
+        return counts + collections.Counter({None: len(rows)})
+
+    got = {(r["portal"], r["career"]): (r["n_all"], r["n_without"]) for r in T.portal_dropout(spark, base).collect()}
+    whole = demand(files)
+    portals = {p for p, _ in got}
+    assert len(portals) > 5
+    for portal in ("jooble", "linkedin"):
+        left = demand(files.where(portal_of(F.col("file_name")) != portal))
+        assert {c: n for (p, c), n in got.items() if p == portal} == {c: (whole[c], left[c]) for c in {None, *whole, *left}}
+
+
+def test_titles_without_known_words_have_no_career(spark):
+    rows = [(1, "Médico", "A", "Medicina"), (2, "médico!", "a", "Medicina"), (3, "Abogado", None, "Derecho | Otra"), (4, "MÉDICO rural", "B", None), (5, "Piloto", "B", "Otra"), (6, None, None, None)]
+    records = spark.createDataFrame(rows, "record_id long, title string, organization string, carreras_afines string")
+    terms = spark.createDataFrame([("Derecho", 1), ("Medicina", 2), ("Física", 0)], "career string, career_ord int")
+    got = {r[0]: (r[1], r[2]) for r in title_careers.careers_from_titles(records, terms).collect()}
+    # Two examples and two words: the chances of the known word are 2/3 and 1/3.
+    assert set(got) == {4, 5, 6} and got[5] == got[6] == (None, None)
+    assert got[4][0] == "Medicina" and math.isclose(got[4][1], 2 / 3)
+    nothing = title_careers.careers_from_titles(records, terms.where("false")).collect()
+    assert len(nothing) == 6 and all(r["career"] is None for r in nothing)
