@@ -4,7 +4,8 @@ The URLs that rules decide teach two Markov models of variable order, one of acc
 one of rejected URLs: the chance of a character after the three before it is smoothed with
 that after two, one and none, as far as a context has been seen (Witten-Bell). A URL's score
 is the difference of its log-likelihoods under the two models, divided by its length.
-The score from which a URL is accepted is calibrated on all URLs that rules decide.
+A fifth of the URLs that rules decide teaches nothing; on these the score from which a URL is
+accepted is calibrated.
 
 Characters fall into an alphabet of 32 symbols, so the models have 32^4 entries at most,
 whatever the number of URLs; that bound allows their broadcast.
@@ -26,6 +27,8 @@ ORDER = 3
 SYMBOLS = 32
 #: Steps of the score, in nats a character, among which the calibration looks for the best.
 SCORE_STEP = 0.01
+#: One in so many of the URLs that rules decide is held out for the calibration.
+HELD_OUT = 5
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -72,24 +75,32 @@ def judged_urls(urls: DataFrame, rules=RULES) -> DataFrame:
 
     A null or empty URL, and one without ``://``, has an empty host and path; it is judged by
     the models like any other. Without accepted or without rejected URLs to learn from,
-    URLs that no rule fits are allowed. Repeated ids are judged by themselves.
+    URLs that no rule fits are allowed. If those held out are all accepted or all rejected, the
+    score is calibrated on every URL that rules decide. Repeated ids are judged by themselves.
     """
     host, path = host_and_path(F.coalesce("url", F.lit("")))
     rows = urls.select("id", "url", host.alias("host"), path.alias("path")).withColumn("row", F.monotonically_increasing_id())
     rows = rows.withColumn("rule", _fitting(F.col("host"), F.col("path"), rules, lambda h, p, v: h + p))
-    rows = stored(rows.withColumn("ruled", _fitting(F.col("host"), F.col("path"), rules, lambda h, p, v: v)), "urls")
+    rows = rows.withColumn("ruled", _fitting(F.col("host"), F.col("path"), rules, lambda h, p, v: v))
+    # By the URL itself, so that copies stay together.
+    rows = stored(rows.withColumn("held", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0), "urls")
     symbols = _symbols(F.col("url"))
     grams = F.transform(F.sequence(F.lit(1), F.length("s") - ORDER), lambda i: F.substring("s", i, F.lit(ORDER + 1)))
-    spelled = rows.withColumn("s", symbols).where(F.length("s") > ORDER).select("row", "ruled", F.explode(grams).alias("gram"))
-    counts = spelled.groupBy("gram").agg(*(F.sum(F.coalesce((F.col("ruled") == c).cast("long"), F.lit(0))).alias(c) for c in ("allow", "block")))
+    spelled = rows.withColumn("s", symbols).where(F.length("s") > ORDER).select("row", F.when(~F.col("held"), F.col("ruled")).alias("taught"), F.explode(grams).alias("gram"))
+    counts = spelled.groupBy("gram").agg(*(F.sum(F.coalesce((F.col("taught") == c).cast("long"), F.lit(0))).alias(c) for c in ("allow", "block")))
     models = stored(_models(stored(counts, "grams")), "models")
     scores = spelled.join(F.broadcast(models), "gram").groupBy("row").agg(F.avg("ratio").alias("score"))
     scored = stored(rows.join(scores, "row", "left").withColumn("score", F.coalesce("score", F.lit(0.0))), "scores")
 
     step = F.floor(F.col("score") / SCORE_STEP)
-    shares = scored.where("ruled is not null").groupBy(step.alias("step")).agg(*(F.count(F.when(F.col("ruled") == c, 1)).alias(c) for c in ("allow", "block")))
-    totals = shares.collect()  # one row for each step of the score, which is bounded
-    threshold = _threshold([(r["step"], r["allow"], r["block"]) for r in totals])
+    shares = scored.where("ruled is not null").groupBy("held", step.alias("step")).agg(*(F.count(F.when(F.col("ruled") == c, 1)).alias(c) for c in ("allow", "block")))
+    totals = shares.collect()  # two rows at most for each step of the score, which is bounded
+    held = [r for r in totals if r["held"]]
+    used = held if any(r["allow"] for r in held) and any(r["block"] for r in held) else totals
+    steps = {r["step"]: [0, 0] for r in used}
+    for r in used:
+        steps[r["step"]] = [steps[r["step"]][0] + r["allow"], steps[r["step"]][1] + r["block"]]
+    threshold = _threshold([(step, *counts) for step, counts in steps.items()])
     verdict = F.coalesce("ruled", F.when(F.col("score") >= threshold, "allow").otherwise("block"))
     return scored.select("id", "host", "path", "rule", verdict.alias("verdict"), "score")
 

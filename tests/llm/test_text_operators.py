@@ -166,9 +166,22 @@ def test_base_spans_equal_the_plain_patterns(spark):
         assert [(s["kind"], s["start"], s["end"]) for s in row["spans"] if s["base"]] == list(private(texts[row["doc_id"]]))
 
 
+def test_secrets_are_told_from_identifiers(spark):
+    rng = random.Random(12)
+    # Made-up keys, hashes and page names.
+    key = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    texts = [f'some prose token = "{key(40)}" and more' for _ in range(30)] + [f"fixed in commit {key(40)} last week" for _ in range(30)]
+    texts += [f"see pages/long-name-of-article-{i} there" for i in range(30)] + [f"API_KEY: ghp_{key(36)}", "password=correcthorsebattery", None]
+    spans = {r["doc_id"]: r["spans"] for r in private_data.private_spans(frame(spark, texts)).collect()}
+    secrets = {i for i, found in spans.items() for s in found if s["kind"] == "secret"}
+    assert secrets == {*range(30), 90}
+    first = next(s for s in spans[0] if s["kind"] == "secret")
+    assert texts[0][first["start"] : first["end"]] == texts[0].split('"')[1] and not first["base"]
+
+
 def test_very_long_runs_take_linear_time(spark):
-    texts = ["1" * 200_000, "a" * 200_000 + "@", "+" * 100_000, "1." * 20_000]
-    assert private_data.private_spans(frame(spark, texts)).count() == 4
+    texts = ["a" * 200_000 + "1", "a1" * 100_000, "1" * 200_000, "a" * 200_000 + "@", "+" * 100_000, "1." * 20_000]
+    assert private_data.private_spans(frame(spark, texts)).count() == 6
 
 
 def test_archives_give_payloads_back(spark, tmp_path):
@@ -273,6 +286,16 @@ def test_licence_notices_across_lines_and_inside_longer_ones(spark):
     assert all(0.9 < max(found[i])[0] <= 1 for i in range(len(rows)))
 
 
+def test_notices_of_rarer_licences(spark):
+    notices = {
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "Unlicense": "Some prose. This is free and unencumbered software released into the public domain. More prose.",
+        "EPL-2.0": "This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\nwhich is available at https://a.example/",
+    }
+    found = licences.licence_notices(frame(spark, list(notices.values()))).collect()
+    assert {(r["doc_id"], r["licence"]) for r in found} == set(enumerate(notices))
+
+
 def test_severity_model_on_held_out_texts(spark):
     rng = random.Random(9)
     # Made-up insults.
