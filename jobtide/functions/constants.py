@@ -9,8 +9,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(values: list, schema: str) -> Column:
-    """A list of any size as one array constant of the plan; Spark parses it once, when it plans the query."""
+def constant(values: list | dict, schema: str) -> Column:
+    """A list or dictionary of any size as one constant of the plan; Spark parses it once, when it plans the query."""
     return F.from_json(F.lit(json.dumps(values, ensure_ascii=False)), schema)
 
 

@@ -9,7 +9,7 @@ from jobtide.functions.text import utrim
 from jobtide.jobs.clean import AS_OF, CLEAN_TABLE_SQL, UNION_SOURCES_SQL, clean_table
 from jobtide.jobs.enrich import MATCH_CAREERS_SQL, UNICODE_SPACE_RE2, match_careers
 from jobtide.jobs.ingest import NEWEST_FILES_BY_MTIME_SQL, PORTAL_OF_FILE_SQL
-from jobtide.operators import careers_demand, contests, lifetimes, title_careers
+from jobtide.operators import careers_demand, contests, lifetimes, search_plan, title_careers
 from jobtide.plans.backfill import backfill, month_of, monthly_indicators, months_with_files
 from jobtide.plans import portal_dropout as dropout
 from jobtide.plans.clean_postings import CleanOptions
@@ -74,6 +74,11 @@ def portal_dropout(spark: SparkSession, base: str) -> DataFrame:
     return dropout.portal_dropout(latest, read_table(spark, base, "career_terms"), portals)
 
 
+def plan_search_terms(spark: SparkSession, base: str) -> DataFrame:
+    """Each portal's searches in the order that adds the most new postings with every request."""
+    return search_plan.plan_searches(search_plan.searched_keys(read_records(spark, base, "payloads")))
+
+
 def backfill_monthly_indicators(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The processing job for each month's newest batches, and each career's demand by month.
 
