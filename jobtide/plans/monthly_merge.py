@@ -1,11 +1,10 @@
 """Monthly upsert of deduplicated postings into one table.
 
-Each month's rows are reduced to one per match key (best portal priority,
-then portal, file and position), then merged into the stored table: an
-incoming row replaces the stored one only when its portal ranks strictly
-higher, so re-running a month changes nothing. The table is rewritten as a
-new version per month (copy-on-write), and the merge itself is one full
-outer join on the key.
+Each month's rows are reduced to one per match key (best portal priority, then portal, file
+and position). A row enters the table when its key is new or its portal ranks strictly higher
+than that of every stored copy. The table keeps one folder per month with the rows that
+entered in it, so a month writes what it changes and never rewrites earlier months. The
+current row of a key is its highest-ranking one.
 """
 
 from __future__ import annotations
@@ -31,32 +30,40 @@ def month_winners(rows: DataFrame, month, levels=SOURCE_PRIORITY) -> DataFrame:
     )
 
 
-def merge_month(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert: incoming replaces stored only for a strictly higher-priority portal."""
-    s = stored.alias("s")
-    i = incoming.alias("i")
-    j = s.join(i, F.col("s.match_key") == F.col("i.match_key"), "full_outer")
-    take_new = F.col("s.match_key").isNull() | (F.col("i.match_key").isNotNull() & (F.col("i.prio") < F.col("s.prio")))
-    def pick(c):
-        return F.when(take_new, F.col("i." + c)).otherwise(F.col("s." + c)).alias(c)
-    return j.select(*[pick(c) for c in ("match_key", "record_id", "fuente", "stored_month", "prio")])
+def month_folder(root: str, month) -> str:
+    """Folder of the rows that entered the table in one month."""
+    return f"{root.rstrip('/')}/entered={month}"
+
+
+def entering(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The incoming rows whose key is new, or whose portal ranks strictly above all stored copies."""
+    best = stored.groupBy("match_key").agg(F.min("prio").alias("stored_prio"))
+    joined = incoming.join(best, "match_key", "left")
+    return joined.where(F.col("stored_prio").isNull() | (F.col("prio") < F.col("stored_prio"))).select(incoming.columns)
+
+
+def current_rows(stored: DataFrame) -> DataFrame:
+    """The table as it stands: the highest-ranking row of each key, no two of which rank alike."""
+    return keep_first(stored, ["match_key"], [F.col("prio")]).select("match_key", "record_id", "fuente", "stored_month")
 
 
 def merge_by_month(spark: SparkSession, rows: DataFrame, month_col: str, root: str, levels=SOURCE_PRIORITY) -> DataFrame:
-    """Merge ``rows`` month by month, in time order, into an empty table under ``root``.
+    """Merge ``rows`` month by month, in time order, into the table under ``root``.
 
-    The distinct months form a short list (a manifest) that drives one upsert
-    per month; each upsert writes a new version of the table, which also cuts
-    the lineage between months.
+    The distinct months form a short list that drives one upsert per month. A month is
+    compared with the earlier ones among them only, so running one again gives the same folder.
     """
-    months = [r[0] for r in rows.select(month_col).distinct().orderBy(month_col).collect()]
-    stored = spark.createDataFrame([], STORE_SCHEMA)
-    for k, m in enumerate(months):
-        inc = month_winners(rows.where(F.col(month_col) == F.lit(m)), m, levels)
-        path = f"{root.rstrip('/')}/v{k:04d}"
-        merge_month(stored, inc).write.mode("overwrite").parquet(path)
-        stored = spark.read.schema(STORE_SCHEMA).parquet(path)
-    return stored.select("match_key", "record_id", "fuente", "stored_month")
+    months = [r[0] for r in rows.where(F.col(month_col).isNotNull()).select(month_col).distinct().orderBy(month_col).collect()]
+    folders: list[str] = []
+    for month in months:
+        new = month_winners(rows.where(F.col(month_col) == F.lit(month)), month, levels)
+        if folders:
+            new = entering(spark.read.schema(STORE_SCHEMA).parquet(*folders), new)
+        new.write.mode("overwrite").parquet(month_folder(root, month))
+        folders.append(month_folder(root, month))
+    if not folders:
+        return current_rows(spark.createDataFrame([], STORE_SCHEMA))
+    return current_rows(spark.read.schema(STORE_SCHEMA).parquet(*folders))
 
 
 def merged_closed_form(rows: DataFrame, month_col: str, levels=SOURCE_PRIORITY) -> DataFrame:

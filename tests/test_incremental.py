@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.parse import normalize_date
 from jobtide.jobs.clean import stream_first_seen_postings
-from jobtide.plans.monthly_merge import merge_by_month, merged_closed_form
+from jobtide.operators.dedup import SOURCE_PRIORITY
+from jobtide.plans.monthly_merge import merge_by_month, merged_closed_form, month_folder
 from jobtide.sources.tables import read_table
 from jobtide.streaming.first_seen import first_arrivals, run_first_seen_stream
 
@@ -97,3 +98,21 @@ def test_relative_dates_of_any_number(spark):
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(normalize_date(F.col("t"), "2026-08-01")).collect()
     day = dt.date(2026, 8, 1)
     assert [r[0] for r in rows] == [day - dt.timedelta(150000), day, None]
+
+
+def test_monthly_merge_writes_only_what_enters(spark, tmp_path):
+    may, june, july = (dt.date(2026, m, 1) for m in (5, 6, 7))
+    low, high = (SOURCE_PRIORITY[k] for k in (-1, 0))
+    # Made-up postings: key a returns from a higher portal in June and from a lower one in July.
+    seen = [("a", 1, low, may), ("b", 2, high, may), ("a", 3, high, june), ("b", 4, high, june), ("a", 5, low, july), ("c", 6, low, july), ("", 7, high, july), ("d", 8, high, None)]
+    rows = spark.createDataFrame(
+        [(key, i, portal, "s", "f", i, month) for key, i, portal, month in seen],
+        "match_key string, record_id long, fuente string, source_key string, archivo_origen string, row_ord long, month date",
+    )
+    root = str(tmp_path / "table")
+    want = {("a", 3, high, june), ("b", 2, high, may), ("c", 6, low, july)}
+    for _ in range(2):  # a second run changes nothing
+        assert {tuple(r) for r in merge_by_month(spark, rows, "month", root).collect()} == want
+        entered = {m: {r["record_id"] for r in spark.read.parquet(month_folder(root, m)).collect()} for m in (may, june, july)}
+        assert entered == {may: {1, 2}, june: {3}, july: {6}}
+    assert merge_by_month(spark, rows.where("false"), "month", str(tmp_path / "none")).count() == 0
