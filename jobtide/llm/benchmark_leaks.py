@@ -24,8 +24,10 @@ from jobtide.sources.tables import read_table
 
 CONTAINMENT_PERCENT = 75
 MINIMA = 64
-#: Bytes of item text that one pass over the documents searches for; a larger benchmark takes more passes.
-PASS_BYTES = 16_000_000
+#: Bytes that the index of one pass over the documents may take; a larger benchmark takes more passes.
+INDEX_BYTES = 64_000_000
+#: Bytes that the index keeps of an item, its shingles aside: 64 minima with their owner, and array headers.
+ITEM_BYTES = 1_300
 #: Shingles of neighbouring documents that are read at once.
 READ_TOGETHER = 30_000
 _FILTER_BITS = 20
@@ -122,12 +124,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null or empty texts on either side match nothing. An item of fewer than five words
     is one shingle and matches only a document of the same words. Repeated rows give
     one result row. The index of the items is sent to the tasks; items beyond
-    ``PASS_BYTES`` of text are searched for in further passes over the documents.
+    ``INDEX_BYTES`` are searched for in further passes over the documents.
     """
     spark = documents.sparkSession
     items = benchmark.select("item_id", F.col("text").cast("binary").alias("text")).where("item_id is not null and length(text) > 0")
-    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    passes = -(-total // PASS_BYTES) or 1
+    # A shingle takes eight bytes, and a word with its space two characters or more.
+    total = items.agg(F.sum(ITEM_BYTES + 4 * F.length("text"))).first()[0] or 0
+    passes = -(-total // INDEX_BYTES) or 1
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     found = None
     for k in range(passes):

@@ -111,7 +111,7 @@ def test_copies_lose_their_lines_and_clean_documents_stay(spark):
     assert got[1]["n_chars"] == len("other\n\nend") and got[1]["digest"] == "clash"
 
 
-def test_benchmark_items_are_found_in_long_texts(spark):
+def test_benchmark_items_are_found_in_long_texts(spark, monkeypatch):
     rng = random.Random(4)
     items = [words(rng, n, 5000) for n in (8, 20, 45, 90)]
     long = words(rng, 4000, 5000)
@@ -119,6 +119,8 @@ def test_benchmark_items_are_found_in_long_texts(spark):
     benchmark = spark.createDataFrame([*enumerate(items), (9, None), (10, "")], "item_id long, text string")
     got = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.benchmark_leaks(frame(spark, texts), benchmark).collect()}
     assert got == {(0, 0), (1, 1), (2, 2)}
+    monkeypatch.setattr(benchmark_leaks, "INDEX_BYTES", 4_000)  # several passes find the same
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.benchmark_leaks(frame(spark, texts), benchmark).collect()} == got
     assert benchmark_leaks.benchmark_leaks(frame(spark, texts), benchmark.where("false")).count() == 0
     assert benchmark_leaks.without_benchmark_leaks(frame(spark, texts), benchmark).count() == 4
 
