op6_toxic_severity: split texts at separators and look up only likely words

Symptom: Scoring took most of the query's CPU time: 279 CPU seconds a GB in all, 229 of task time in Python.
Evidence: The scan for letters cost about a third of each text's scoring. Most of the rest went to words without any feature: the memory of 100,000 words kept being emptied and filled again.
Fix: The few distinct separators of a text become spaces and the text is split there. Only words that start like a weighted feature are looked up, so no words are remembered. Chances are computed for a batch at once.
Effect: at 0.6 GB of input CPU 388 -> 302 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.24 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 2275 -> 1217 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.13 -> 12.13 GB, longest task 46 -> 22 s, peak JVM execution memory of a task 35 -> 35 MB; with hot keys, at 0.6 GB of input CPU 229 -> 190 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,28 @@ FEATURES = 600
 LEAST_DOCUMENTS = 5
 #: Lengths of the word beginnings that count as features.
 BEGINNINGS = (4, 5, 6)
-#: Words whose features a task remembers.
-REMEMBERED_WORDS = 100_000
+#: Distinct separators up to which a text's words are split off at them.
+FEW_SEPARATORS = 100
 PENALTY, STEPS = 1e-3, 600
 #: Chance of any severity above the lowest from which a document is rejected.
 REJECT_FROM = 0.5
 _WORD = re.compile(r"[^\W\d_]+")
+_SEPARATOR = re.compile(r"[\W\d_]")
+
+
+def _words(text: str | None) -> list[str]:
+    """The runs of letters of a text, in lower case.
+
+    A text has few distinct separators as a rule. Replacing each by spaces and splitting
+    there costs far less than a search for letters, which looks at every character.
+    """
+    text = (text or "").lower()
+    separators = _SEPARATOR.findall("".join(set(text)))
+    if len(separators) > FEW_SEPARATORS:
+        return _WORD.findall(text)
+    for separator in separators:
+        text = text.replace(separator, " ")
+    return text.split()
 
 
 def _named(word: str) -> list[str]:
@@ -43,7 +59,7 @@ def _named(word: str) -> list[str]:
 def _features(text: str | None) -> tuple[Counter, int]:
     """How often each feature occurs in a text, and the number of words."""
     counts: Counter = Counter()
-    words = _WORD.findall((text or "").lower())
+    words = _words(text)
     for word, n in Counter(words).items():
         for feature in _named(word):
             counts[feature] += n
@@ -59,8 +75,12 @@ class SeverityModel:
     """P(grade > k) = sigmoid(weights . features - threshold k)."""
 
     def __init__(self, places: dict[str, int], weights: np.ndarray, thresholds: np.ndarray) -> None:
-        self.places, self.weights, self.thresholds = places, weights, thresholds
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.weights, self.thresholds = weights, thresholds
+        weighed = {name: place for name, place in places.items() if weights[place]}
+        self.whole = {name: place for name, place in weighed.items() if not name.endswith("-")}
+        self.begun = {name[:-1]: place for name, place in weighed.items() if name.endswith("-")}
+        # A word's features all start with its first letters, which tell most words to have none.
+        self.starts = {name[: min(BEGINNINGS)] for name in (*self.whole, *self.begun)}
 
     @classmethod
     def fitted(cls, names: list[str], x: np.ndarray, grades: np.ndarray) -> SeverityModel:
@@ -85,23 +105,27 @@ class SeverityModel:
             thresholds = np.maximum.accumulate(thresholds - move[len(weights) :])
         return cls({n: i for i, n in enumerate(names)}, weights / scale, thresholds)
 
-    def above(self, text: str | None) -> np.ndarray:
-        """The chance that a text's grade lies above each threshold."""
-        words = _WORD.findall((text or "").lower())
+    def score(self, text: str | None) -> float:
+        """The weighted sum of a text's features."""
+        words = _words(text)
         counts: Counter = Counter()
+        first, starts, whole, begun = min(BEGINNINGS), self.starts, self.whole, self.begun
         for word in words:
-            places = self.known.get(word)
-            if places is None:
-                if len(self.known) >= REMEMBERED_WORDS:
-                    self.known.clear()
-                places = self.known[word] = tuple(self.places[f] for f in _named(word) if f in self.places)
-            for place in places:
-                counts[place] += 1
-        score = sum(self.weights[place] * _value(n, len(words)) for place, n in counts.items())
-        return 1 / (1 + np.exp(np.clip(self.thresholds - score, -30, 30)))
+            if word[:first] in starts:
+                if word in whole:
+                    counts[whole[word]] += 1
+                for k in BEGINNINGS:
+                    if len(word) > k and word[:k] in begun:
+                        counts[begun[word[:k]]] += 1
+        return sum(self.weights[place] * _value(n, len(words)) for place, n in counts.items())
+
+    def above(self, texts: Iterable[str | None]) -> np.ndarray:
+        """The chance that a text's grade lies above each threshold: one row per text."""
+        scores = np.array([self.score(text) for text in texts], np.float64)
+        return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -30, 30)))
 
-    def rejects(self, text: str | None) -> bool:
-        return bool(self.above(text)[0] >= REJECT_FROM)
+    def rejects(self, texts: Iterable[str | None]) -> np.ndarray:
+        return self.above(texts)[:, 0] >= REJECT_FROM
 
 
 def fit_severity(documents: DataFrame, grades: DataFrame) -> SeverityModel:
@@ -154,11 +178,10 @@ def severity(documents: DataFrame, model: SeverityModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            above = [shared.value.above(text.as_py()) for text in batch.column("text")]
-            first, total = [float(p[0]) for p in above], [float(p.sum()) for p in above]
-            toxic = [p >= REJECT_FROM for p in first]
+            above = shared.value.above(text.as_py() for text in batch.column("text"))
+            first = above[:, 0]
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(first, pa.float64()), pa.array(total, pa.float64()), pa.array(toxic, pa.bool_())],
+                [batch.column("doc_id"), pa.array(first), pa.array(above.sum(axis=1)), pa.array(first >= REJECT_FROM)],
                 ["doc_id", "toxicity", "expected_severity", "toxic"],
             )
 
@@ -179,7 +202,7 @@ def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([not shared.value.rejects(text.as_py()) for text in batch.column("text")], pa.bool_()))
+            yield batch.filter(pa.array(~shared.value.rejects(text.as_py() for text in batch.column("text"))))
 
     return documents.mapInArrow(run, documents.schema)
 

@@ -4,6 +4,7 @@ import base64
 import collections
 import hashlib
 import os
+import pickle
 import random
 import re
 import textwrap
@@ -311,6 +312,30 @@ def test_severity_model_on_held_out_texts(spark):
     assert nothing.where("toxic").count() == 0
 
 
+def test_severity_of_odd_texts_equals_the_plain_sum():
+    rng = random.Random(21)
+    # Made-up words and separators: letters with case rules of their own, digits that count as letters, rare spaces.
+    parts = ["grumble", "Grumbler", "GRUM", "grumbling", "été", "ΑΣ'", "ΑΣ", "İx", "²", "１", "_", " ", "\x1c", "\x85", "\u2003", "—", "…", "7", "漢字", "e\u0301"]
+    texts = [None, "", " ", *("".join(rng.choice(parts) for _ in range(rng.randrange(80))) for _ in range(300))]
+    texts += ["grumble" + "".join(map(chr, range(0x2000, 0x2C00))) + "grumbler"]
+    names = ["grumble", "grum-", "grumb-", "grumbl-", "grum", "été", "ας", "²", "absent"]
+    weights = np.array([3.0, 0.7, 0.0, 1.1, 2.3, 0.9, 0.4, 0.6, 5.0])
+    thresholds = np.array([1.0, 2.5])
+    above = toxicity.SeverityModel({n: i for i, n in enumerate(names)}, weights, thresholds).above(texts)
+    for text, found in zip(texts, above, strict=True):
+        seen = re.findall(r"[^\W\d_]+", (text or "").lower())
+        features = collections.Counter(f for w in seen for f in [w, *(w[:k] + "-" for k in (4, 5, 6) if len(w) > k)])
+        score = sum(weight * min(1, 10 * features[n] / (len(seen) + 10)) for n, weight in zip(names, weights, strict=True))
+        assert np.allclose(found, 1 / (1 + np.exp(thresholds - score)), rtol=1e-12)
+
+
+def test_severity_model_does_not_grow_with_the_words_it_reads():
+    model = toxicity.SeverityModel({"grumble": 0}, np.array([3.0]), np.array([1.0]))
+    before = len(pickle.dumps(model))
+    model.above(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(600))
+    assert len(pickle.dumps(model)) == before
+
+
 def test_repeated_lines_are_cut_whatever_other_columns_are_called(spark):
     passage = words(random.Random(3), 60)
     rows = [(i, f"own {i}\n{passage}", "c", 5, "l", "r", 2) for i in range(3)]
