op1_warc_segments: join record segments where they are read

Symptom: The query shuffled more than twice the size of its input and read more than four times that size back: 313 MB written and 588 MB read on 0.14 GB.
Evidence: Reading the archives sent every block through a shuffle to bring the segments of a record together, though they follow each other in the file. The result then read that 138 MB shuffle three times and joined the payloads anew each time.
Fix: Segments that follow each other are joined by the task that reads them. A first pass over the archives shuffles record ids only; blocks are still shuffled if an id comes up in more than one place. The query keeps sizes and digests of the records once, without payloads. Archive records are written and read in smaller batches.
Effect: at 0.6 GB of input CPU 268 -> 241 s, shuffle 0.19 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.61 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 1090 -> 798 s, shuffle 4.05 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 6.10 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 199 -> 213 s, shuffle 0.09 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.23 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -9,18 +9,22 @@ responses with chunked transfer coding, and blocks longer than a limit are carri
 
 Reading: a task reads an archive record by record. The segments of a record are grouped
 by the id of the first, put in order of their numbers, checked against the total length, and
-the chunked framing is taken off. Blocks are compressed while they are shuffled.
+the chunked framing is taken off. Segments that follow each other are joined where they are
+read, so only record ids are shuffled. Blocks are shuffled, compressed, only if segments of a
+record lie apart.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from jobtide.llm.store import stored
 from jobtide.sources.tables import read_table, scratch_path
@@ -30,7 +34,34 @@ SEGMENT_BYTES = 4096
 _CHUNK_BYTES = 2048
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _MARK = "WARC/1."
-_RECORD = "record_id string, page_id string, type string, refers_to string, digest string, segment int, origin_id string, total long, whole boolean, size long, packed binary"
+#: Records that a task hands over at once.
+_RECORDS_AT_ONCE = 500
+_SEGMENT = pa.schema(
+    {
+        "origin_id": pa.string(),
+        "page_id": pa.string(),
+        "type": pa.string(),
+        "refers_to": pa.string(),
+        "digest": pa.string(),
+        "segment": pa.int32(),
+        "total": pa.int64(),
+        "whole": pa.bool_(),
+        "size": pa.int64(),
+        "block": pa.binary(),
+    }
+)
+_RECORD = pa.schema(
+    {
+        "record_id": pa.string(),
+        "page_id": pa.string(),
+        "type": pa.string(),
+        "refers_to": pa.string(),
+        "digest": pa.string(),
+        "payload": pa.binary(),
+        "payload_digest": pa.string(),
+        "complete": pa.bool_(),
+    }
+)
 
 
 def _base32(hexadecimal):
@@ -67,7 +98,7 @@ def _written(segment_bytes: int):
         return f"WARC/1.1\r\n{lines}\r\n".encode() + block
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, _RECORDS_AT_ONCE) for b in batches for k in range(0, b.num_rows, _RECORDS_AT_ONCE)):
             out = []
             for row in batch.to_pylist():
                 revisit = row["refers_to"] is not None
@@ -122,29 +153,33 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = SEGMENT_BYT
     records.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
-def _parsed(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records from the pieces between version marks; a mark inside a block is put back by the block's length."""
+def _segments(pieces: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Segments from the pieces between version marks; a mark inside a block is put back by the block's length."""
     file, head, block, length = None, None, b"", 0
 
     def row() -> dict:
         bare = lambda key: (head.get(key) or "").strip("<>") or None
         number = lambda key: int(head[key]) if key in head else None
         return {
-            "record_id": bare("warc-record-id"), "page_id": head.get("page-id"), "type": head.get("warc-type"), "refers_to": bare("warc-refers-to"),
-            "digest": (head.get("warc-payload-digest") or "").removeprefix("sha1:") or None, "segment": number("warc-segment-number") or 1,
-            "origin_id": bare("warc-segment-origin-id") or bare("warc-record-id"), "total": number("warc-segment-total-length"),
-            "whole": len(block) >= length, "size": min(len(block), length), "packed": pa.compress(block[:length], "zstd", asbytes=True),
-        }
+            "origin_id": bare("warc-segment-origin-id") or bare("warc-record-id"),
+            "page_id": head.get("page-id"),
+            "type": head.get("warc-type"),
+            "refers_to": bare("warc-refers-to"),
+            "digest": (head.get("warc-payload-digest") or "").removeprefix("sha1:") or None,
+            "segment": number("warc-segment-number") or 1,
+            "total": number("warc-segment-total-length"),
+            "whole": len(block) >= length,
+            "block": block[:length],
+        }
 
-    schema = pa.schema([("record_id", pa.string()), ("page_id", pa.string()), ("type", pa.string()), ("refers_to", pa.string()), ("digest", pa.string()), ("segment", pa.int32()), ("origin_id", pa.string()), ("total", pa.int64()), ("whole", pa.bool_()), ("size", pa.int64()), ("packed", pa.binary())])
     for batch in pieces:
-        out = []
-        for name, value in zip(batch.column("file").to_pylist(), batch.column("value").to_pylist(), strict=True):
+        for name, value in zip(batch.column("file"), batch.column("value"), strict=True):
+            name, value = name.as_py(), value.as_py()
             if name == file and head is not None and len(block) < length:
                 block += _MARK.encode() + value
                 continue
             if head is not None:
-                out.append(row())
+                yield row()
                 head = None
             file = name
             top, gap, rest = value.partition(b"\r\n\r\n")
@@ -152,32 +187,61 @@ def _parsed(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 lines = [x.partition(":") for x in top.decode("utf-8", "replace").split("\r\n")[1:]]
                 head = {k.strip().lower(): v.strip() for k, _, v in lines}
                 block, length = rest, int(head.get("content-length") or 0)
-        yield pa.RecordBatch.from_pylist(out, schema)
     if head is not None:
-        yield pa.RecordBatch.from_pylist([row()], schema)
-
-
-def _joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Payloads of records whose segments stand together."""
-    for batch in batches:
-        payloads, complete = [], []
-        for segments, total in zip(batch.column("segments").to_pylist(), batch.column("total").to_pylist(), strict=True):
-            segments.sort(key=lambda s: s["segment"])
-            block = b"".join(pa.decompress(s["packed"], s["size"], "zstd", asbytes=True) for s in segments if s["size"])
-            whole = [s["segment"] for s in segments] == list(range(1, len(segments) + 1)) and all(s["whole"] for s in segments)
-            whole = whole and (total == len(block) if len(segments) > 1 or total is not None else True)
-            top, _, body = block.partition(b"\r\n\r\n")
-            if b"\r\ntransfer-encoding: chunked" in top.lower() and body:
-                body = _unchunked(body)
-                whole = whole and body is not None
-            payloads.append(body)
-            complete.append(whole)
-        digests = [None if p is None else base64.b32encode(hashlib.sha1(p).digest()).decode() for p in payloads]
-        kept = [batch.column(c) for c in ("record_id", "page_id", "type", "refers_to", "digest")]
-        yield pa.record_batch(
-            [*kept, pa.array(payloads, pa.binary()), pa.array(digests, pa.string()), pa.array(complete, pa.bool_())],
-            ["record_id", "page_id", "type", "refers_to", "digest", "payload", "payload_digest", "complete"],
-        )
+        yield row()
+
+
+def _runs(pieces: Iterator[pa.RecordBatch]) -> Iterator[tuple[str | None, Iterator[dict]]]:
+    """Record ids with the segments that follow each other."""
+    return groupby(_segments(pieces), key=lambda s: s["origin_id"])
+
+
+def _record(record_id: str | None, segments: Iterable[dict]) -> dict:
+    """The record that ``segments``, all of one id, make up."""
+    segments = sorted(segments, key=lambda s: s["segment"])
+    largest = lambda key, among: max((s[key] for s in among if s[key] is not None), default=None)
+    first, total = [s for s in segments if s["segment"] == 1], largest("total", segments)
+    block = b"".join(s["block"] for s in segments)
+    whole = [s["segment"] for s in segments] == list(range(1, len(segments) + 1)) and all(s["whole"] for s in segments)
+    whole = whole and (total == len(block) if len(segments) > 1 or total is not None else True)
+    top, _, payload = block.partition(b"\r\n\r\n")
+    if b"\r\ntransfer-encoding: chunked" in top.lower() and payload:
+        payload = _unchunked(payload)
+        whole = whole and payload is not None
+    return {
+        "record_id": record_id,
+        "page_id": largest("page_id", segments),
+        "type": largest("type", first),
+        "refers_to": largest("refers_to", first),
+        "digest": largest("digest", segments),
+        "payload": payload,
+        "payload_digest": None if payload is None else base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+        "complete": whole,
+    }
+
+
+def _handed_over(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _RECORDS_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _record_ids(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _handed_over(({"record_id": name} for name, _ in _runs(pieces)), pa.schema({"record_id": pa.string()}))
+
+
+def _joined_in_place(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _handed_over((_record(name, segments) for name, segments in _runs(pieces)), _RECORD)
+
+
+def _packed(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pack = lambda s: s | {"size": len(s["block"]), "block": pa.compress(s["block"], "zstd", asbytes=True)}
+    return _handed_over(map(pack, _segments(pieces)), _SEGMENT)
+
+
+def _joined_from_packed(groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    unpack = lambda s: s | {"block": pa.decompress(s["block"], s["size"], "zstd", asbytes=True) if s["size"] else b""}
+    rows = ((name.as_py(), segments.as_py()) for g in groups for name, segments in zip(g.column("origin_id"), g.column("segments"), strict=True))
+    return _handed_over((_record(name, map(unpack, segments)) for name, segments in rows), _RECORD)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -186,23 +250,17 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Returns record_id, page_id, type, refers_to, digest (as stated), payload, payload_digest (as
     found; of nothing for a revisit) and complete. A record with a missing segment, a length
     that doesn't match or broken chunks is returned with ``complete`` false.
+
+    The archives are read once at the call, to see whether an id comes up in more than one place.
     """
     pieces = spark.read.option("lineSep", _MARK).text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").cast("binary").alias("value"))
-    records = pieces.mapInArrow(_parsed, _RECORD)
-    segment = F.struct("segment", "whole", "size", "packed")
-    first = F.col("segment") == 1
-    groups = records.groupBy("origin_id").agg(
-        F.max("page_id").alias("page_id"),
-        F.max(F.when(first, F.col("type"))).alias("type"),
-        F.max(F.when(first, F.col("refers_to"))).alias("refers_to"),
-        F.max("digest").alias("digest"),
-        F.max("total").alias("total"),
-        F.collect_list(segment).alias("segments"),
-    )
-    groups = groups.withColumnRenamed("origin_id", "record_id")
-    return groups.mapInArrow(
-        _joined, "record_id string, page_id string, type string, refers_to string, digest string, payload binary, payload_digest string, complete boolean"
-    )
+    record = from_arrow_schema(_RECORD)
+    places = pieces.mapInArrow(_record_ids, "record_id string").groupBy("record_id").count()
+    if places.where("count > 1").isEmpty():
+        return pieces.mapInArrow(_joined_in_place, record)
+    segments = pieces.mapInArrow(_packed, from_arrow_schema(_SEGMENT))
+    groups = segments.groupBy("origin_id").agg(F.collect_list(F.struct(*_SEGMENT.names[1:])).alias("segments"))
+    return groups.mapInArrow(_joined_from_packed, record)
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,6 +277,7 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("refers_to").alias("kept_record"),
         "complete",
     )
+    records = stored(records, "records")  # read three times below, without the payloads
     # A revisit holds no payload: its size is that of the record it refers to.
     own = records.where("record_type <> 'revisit'").withColumn("payload_bytes", F.col("own_bytes")).withColumn("refers_to", F.lit(None).cast("long"))
     kept = own.select(F.col("record_id").alias("kept_record"), F.col("page_id").alias("refers_to"), "payload_bytes")

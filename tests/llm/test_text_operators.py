@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import os
 import pickle
@@ -215,6 +216,36 @@ def test_archives_keep_repeated_pages_and_pages_without_id(spark, tmp_path):
     assert {r["refers_to"] for r in rows if r["page_id"] == 1 and r["record_type"] == "revisit"} == {2}
 
 
+def test_payloads_are_not_shuffled_when_archives_are_read(spark, tmp_path, capsys):
+    rows = spark.createDataFrame([(i, None, f"{i}" * 9000) for i in range(40)], "id long, uri string, payload string")
+    warc.write_archives(rows, str(tmp_path / "archives"))
+    records = warc.read_archives(spark, str(tmp_path / "archives"))
+    records.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert records.where("complete").count() == 40
+
+
+def test_segments_apart_and_repeated_or_missing_ids(spark, tmp_path):
+    # Made-up archives: the segments of "a" lie in two files, "b" comes twice, "c" lacks a segment, two records have no id.
+    def record(block, **headers):
+        lines = "".join(f"{k.replace('_', '-')}: {v}\r\n" for k, v in headers.items())
+        return f"WARC/1.1\r\n{lines}Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n"
+
+    top = "HTTP/1.1 200 OK\r\n\r\n"
+    last = {"WARC_Type": "continuation", "WARC_Segment_Number": 2}
+    files = [
+        record(top + "one ", WARC_Type="response", WARC_Record_ID="<a>", Page_ID=1, WARC_Segment_Number=1) + record(top + "b", WARC_Record_ID="<b>"),
+        record("two", WARC_Record_ID="<a:2>", WARC_Segment_Origin_ID="<a>", WARC_Segment_Total_Length=len(top) + 7, **last) + record(top + "b", WARC_Record_ID="<b>"),
+        record("rest", WARC_Record_ID="<c:2>", WARC_Segment_Origin_ID="<c>", WARC_Segment_Total_Length=9, **last) + record(top + "x") + record(top + "x"),
+    ]
+    for k, text in enumerate(files):
+        (tmp_path / f"{k}.gz").write_bytes(gzip.compress(text.encode()))
+    got = {r["record_id"]: r for r in warc.read_archives(spark, str(tmp_path)).collect()}
+    assert {k: r["complete"] for k, r in got.items()} == {"a": True, "b": False, "c": False, None: False}
+    assert (got["a"]["payload"], got["a"]["type"], got["a"]["page_id"]) == (b"one two", "response", "1")
+    assert got["c"]["type"] is None
+
+
 def test_nearest_vectors_have_good_recall(spark):
     rng = np.random.default_rng(7)
     x = rng.standard_normal((1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
